@@ -71,7 +71,10 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(table_path(folder, name))
+    # A file stream watches a folder; the pattern matches the table whether it is stored
+    # as a folder of files or as a single file.
+    path = table_path(folder, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def case_reports(spark: SparkSession, folder: str) -> DataFrame:
