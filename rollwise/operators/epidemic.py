@@ -175,3 +175,131 @@ def exact_percent(numerator, denominator, scale: int = 6):
     num = F.col(numerator).cast("decimal(38,0)") * F.lit(100)
     den = F.nullif(F.col(denominator), F.lit(0))
     return F.round(F.try_divide(num, den), scale).cast(f"decimal(38,{scale})")
+
+
+def typed_counts(reports: DataFrame, count_cols: list[str], dtype: str = "bigint",
+                 failed_name: str = "failed_column") -> tuple[DataFrame, DataFrame]:
+    """Split reports into rows whose count text converts cleanly and rows set aside.
+
+    A count passes when it is NULL, blank (counted as 0) or a signed whole number with
+    optional surrounding spaces. Passing rows get numeric counts; failing rows keep their
+    text and name the first failing column.
+    """
+    from rollwise.functions.columns import is_whole_number_text
+
+    failed = F.coalesce(*[F.when(~is_whole_number_text(c, dtype), F.lit(c)) for c in count_cols])
+    typed = reports.where(failed.isNull()).withColumns({c: whole_number(c, dtype) for c in count_cols})
+    quarantined = reports.where(failed.isNotNull()).withColumn(failed_name, failed)
+    return typed, quarantined
+
+
+# Day numbers are counted from this date in the trailing-window fits.
+DAY_ZERO = "2020-01-01"
+
+
+def _day_number(col: str = "date"):
+    return F.datediff(F.to_date(F.col(col)), F.lit(DAY_ZERO).cast("date"))
+
+
+def trailing_log_fit(cases: DataFrame, days: int = 14) -> DataFrame:
+    """Per country and date, a least-squares line through ln(new_cases) over the trailing ``days``.
+
+    Only days with positive new cases take part. Sums over a range window give the
+    slope and intercept in closed form; the window holds at most ``days`` rows per
+    location and date, and one location's rows are bounded by its report days.
+    """
+    rows = countries(cases).select("location", "date", "new_cases").distinct()
+    valid = F.col("new_cases") > 0
+    x = _day_number().cast("double")
+    frame = Window.partitionBy("location").orderBy("_x").rangeBetween(-(days - 1), 0)
+    prepared = rows.withColumns({
+        "_x": _day_number(),
+        "_ly": F.when(valid, F.log(F.col("new_cases"))),
+        "_xv": F.when(valid, x),
+    })
+    n = F.count("_ly").over(frame)
+    sx, sy = F.sum("_xv").over(frame), F.sum("_ly").over(frame)
+    sxx = F.sum(F.col("_xv") * F.col("_xv")).over(frame)
+    sxy = F.sum(F.col("_xv") * F.col("_ly")).over(frame)
+    fitted = prepared.select(
+        "location", "date", "_x", "new_cases", n.cast("int").alias("n_days"),
+        sx.alias("_sx"), sy.alias("_sy"), sxx.alias("_sxx"), sxy.alias("_sxy"),
+        F.avg("new_cases").over(frame).alias("_avg"))
+    slope = F.try_divide(F.col("n_days") * F.col("_sxy") - F.col("_sx") * F.col("_sy"),
+                         F.col("n_days") * F.col("_sxx") - F.col("_sx") * F.col("_sx"))
+    return fitted.withColumn("_slope", slope).withColumn(
+        "_intercept", F.try_divide(F.col("_sy") - F.col("_slope") * F.col("_sx"), F.col("n_days")))
+
+
+def case_growth_fit(cases: DataFrame, days: int = 14, min_days: int = 7) -> DataFrame:
+    """Exponential growth rate of new cases over the trailing window, with the doubling time."""
+    fit = trailing_log_fit(cases, days)
+    rate = F.when(F.col("n_days") >= min_days, F.col("_slope"))
+    return fit.select("location", "date", "n_days", rate.alias("growth_rate")).withColumn(
+        "doubling_days", F.when(F.col("growth_rate") > 0, F.log(F.lit(2.0)) / F.col("growth_rate")))
+
+
+def case_forecast(cases: DataFrame, horizon: int = 14, days: int = 14, min_days: int = 7) -> DataFrame:
+    """Daily new cases for the ``horizon`` days after each country's last report.
+
+    With at least ``min_days`` positive days in the trailing window the log-linear
+    trend is extended; otherwise the window's average is carried forward (0 if empty).
+    """
+    fit = trailing_log_fit(cases, days)
+    last = (fit.groupBy("location")
+            .agg(F.max_by(F.struct("date", "_x", "n_days", "_slope", "_intercept", "_avg"), "date").alias("l"))
+            .select("location", "l.*"))
+    ahead = last.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    trend = F.exp(F.col("_intercept") + F.col("_slope") * (F.col("_x") + F.col("horizon")))
+    use_trend = (F.col("n_days") >= min_days) & F.col("_slope").isNotNull()
+    return ahead.select(
+        "location",
+        F.timestamp_add("DAY", F.col("horizon"), F.col("date")).alias("forecast_date"),
+        "horizon",
+        F.when(use_trend, trend).otherwise(F.coalesce(F.col("_avg"), F.lit(0.0))).alias("forecast_new_cases"),
+        F.when(use_trend, F.lit("log_linear_trend")).otherwise(F.lit("trailing_average")).alias("method"))
+
+
+def isotonic_by_date(pdf):
+    """Least-squares non-decreasing fit of one location's totals in date order (pool adjacent violators).
+
+    Values on the same date form one block that is fitted as a whole, so both get the
+    same fitted value; blocks merge while a block's mean exceeds the next one's.
+    """
+    import numpy as np
+    import pandas as pd
+
+    pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
+    codes, dates = pd.factorize(pdf["date"], sort=True)
+    y = pdf["total_cases"].to_numpy(dtype="float64")
+    weight = np.bincount(codes).astype("float64")
+    mean = np.bincount(codes, weights=y) / weight
+    vals, wts, spans = [], [], []
+    for i in range(len(mean)):
+        vals.append(mean[i])
+        wts.append(weight[i])
+        spans.append(1)
+        while len(vals) > 1 and vals[-2] > vals[-1]:
+            w = wts[-2] + wts[-1]
+            v = (vals[-2] * wts[-2] + vals[-1] * wts[-1]) / w
+            s = spans[-2] + spans[-1]
+            del vals[-2:], wts[-2:], spans[-2:]
+            vals.append(v)
+            wts.append(w)
+            spans.append(s)
+    per_date = np.repeat(np.array(vals), np.array(spans, dtype=int))
+    pdf["fitted_total_cases"] = per_date[codes]
+    return pdf[["location", "date", "total_cases", "fitted_total_cases"]]
+
+
+def monotone_total_cases(cases: DataFrame) -> DataFrame:
+    """Repair each location's cumulative totals so they never fall, changing them as little as possible.
+
+    Exact repeats count once. The fit runs per location in a grouped pandas function;
+    a location holds at most one row per report day and value, bounded by the
+    reporting period, not by the table size.
+    """
+    rows = (cases.where(F.col("total_cases").isNotNull())
+            .select("location", "date", "total_cases").distinct())
+    schema = "location string, date timestamp_ntz, total_cases double, fitted_total_cases double"
+    return rows.groupBy("location").applyInPandas(isotonic_by_date, schema)

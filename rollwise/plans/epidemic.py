@@ -198,3 +198,59 @@ SELECT continent AS Continent, location AS Location, date AS Date, population AS
        CAST(ROUND(CAST(rolling AS DOUBLE) / NULLIF(CAST(population AS DOUBLE), 0) * 100, 6)
             AS DECIMAL(38,6)) AS PercentVaccinated
 FROM r"""
+
+
+TYPED_CASES = "case_reports_typed"
+TYPED_VACCINATIONS = "vaccination_reports_typed"
+CASE_QUARANTINE = "case_reports_quarantine"
+VACCINATION_QUARANTINE = "vaccination_reports_quarantine"
+
+
+def typed_case_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both report tables into typed tables, setting aside rows with malformed count text.
+
+    Writes the typed case and vaccination tables and a quarantine table for each; the
+    returned rows are the stored typed case table.
+    """
+    from rollwise.sources.staging import save_table
+
+    cases, bad_cases = ops.typed_counts(_cases(spark, folder), ["total_deaths", "new_deaths"])
+    vacc, bad_vacc = ops.typed_counts(_vaccinations(spark, folder),
+                                      ["new_vaccinations", "total_vaccinations", "people_vaccinated"])
+    save_table(bad_cases, CASE_QUARANTINE)
+    save_table(bad_vacc, VACCINATION_QUARANTINE)
+    save_table(vacc, TYPED_VACCINATIONS)
+    return save_table(cases, TYPED_CASES)
+
+
+def monotone_total_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.monotone_total_cases(_cases(spark, folder))
+
+
+def case_growth_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.case_growth_fit(_cases(spark, folder))
+
+
+def case_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.case_forecast(_cases(spark, folder))
+
+
+TYPED_CASE_REPORTS_SQL = """
+SELECT continent, location, date, population, total_cases, new_cases,
+       CASE WHEN trim(total_deaths) = '' THEN 0 ELSE CAST(trim(total_deaths) AS BIGINT) END AS total_deaths,
+       CASE WHEN trim(new_deaths) = '' THEN 0 ELSE CAST(trim(new_deaths) AS BIGINT) END AS new_deaths
+FROM case_reports
+WHERE (total_deaths IS NULL OR trim(total_deaths) = '' OR regexp_full_match(total_deaths, '\\s*[+-]?[0-9]+\\s*'))
+  AND (new_deaths IS NULL OR trim(new_deaths) = '' OR regexp_full_match(new_deaths, '\\s*[+-]?[0-9]+\\s*'))"""
+
+CASE_GROWTH_FIT_SQL = """
+WITH r AS (SELECT DISTINCT location, date, new_cases FROM case_reports WHERE continent IS NOT NULL),
+f AS (SELECT location, date, date_diff('day', DATE '2020-01-01', CAST(date AS DATE)) AS xd,
+             CASE WHEN new_cases > 0 THEN ln(new_cases) END AS ly,
+             CASE WHEN new_cases > 0 THEN CAST(date_diff('day', DATE '2020-01-01', CAST(date AS DATE)) AS DOUBLE) END AS x
+      FROM r),
+g AS (SELECT location, date, CAST(regr_count(ly, x) OVER w AS INTEGER) AS n_days, regr_slope(ly, x) OVER w AS slope
+      FROM f WINDOW w AS (PARTITION BY location ORDER BY xd RANGE BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT location, date, n_days, CASE WHEN n_days >= 7 THEN slope END AS growth_rate,
+       CASE WHEN n_days >= 7 AND slope > 0 THEN ln(2) / slope END AS doubling_days
+FROM g"""

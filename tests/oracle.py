@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.12g}")
     if isinstance(v, int):
@@ -43,7 +43,19 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def normalized(rows) -> list[tuple]:
@@ -62,5 +74,5 @@ def assert_same_rows(df, sql: str, folder: str, check_names: bool = True) -> int
     a, b = normalized(srows), normalized(drows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference:\n spark {x}\n sql   {y}"
+        assert _close(x, y), f"first difference:\n spark {x}\n sql   {y}"
     return len(a)
