@@ -55,6 +55,9 @@ class MaintainedTable:
             self.key = {k: F.col(k) for k in key}
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self._state: tuple[int, dict[int, int], str | None] | None = None
+        self._source_schema: T.StructType | None = None
+        self._result_schema: T.StructType | None = None
 
     # -- locations -------------------------------------------------------------------
     @property
@@ -91,6 +94,11 @@ class MaintainedTable:
         return refresh, mapping
 
     def _manifest_full(self) -> tuple[int, dict[int, int], str | None]:
+        if self._state is None:
+            self._state = self._read_manifest()
+        return self._state
+
+    def _read_manifest(self) -> tuple[int, dict[int, int], str | None]:
         try:
             manifests = self.spark.read.parquet(self._manifest_root)
         except AnalysisException:
@@ -114,37 +122,53 @@ class MaintainedTable:
         rows = [(b, v, watermark) for b, v in sorted(mapping.items())] or [(-1, refresh, watermark)]
         (self.spark.createDataFrame(rows, schema).coalesce(1)
          .write.mode("overwrite").parquet(f"{self._manifest_root}/refresh={refresh}"))
+        self._state = (refresh, dict(mapping), watermark)
         self._publish_view()
 
     def _buckets_written(self, version: int) -> set[int]:
         try:
-            files = (self.spark.read.option("basePath", self._data_root)
+            files = (self.spark.read.schema(self._data_schema()).option("basePath", self._data_root)
                      .parquet(f"{self._data_root}/bucket=*/version={version}").inputFiles())
         except AnalysisException:
             return set()
         return {int(m.group(1)) for m in (_BUCKET_IN_PATH.search(f) for f in files) if m}
 
+    # -- schemas ---------------------------------------------------------------------
+    def _history_schema(self) -> T.StructType:
+        if self._source_schema is None:
+            self._source_schema = T.StructType(
+                [f for f in self.spark.read.parquet(self._history_root).schema.fields
+                 if f.name not in ("bucket", "batch")])
+        return T.StructType([*self._source_schema.fields, T.StructField("bucket", T.IntegerType()),
+                             T.StructField("batch", T.StringType())])
+
+    def _data_schema(self) -> T.StructType:
+        if self._result_schema is None:
+            empty = self.spark.createDataFrame([], self._history_schema()).drop("bucket", "batch")
+            self._result_schema = self.definition(empty).schema
+        return T.StructType([*self._result_schema.fields, T.StructField("bucket", T.IntegerType()),
+                             T.StructField("version", T.IntegerType())])
+
+    def _history(self) -> DataFrame:
+        return self.spark.read.schema(self._history_schema()).parquet(self._history_root)
+
     # -- reading ---------------------------------------------------------------------
     def _read_buckets(self, mapping: dict[int, int], buckets=None) -> DataFrame | None:
         chosen = sorted(b for b in mapping if buckets is None or b in buckets)
         if not chosen:
             return None
         paths = [f"{self._data_root}/bucket={b}/version={mapping[b]}" for b in chosen]
-        return self.spark.read.option("basePath", self._data_root).parquet(*paths).drop("version")
+        return (self.spark.read.schema(self._data_schema()).option("basePath", self._data_root)
+                .parquet(*paths).drop("version"))
 
     def read(self) -> DataFrame:
         """The rows of the latest committed refresh."""
         _, mapping = self._manifest()
         stored = self._read_buckets(mapping)
         if stored is None:
-            schema = self.definition(self._empty_source()).schema
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self._data_schema()).drop("bucket", "version")
         return stored.drop("bucket")
 
-    def _empty_source(self) -> DataFrame:
-        history = self.spark.read.parquet(self._history_root)
-        return history.limit(0).drop("bucket", "batch")
-
     def _publish_view(self) -> None:
         self.read().createOrReplaceTempView(self.name)
 
@@ -154,11 +178,12 @@ class MaintainedTable:
 
     # -- refreshing ------------------------------------------------------------------
     def _append_history(self, rows: DataFrame, batch_id: str) -> DataFrame:
+        if self._source_schema is None and self._state == (0, {}, None):
+            self._source_schema = rows.schema
         (self._keyed_source(rows).withColumn("batch", F.lit(str(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(self._history_root))
-        history = self.spark.read.parquet(self._history_root)
-        return history.where(F.col("batch") == str(batch_id))
+        return self._history().where(F.col("batch") == str(batch_id))
 
     def refresh(self, rows: DataFrame, batch_id: str, watermark: str | None = None) -> DataFrame:
         """Take in a batch of source rows and bring the stored result up to date.
@@ -170,7 +195,7 @@ class MaintainedTable:
         """
         refresh_no, mapping = self._manifest()
         batch = self._append_history(rows, batch_id)
-        history = self.spark.read.parquet(self._history_root)
+        history = self._history()
         version = refresh_no + 1
         if not mapping and refresh_no == 0:
             result = self._keyed_result(self.definition(history.drop("bucket", "batch")))
@@ -204,7 +229,7 @@ class MaintainedTable:
 
     def _touched_buckets(self, batch_id: str) -> set[int]:
         try:
-            files = (self.spark.read.option("basePath", self._history_root)
+            files = (self.spark.read.schema(self._history_schema()).option("basePath", self._history_root)
                      .parquet(f"{self._history_root}/bucket=*/batch={batch_id}").inputFiles())
         except AnalysisException:
             return set()
