@@ -142,3 +142,10 @@ SELECT CAST(aggregated_at AS DATE) AS day, brand_id, COUNT(DISTINCT gp_id) AS ac
        SUM(bet) AS bet, SUM(ggr) AS ggr
 FROM wager_stats WHERE aggregated_at >= TIMESTAMP '2023-01-01 00:00:00' AND gp_id IS NOT NULL
 GROUP BY 1, 2"""
+
+
+def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn each player's chance of not wagering next month and score every active player-month."""
+    from rollwise.operators import models
+
+    return models.churn_risk_model(_wagers(spark, folder), tables.game_sessions(spark, folder))

@@ -175,3 +175,10 @@ SELECT city, sale_year, n_sales, CAST(total_price AS DECIMAL(28,2)) AS total_pri
          sign(cents) * ((2 * abs(cents) + n_priced) // (2 * n_priced)) END AS DECIMAL(20,0))
          * 0.01 AS DECIMAL(22,2)) AS avg_price
 FROM g"""
+
+
+def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn sale prices from parcel attributes and score every recorded sale."""
+    from rollwise.operators import models
+
+    return models.sale_price_model(_sales(spark, folder))
