@@ -105,21 +105,28 @@ def vaccination_pairs(cases: DataFrame, vaccinations: DataFrame, countries_only:
 
     Unmatched rows drop out; repeated rows on either side multiply the pairs.
     """
-    c = cases.select("continent", "location", "date", "population")
-    if countries_only:
-        c = c.where(_is_country())
     v = vaccinations.select("location", "date", "new_vaccinations")
-    return c.join(v, ["location", "date"], "inner")
+    return _case_side(cases, countries_only).join(v, ["location", "date"], "inner")
+
+
+def _case_side(cases: DataFrame, countries_only: bool) -> DataFrame:
+    c = cases.select("continent", "location", "date", "population")
+    return c.where(_is_country()) if countries_only else c
 
 
-def _running_doses(pairs: DataFrame, doses) -> DataFrame:
-    """Running dose total per location up to and including each date.
+def _running_doses(cases: DataFrame, vaccinations: DataFrame, doses, countries_only: bool) -> DataFrame:
+    """Running dose total per location up to and including each date, over joined pairs.
 
-    Pairs are first reduced to one row per (location, date) so the window sorts at most
-    one row per report day; rows sharing a date share the total, and the total stays
-    NULL until a value has been seen.
+    A day's total over its pairs is (case rows that day) x (sum of that day's doses),
+    so each side is reduced to one row per (location, date) before they meet, and the
+    window sorts at most one row per report day. Rows sharing a date share the total;
+    it stays NULL until a value has been seen.
     """
-    per_day = pairs.groupBy("location", "date").agg(F.sum(doses).alias("_day_doses"))
+    case_rows = _case_side(cases, countries_only).groupBy("location", "date").agg(
+        F.count(F.lit(1)).alias("_n"))
+    day_doses = vaccinations.groupBy("location", "date").agg(F.sum(doses).alias("_s"))
+    per_day = case_rows.join(day_doses, ["location", "date"], "inner").select(
+        "location", "date", (F.col("_n") * F.col("_s")).alias("_day_doses"))
     upto = (Window.partitionBy("location").orderBy("date")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_day.select("location", "date", F.sum("_day_doses").over(upto).alias("_running"))
@@ -129,7 +136,7 @@ def running_vaccinations(cases: DataFrame, vaccinations: DataFrame, sort: bool =
                          countries_only: bool = True) -> DataFrame:
     """Per country pair row, the day's doses and the running total of doses so far."""
     pairs = vaccination_pairs(cases, vaccinations, countries_only)
-    running = _running_doses(pairs, whole_number("new_vaccinations"))
+    running = _running_doses(cases, vaccinations, whole_number("new_vaccinations"), countries_only)
     out = (pairs.join(running, ["location", "date"], "inner")
            .select("continent", "location", "date", "population", "new_vaccinations",
                    F.col("_running").alias("RollingPeopleVaccinated")))
@@ -161,7 +168,7 @@ def staged_vaccination_rows(cases: DataFrame, vaccinations: DataFrame) -> DataFr
     """Joined pairs for every location (blocs included), typed as the staging table stores them."""
     pairs = vaccination_pairs(cases, vaccinations, countries_only=False)
     doses = whole_number("new_vaccinations").cast(WHOLE_DECIMAL)
-    running = _running_doses(pairs, doses)
+    running = _running_doses(cases, vaccinations, doses, countries_only=False)
     return (pairs.join(running, ["location", "date"], "inner")
             .select(F.col("continent").alias("Continent"), F.col("location").alias("Location"),
                     F.col("date").alias("Date"),
