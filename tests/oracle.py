@@ -42,8 +42,18 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if x is None:
+        return (1, "", 0)
+    if isinstance(x, float):
+        return (0, "n", float(f"{x:.10g}"))
+    if isinstance(x, (int, bool)):
+        return (0, "n", float(x))
+    return (0, type(x).__name__, x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+    return tuple(_sortable(x) for x in row)
 
 
 def _close(a, b) -> bool:
