@@ -219,3 +219,18 @@ def top_spenders(wagers: DataFrame, k: int = 100, since: str = DEFAULT_SINCE) ->
     w = Window.partitionBy("month").orderBy(F.desc("est_bet"), F.asc("gp_id"))
     return (stakes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("month", "rank", "gp_id", F.col("est_bet").cast("decimal(28,2)").alias("est_bet")))
+
+
+def lifecycle_cohort_revenue(activity_rows: DataFrame) -> DataFrame:
+    """Players, revenue and stakes per first-active-month cohort, activity month and lifecycle label.
+
+    Shows what each monthly cohort of new players is worth as it ages. The cohort of a
+    player is the first month with activity since the cutoff.
+    """
+    monthly = activity_rows.withColumn("month", month_start("aggregated_at"))
+    cohorts = monthly.groupBy("gp_id").agg(F.min("month").alias("cohort_month"))
+    return (monthly.join(cohorts, "gp_id", "inner")
+            .groupBy("cohort_month", "month", "user_classification")
+            .agg(F.countDistinct("gp_id").alias("players"),
+                 F.sum("ggr").cast("decimal(38,2)").alias("ggr"),
+                 F.sum("bet").cast("decimal(38,2)").alias("bet")))

@@ -310,3 +310,19 @@ def monotone_total_cases(cases: DataFrame) -> DataFrame:
             .select("location", "date", "total_cases").distinct())
     schema = "location string, date timestamp_ntz, total_cases double, fitted_total_cases double"
     return rows.groupBy("location").applyInPandas(isotonic_by_date, schema)
+
+
+def rolling_case_averages(cases: DataFrame, days: int = 7) -> DataFrame:
+    """Per country and report day, averages of new cases and new deaths over the trailing ``days``.
+
+    Exact repeated rows count once. The window covers the calendar days [d - days + 1, d]
+    and averages the values reported in it (NULLs skipped); ``report_days`` says how many
+    report days it held. One location's window input is bounded by its report days.
+    """
+    rows = countries(cases).select("location", "date", "new_cases", "new_deaths").distinct()
+    frame = Window.partitionBy("location").orderBy("_x").rangeBetween(-(days - 1), 0)
+    return (rows.withColumns({"_x": _day_number(), "_deaths": whole_number("new_deaths")})
+            .select("location", "date",
+                    F.count(F.lit(1)).over(frame).cast("int").alias("report_days"),
+                    F.avg("new_cases").over(frame).alias("new_cases_avg"),
+                    F.avg("_deaths").over(frame).alias("new_deaths_avg")))

@@ -149,3 +149,17 @@ def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     from rollwise.operators import models
 
     return models.churn_risk_model(_wagers(spark, folder), tables.game_sessions(spark, folder))
+
+
+def lifecycle_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and stakes of each first-month cohort by activity month and lifecycle label."""
+    return ops.lifecycle_cohort_revenue(ops.user_activity(_wagers(spark, folder)))
+
+
+LIFECYCLE_COHORT_REVENUE_SQL = f"""
+WITH a AS ({USER_ACTIVITY_TABLE_SQL}),
+m AS (SELECT *, CAST(date_trunc('month', aggregated_at) AS TIMESTAMP) AS month FROM a),
+c AS (SELECT gp_id, MIN(month) AS cohort_month FROM m GROUP BY gp_id)
+SELECT c.cohort_month, m.month, m.user_classification, COUNT(DISTINCT m.gp_id) AS players,
+       CAST(SUM(m.ggr) AS DECIMAL(38,2)) AS ggr, CAST(SUM(m.bet) AS DECIMAL(38,2)) AS bet
+FROM m JOIN c ON m.gp_id = c.gp_id GROUP BY 1, 2, 3"""

@@ -254,3 +254,16 @@ g AS (SELECT location, date, CAST(regr_count(ly, x) OVER w AS INTEGER) AS n_days
 SELECT location, date, n_days, CASE WHEN n_days >= 7 THEN slope END AS growth_rate,
        CASE WHEN n_days >= 7 AND slope > 0 THEN ln(2) / slope END AS doubling_days
 FROM g"""
+
+
+def rolling_case_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing averages of new cases and new deaths per country and day."""
+    return ops.rolling_case_averages(_cases(spark, folder))
+
+
+ROLLING_CASE_AVERAGES_SQL = f"""
+WITH r AS (SELECT DISTINCT location, date, new_cases, new_deaths FROM case_reports WHERE continent IS NOT NULL)
+SELECT location, date, CAST(COUNT(*) OVER w AS INTEGER) AS report_days,
+       AVG(new_cases) OVER w AS new_cases_avg, AVG({_whole('new_deaths')}) OVER w AS new_deaths_avg
+FROM r WINDOW w AS (PARTITION BY location ORDER BY CAST(date AS DATE) RANGE BETWEEN INTERVAL 6 DAY PRECEDING
+                    AND CURRENT ROW)"""
