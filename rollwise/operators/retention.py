@@ -5,12 +5,13 @@ first-play rows are every row at that time (ties and repeats kept). A return at
 is a row of the same player, game and (non-NULL, exact) network exactly n calendar days
 later at the same time of day.
 
-Plan shape: nothing here partitions a window by player. The first play is a grouped
-``min`` (partially aggregated in every task), first-play rows are found by an equi-join
-on (player, game, timestamp), and returns are looked up in a per-(player, game,
-network, timestamp) count table joined on the shifted timestamp. Every shuffle key
-includes a timestamp or is pre-aggregated, so a house account holding a third of all
-rows is spread over many tasks instead of landing in one.
+Plan shape: nothing here partitions a window by player. The plays are reduced once to
+a per-(player, game, network, timestamp) count table (partially aggregated in every
+task); first plays are a grouped ``min`` over it, and returns are looked up in it on the
+shifted timestamp. The raw rows are read a second time only to pick the first-play
+rows, by an equi-join on (player, game, timestamp). Every shuffle key includes a
+timestamp or is pre-aggregated, so a house account holding a third of all rows is
+spread over many tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -41,24 +42,45 @@ def _known(plays: DataFrame) -> DataFrame:
     return plays.where(F.col(PLAYER).isNotNull() & F.col(GAME).isNotNull() & F.col(TS).isNotNull())
 
 
+def play_slots(plays: DataFrame) -> DataFrame:
+    """Rows per (player, game, network, time) among rows with a known player, game and time.
+
+    This partially aggregated table is the only full pass over the plays besides the
+    final pick of first-play rows: first plays and return lookups are read from it.
+    """
+    return _known(plays).groupBy(PLAYER, GAME, NETWORK, TS).agg(F.count(F.lit(1)).alias("_m"))
+
+
+def _first_plays(slots: DataFrame) -> DataFrame:
+    return slots.groupBy(PLAYER, GAME).agg(F.min(TS).alias(TS))
+
+
+def _cohort_rows(plays: DataFrame, firsts: DataFrame) -> DataFrame:
+    return (_known(plays).join(firsts, [PLAYER, GAME, TS], "left_semi")
+            .select(*COHORT_COLUMNS, F.lit(True).alias("is_new_user_for_game")))
+
+
 def new_user_cohort(plays: DataFrame) -> DataFrame:
     """Every row at a player's first play of a game, flagged as new for that game."""
-    known = _known(plays)
-    firsts = known.groupBy(PLAYER, GAME).agg(F.min(TS).alias(TS))
-    return (known.join(firsts, [PLAYER, GAME, TS], "left_semi")
-            .select(*COHORT_COLUMNS, F.lit(True).alias("is_new_user_for_game")))
+    return _cohort_rows(plays, _first_plays(play_slots(plays)))
 
 
-def _return_counts(plays: DataFrame, cohort: DataFrame, offsets: Sequence[int], grain: str) -> DataFrame:
-    """Per distinct (player, game, network, first time): the number of returns at each offset.
+def _return_counts(plays: DataFrame, slots: DataFrame, firsts: DataFrame, offsets: Sequence[int],
+                   grain: str) -> DataFrame:
+    """Per (player, game, network, first time) with a known network: returns at each offset.
 
-    ``grain="exact"`` matches the same time of day; ``grain="day"`` any time on the day.
+    ``grain="exact"`` matches the same time of day, looked up in ``slots``;
+    ``grain="day"`` accepts any time on the day, counted per calendar day.
     """
-    keys = cohort.where(F.col(NETWORK).isNotNull()).select(PLAYER, GAME, NETWORK, TS).distinct()
-    at = F.col(TS) if grain == "exact" else day_start(TS)
-    visits = (_known(plays).where(F.col(NETWORK).isNotNull())
-              .groupBy(PLAYER, GAME, NETWORK, at.alias("_at")).agg(F.count(F.lit(1)).alias("_m")))
-    base = F.col(TS) if grain == "exact" else day_start(TS)
+    keys = (slots.where(F.col(NETWORK).isNotNull()).join(firsts, [PLAYER, GAME, TS], "left_semi")
+            .select(PLAYER, GAME, NETWORK, TS))
+    if grain == "exact":
+        visits = slots.where(F.col(NETWORK).isNotNull()).withColumnRenamed(TS, "_at")
+        base = F.col(TS)
+    else:
+        visits = (_known(plays).where(F.col(NETWORK).isNotNull())
+                  .groupBy(PLAYER, GAME, NETWORK, day_start(TS).alias("_at")).agg(F.count(F.lit(1)).alias("_m")))
+        base = day_start(TS)
     targets = keys.select(
         PLAYER, GAME, NETWORK, TS,
         F.explode(F.array(*[F.struct(F.lit(n).alias("_n"), add_days(base, n).alias("_at"))
@@ -78,8 +100,10 @@ def retention_flags(plays: DataFrame, offsets: Sequence[int] = RETENTION_OFFSETS
     which is how a chain of left joins to the returns multiplies rows. Without it there
     is exactly one row per first-play row.
     """
-    cohort = new_user_cohort(plays)
-    counts = _return_counts(plays, cohort, offsets, grain)
+    slots = play_slots(plays)
+    firsts = _first_plays(slots)
+    cohort = _cohort_rows(plays, firsts)
+    counts = _return_counts(plays, slots, firsts, offsets, grain)
     joined = cohort.join(counts, [PLAYER, GAME, NETWORK, TS], "left")
     flags = {flag(n): F.coalesce(F.col(f"_m{n}") > 0, F.lit(False)) for n in offsets}
     out = joined.withColumns(flags)
