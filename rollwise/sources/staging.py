@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rollwise.session import new_run_dir
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` as a view and read it back through that name.
@@ -21,10 +23,15 @@ def drop_table_if_exists(spark: SparkSession, name: str) -> None:
     spark.catalog.dropTempView(name)
 
 
-def create_typed_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Create an empty table with exactly the declared column types."""
+def create_typed_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> None:
+    """Create an empty table with exactly the declared column types.
+
+    The table's files go to ``path``, by default a fresh folder under the warehouse, so
+    creating it never collides with files an earlier run left behind.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet")
+    location = path or new_run_dir(spark, name)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
 
 
 def insert_by_position(df: DataFrame, name: str) -> None:
@@ -36,18 +43,26 @@ def insert_by_position(df: DataFrame, name: str) -> None:
     typed.write.insertInto(name)
 
 
-def stage(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+def stage(df: DataFrame, name: str, schema: T.StructType, path: str | None = None) -> DataFrame:
     """Drop, create and fill a typed staging table, then return its stored rows."""
     spark = df.sparkSession
     drop_table_if_exists(spark, name)
-    create_typed_table(spark, name, schema)
+    create_typed_table(spark, name, schema, path)
     insert_by_position(df, name)
     return spark.table(name)
 
 
-def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the stored Parquet table ``name``, replacing any earlier version."""
-    writer = df.write.mode("overwrite").format("parquet")
+def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+               path: str | None = None) -> DataFrame:
+    """Write ``df`` as the stored Parquet table ``name``, replacing any earlier version.
+
+    The rows are written to ``path`` (by default a fresh folder under the warehouse)
+    and the catalog entry is replaced; files of an earlier version stay where they were,
+    so a rerun never collides with them. Tables that must switch versions atomically
+    use ``rollwise.streaming.MaintainedTable``.
+    """
+    location = path or new_run_dir(df.sparkSession, name)
+    writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
