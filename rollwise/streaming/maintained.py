@@ -79,6 +79,20 @@ class MaintainedTable:
         """Source rows with the bucket of their key."""
         return rows.withColumn("bucket", self._bucket_of(list(self.key.values())))
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows grouped by bucket before a partitioned write, so a write makes few files.
+
+        Without this every task writes one file per bucket it holds. Each bucket is
+        spread over ``shuffle partitions / buckets`` tasks by a hash of the whole row
+        (deterministic, so a retried task writes the same rows).
+        """
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = max(1, parts // self.buckets)
+        if spread == 1:
+            return rows.repartition(max(parts, 1), "bucket")
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(spread))
+        return rows.repartition(parts, F.col("bucket"), salt)
+
     def _source_keys(self, rows: DataFrame) -> DataFrame:
         """Source rows with their key values as ``_k_<name>`` columns."""
         return rows.withColumns({f"_k_{k}": c for k, c in self.key.items()})
@@ -180,7 +194,7 @@ class MaintainedTable:
     def _append_history(self, rows: DataFrame, batch_id: str) -> DataFrame:
         if self._source_schema is None and self._state == (0, {}, None):
             self._source_schema = rows.schema
-        (self._keyed_source(rows).withColumn("batch", F.lit(str(batch_id)))
+        (self._clustered(self._keyed_source(rows).withColumn("batch", F.lit(str(batch_id))))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(self._history_root))
         return self._history().where(F.col("batch") == str(batch_id))
@@ -215,15 +229,17 @@ class MaintainedTable:
             if kept is not None:
                 stale = keys.toDF(*self.key)
                 result = null_safe_join(kept, stale, list(self.key), "left_anti").unionByName(recomputed)
-        (result.withColumn("version", F.lit(version))
+        (self._clustered(result.withColumn("version", F.lit(version)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "version").parquet(self._data_root))
         written = self._buckets_written(version)
         if touched is None:
             new_mapping = {b: version for b in written}
         else:
+            # Only buckets this refresh rewrote; a failed earlier attempt at the same
+            # version may have left files for other buckets.
             new_mapping = {b: v for b, v in mapping.items() if b not in touched}
-            new_mapping.update({b: version for b in written})
+            new_mapping.update({b: version for b in written & touched})
         self._commit(version, new_mapping, watermark)
         return self.table()
 
