@@ -154,6 +154,22 @@ def network_retention_summary(flags: DataFrame, offsets: Sequence[int] = (1, 7,
                  *[F.avg(F.col(flag_name(n)).cast("double")).alias(f"rate_d{n}") for n in offsets]))
 
 
+def retention_by_country(flags: DataFrame, offsets: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Share of new players per (player country, game) who came back after each offset.
+
+    A player's country is the ``country_id`` of their first-play rows; a player whose
+    first-play rows carry two countries counts once in each. The per-player step is a
+    grouped ``max`` (partially aggregated), so a player with many first-play rows adds
+    one row per task to the shuffle, not all of them.
+    """
+    players = (flags.groupBy("country_id", GAME, PLAYER)
+               .agg(*[F.max(F.col(flag_name(n)).cast("int")).alias(f"_r{n}") for n in offsets]))
+    return (players.groupBy("country_id", GAME)
+            .agg(F.count(F.lit(1)).alias("new_players"),
+                 *[(F.sum(f"_r{n}") / F.count(F.lit(1))).cast("double").alias(f"rate_d{n}")
+                   for n in offsets]))
+
+
 def new_players_per_day(plays: DataFrame) -> DataFrame:
     """Distinct new players per (first-play day, game).
 

@@ -36,6 +36,10 @@ def network_retention_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.network_retention_summary(ops.retention_flags_per_first_play(_plays(spark, folder)))
 
 
+def retention_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.retention_by_country(ops.retention_flags_per_first_play(_plays(spark, folder)))
+
+
 def new_players_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.new_players_per_day(_plays(spark, folder))
 
@@ -99,6 +103,15 @@ NETWORK_RETENTION_SUMMARY_SQL = (
     + ", ".join(f"AVG(CAST(day{n}_retention_from_aggregated_at AS DOUBLE)) AS rate_d{n}" for n in (1, 7, 30))
     + " FROM f GROUP BY 1, 2")
 
+RETENTION_BY_COUNTRY_SQL = (
+    f"WITH f AS ({RETENTION_FLAGS_PER_FIRST_PLAY_SQL}),\n"
+    "p AS (SELECT country_id, game_type, gp_id, "
+    + ", ".join(f"MAX(CAST(day{n}_retention_from_aggregated_at AS INTEGER)) AS r{n}" for n in (1, 7, 30))
+    + " FROM f GROUP BY 1, 2, 3)\n"
+    "SELECT country_id, game_type, COUNT(*) AS new_players, "
+    + ", ".join(f"CAST(SUM(r{n}) AS DOUBLE) / COUNT(*) AS rate_d{n}" for n in (1, 7, 30))
+    + " FROM p GROUP BY 1, 2")
+
 NEW_PLAYERS_PER_DAY_SQL = """
 SELECT CAST(first_game_play AS DATE) AS first_play_day, game_type, COUNT(DISTINCT gp_id) AS approx_new_players
 FROM (SELECT gp_id, game_type, MIN(aggregated_at) AS first_game_play FROM game_sessions

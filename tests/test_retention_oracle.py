@@ -11,6 +11,7 @@ CASES = [
     (R.retention_day_grain, R.RETENTION_DAY_GRAIN_SQL),
     (R.retention_rates_by_cohort, R.RETENTION_RATES_BY_COHORT_SQL),
     (R.network_retention_summary, R.NETWORK_RETENTION_SUMMARY_SQL),
+    (R.retention_by_country, R.RETENTION_BY_COUNTRY_SQL),
     (R.new_players_per_day_approx, R.NEW_PLAYERS_PER_DAY_SQL),
     (R.game_first_play_funnel, R.GAME_FIRST_PLAY_FUNNEL_SQL),
 ]
