@@ -18,6 +18,10 @@ def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def loaded_until(rows, mark):
+    return rows.where(F.col("loaded_at") <= F.lit(mark).cast("timestamp_ntz"))
+
+
 def test_late_play_withdraws_old_first_play(spark, scratch_dir):
     table = maintained.retention_table(spark, os.path.join(scratch_dir, "ret"))
     first = [r for r in play_rows() if r["gp_id"] == 1]
@@ -61,10 +65,24 @@ def test_loaded_time_refreshes_equal_batch_result(spark, scratch_dir):
     assert len(marks) == 3 and marks == sorted(marks)
     for mark in marks:
         refresh_loaded_until(table, wagers, mark)
+        assert rows_of(table.table()) == rows_of(activity.user_activity(loaded_until(wagers, mark)))
     refresh_loaded_until(table, wagers, marks[-1])
     assert rows_of(table.table()) == rows_of(activity.user_activity(wagers))
 
 
+def test_each_loaded_time_refresh_equals_retention_of_rows_loaded_so_far(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    plays = tables.game_sessions(spark, folder)
+    table = maintained.retention_table(spark, os.path.join(scratch_dir, "ret"))
+    marks = whole_hours(plays, 3)
+    for mark in marks:
+        refresh_loaded_until(table, plays, mark)
+        assert rows_of(table.table()) == rows_of(retention.new_user_retention(loaded_until(plays, mark)))
+    assert table.watermark() == marks[-1]
+    refresh_loaded_until(table, plays, marks[-1])
+    assert rows_of(table.table()) == rows_of(retention.new_user_retention(plays))
+
+
 def test_defining_a_table_writes_nothing(spark, scratch_dir):
     root = os.path.join(scratch_dir, "lazy")
     MaintainedTable(spark, "lazy_table", retention.new_user_retention, ["gp_id"], root)
