@@ -126,27 +126,41 @@ def monthly_states(activity: DataFrame, last_month: str) -> DataFrame:
     """Per player and calendar month from the first active month to ``last_month``: the state.
 
     The state is the month's lifecycle label when the player was active, else Inactive.
-    Each player contributes at most one row per month of the reporting period.
+    The activity rows are first reduced to one row per player and active month (with
+    partial aggregation, so a player holding many rows sends one row per month). A
+    window over those rows finds the next active month, and each active month expands
+    into itself plus the inactive months before the next one, so no calendar is joined
+    back. Players first active after ``last_month`` have no months in the period.
     """
-    labels = (activity.select("gp_id", month_start("aggregated_at").alias("month"), "user_classification")
+    end = month_number(F.lit(last_month).cast("date"))
+    labels = (activity.select("gp_id", month_number("aggregated_at").alias("_m"), "user_classification")
               .distinct())
-    end = F.lit(last_month).cast("date")
-    firsts = labels.groupBy("gp_id").agg(F.min("month").alias("_first"))
-    calendar = firsts.select(
-        "gp_id", F.explode(F.sequence(F.to_date("_first"), F.trunc(end, "month"),
-                                      F.expr("INTERVAL 1 MONTH"))).alias("_d"))
-    calendar = calendar.select("gp_id", F.col("_d").cast("timestamp_ntz").alias("month"))
-    return (calendar.join(labels, ["gp_id", "month"], "left")
-            .select("gp_id", "month", F.coalesce("user_classification", F.lit(INACTIVE)).alias("state")))
+    player = Window.partitionBy("gp_id").orderBy("_m")
+    spans = (labels.withColumn("_next", F.lead("_m").over(player))
+             .where(F.col("_m") <= end)
+             .withColumn("_stop", F.least(F.coalesce("_next", end + 1), end + 1) - 1))
+    months = spans.select("gp_id", "_m", "user_classification",
+                          F.explode(F.sequence("_m", "_stop")).alias("_k"))
+    return months.select(
+        "gp_id",
+        F.make_date(F.floor(F.col("_k") / 12).cast("int"), (F.col("_k") % 12 + 1).cast("int"), F.lit(1))
+        .cast("timestamp_ntz").alias("month"),
+        F.when(F.col("_k") == F.col("_m"), F.col("user_classification")).otherwise(F.lit(INACTIVE))
+        .alias("state"))
 
 
 def lifecycle_transitions(activity: DataFrame, last_month: str = "2024-06-01") -> DataFrame:
-    """Players moving from each state to each state between consecutive calendar months."""
+    """Players moving from each state to each state between consecutive calendar months.
+
+    The previous month's state comes from a ``lag`` over the player's months, which are
+    already clustered by player, so no self-join is needed.
+    """
     states = monthly_states(activity, last_month)
-    before = states.select("gp_id", F.add_months(F.col("month"), 1).cast("timestamp_ntz").alias("month"),
-                           F.col("state").alias("from_state"))
-    return (states.join(before, ["gp_id", "month"], "inner")
-            .groupBy("month", "from_state", F.col("state").alias("to_state"))
+    player = Window.partitionBy("gp_id").orderBy("month")
+    return (states.select("month", F.lag("state").over(player).alias("from_state"),
+                          F.col("state").alias("to_state"))
+            .where(F.col("from_state").isNotNull())
+            .groupBy("month", "from_state", "to_state")
             .agg(F.count(F.lit(1)).alias("players")))
 
 
@@ -225,12 +239,15 @@ def lifecycle_cohort_revenue(activity_rows: DataFrame) -> DataFrame:
     """Players, revenue and stakes per first-active-month cohort, activity month and lifecycle label.
 
     Shows what each monthly cohort of new players is worth as it ages. The cohort of a
-    player is the first month with activity since the cutoff.
+    player is the first month with activity since the cutoff. Rows are summed per player
+    and month first (partially aggregated), so the cohort window sees one row per
+    player and active month however many rows a player holds.
     """
-    monthly = activity_rows.withColumn("month", month_start("aggregated_at"))
-    cohorts = monthly.groupBy("gp_id").agg(F.min("month").alias("cohort_month"))
-    return (monthly.join(cohorts, "gp_id", "inner")
-            .groupBy("cohort_month", "month", "user_classification")
-            .agg(F.countDistinct("gp_id").alias("players"),
-                 F.sum("ggr").cast("decimal(38,2)").alias("ggr"),
-                 F.sum("bet").cast("decimal(38,2)").alias("bet")))
+    per_month = (activity_rows
+                 .groupBy("gp_id", month_start("aggregated_at").alias("month"), "user_classification")
+                 .agg(F.sum("ggr").alias("_ggr"), F.sum("bet").alias("_bet")))
+    cohorts = per_month.withColumn("cohort_month", F.min("month").over(Window.partitionBy("gp_id")))
+    return (cohorts.groupBy("cohort_month", "month", "user_classification")
+            .agg(F.count("gp_id").alias("players"),
+                 F.sum("_ggr").cast("decimal(38,2)").alias("ggr"),
+                 F.sum("_bet").cast("decimal(38,2)").alias("bet")))

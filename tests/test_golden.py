@@ -216,6 +216,29 @@ def test_transitions_conserve_players(wagers):
     assert abs(sum(shares.values()) - 1.0) < 1e-9 and shares[activity.NEW_USER] == 0.0
 
 
+def test_transitions_fill_inactive_months_and_skip_players_after_the_period(spark):
+    rows = [r for r in wager_rows() if r["gp_id"] == 1]
+    rows.append(dict(rows[0], gp_id=5, aggregated_at=dt.datetime(2023, 9, 10, 12)))
+    wagers = frame(spark, "wager_stats", rows)
+    trans = activity.lifecycle_transitions(activity.user_activity(wagers), "2023-08-01").collect()
+    got = sorted((r["month"].month, r["from_state"], r["to_state"], r["players"]) for r in trans)
+    A = activity
+    assert got == [(2, A.NEW_USER, A.NEW_RETURNED, 1), (3, A.NEW_RETURNED, A.EXISTING_RETURNED, 1),
+                   (4, A.EXISTING_RETURNED, A.INACTIVE, 1), (5, A.INACTIVE, A.INACTIVE, 1),
+                   (6, A.INACTIVE, A.RE_ENGAGED, 1), (7, A.RE_ENGAGED, A.EXISTING_RETURNED, 1),
+                   (8, A.EXISTING_RETURNED, A.INACTIVE, 1)]
+
+
+def test_cohort_revenue_counts_each_player_once_per_month(spark):
+    wagers = frame(spark, "wager_stats", wager_rows())
+    rows = activity.lifecycle_cohort_revenue(activity.user_activity(wagers)).collect()
+    p4 = {(r["month"].month, r["user_classification"]): (r["players"], r["bet"])
+          for r in rows if r["cohort_month"] == dt.datetime(2023, 1, 1) and r["month"].year == 2023}
+    # Players 1, 2 and 4 start in January 2023; player 4 has two rows in January and March.
+    assert p4[(1, activity.NEW_USER)] == (3, Decimal("40.00"))
+    assert p4[(3, activity.RE_ENGAGED)] == (1, Decimal("20.00"))
+
+
 def test_top_spenders_exact_ranking(spark):
     rows = [dict(aggregated_at=dt.datetime(2023, 5, 1), gp_id=p, brand_id=1, site_id=1, currency="EUR",
                  category_id=1, general_game_type="Slots", bet=Decimal(p), loaded_at=dt.datetime(2023, 5, 1))
