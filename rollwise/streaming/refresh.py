@@ -41,8 +41,9 @@ def whole_hours(source: DataFrame, count: int, loaded_col: str = "loaded_at") ->
     of rows; only the ``count`` marks reach the driver.
     """
     probs = [i / count for i in range(1, count)] + [1.0]
-    secs = source.select(_seconds(loaded_col).alias("s")).approxQuantile("s", probs, 0.001)
-    top = source.agg(F.max(_seconds(loaded_col))).first()[0]
+    # One pass: a bounded quantile sketch (accuracy 1000, relative error 0.001) and the exact maximum.
+    secs, top = source.select(_seconds(loaded_col).alias("s")).agg(
+        F.percentile_approx("s", probs, 1000), F.max("s")).first()
     if top is None:
         return []
     epoch = dt.datetime(1970, 1, 1)
