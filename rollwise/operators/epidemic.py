@@ -151,6 +151,23 @@ def percent_vaccinated(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
             .withColumn("PercentVaccinated", percent("RollingPeopleVaccinated", "Population")))
 
 
+# Shares of population (percent) reached by running vaccination doses, reported as milestones.
+VACCINATION_MILESTONES = (10, 25, 50, 100)
+
+
+def vaccination_milestones(cases: DataFrame, vaccinations: DataFrame,
+                           thresholds=VACCINATION_MILESTONES) -> DataFrame:
+    """Per country and population, the first report day whose running doses reached each share.
+
+    A milestone is NULL until the running total reaches it. One partially aggregated
+    ``groupBy`` over the running rows; nothing is sorted per country.
+    """
+    shares = percent_vaccinated(cases, vaccinations)
+    return (shares.groupBy("Location", "Population")
+            .agg(*[F.min(F.when(F.col("PercentVaccinated") >= F.lit(float(t)), F.col("Date")))
+                   .alias(f"first_date_{t}pct") for t in thresholds]))
+
+
 def peak_vaccination_share(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Per country and population, the highest running vaccination total and its share."""
     return (percent_vaccinated(cases, vaccinations)

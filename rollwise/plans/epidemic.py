@@ -106,6 +106,11 @@ def peak_vaccination_share(spark: SparkSession, folder: str) -> DataFrame:
     return ops.peak_vaccination_share(_cases(spark, folder), _vaccinations(spark, folder))
 
 
+def vaccination_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """First report day on which each country's running doses reached 10, 25, 50 and 100% of its population."""
+    return ops.vaccination_milestones(_cases(spark, folder), _vaccinations(spark, folder))
+
+
 # Reference SQL for the reports above, over tables named case_reports and
 # vaccination_reports. It states each result independently of the DataFrame plans
 # (for example, running totals as a plain window over the joined rows) and is used to
@@ -186,6 +191,15 @@ SELECT Location, Population, MAX(RollingPeopleVaccinated) AS MaxRollingVaccinate
        MAX(PercentVaccinated) AS MaxPercentVaccinated
 FROM p GROUP BY Location, Population ORDER BY 4 DESC NULLS LAST"""
 
+VACCINATION_MILESTONES_SQL = f"""
+WITH p AS ({PERCENT_VACCINATED_SQL})
+SELECT Location, Population,
+       MIN(CASE WHEN PercentVaccinated >= 10 THEN Date END) AS first_date_10pct,
+       MIN(CASE WHEN PercentVaccinated >= 25 THEN Date END) AS first_date_25pct,
+       MIN(CASE WHEN PercentVaccinated >= 50 THEN Date END) AS first_date_50pct,
+       MIN(CASE WHEN PercentVaccinated >= 100 THEN Date END) AS first_date_100pct
+FROM p GROUP BY Location, Population"""
+
 PERCENT_VACCINATED_STAGED_SQL = f"""
 WITH r AS (
   SELECT c.continent, c.location, c.date, CAST(c.population AS DECIMAL(18,0)) AS population,

@@ -52,6 +52,13 @@ def test_running_and_percent_vaccinated(cases, vaccinations):
     assert pct == [("Arden", 4.0), ("United States", 5.0), ("United States", 5.0)]
 
 
+def test_vaccination_milestones(cases, vaccinations):
+    rows = {r["Location"]: r for r in epidemic.vaccination_milestones(cases, vaccinations, (4, 5)).collect()}
+    assert (rows["Arden"]["first_date_4pct"], rows["Arden"]["first_date_5pct"]) == (day(2), None)
+    assert (rows["United States"]["first_date_4pct"], rows["United States"]["first_date_5pct"]) == (day(2), day(2))
+    assert set(rows) == {"Arden", "United States"}
+
+
 def test_staged_keeps_blocs_with_exact_decimals(cases, vaccinations):
     rows = epidemic.staged_vaccination_rows(cases, vaccinations).withColumn(
         "p", epidemic.exact_percent("RollingPeopleVaccinated", "Population")).collect()
