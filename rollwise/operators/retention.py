@@ -181,6 +181,29 @@ def new_players_per_day(plays: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("approx_new_players")))
 
 
+def retention_curve(plays: DataFrame, days: int = 30) -> DataFrame:
+    """Per first-play day and game: the share of new players with any play on each day 0..``days`` after.
+
+    Day 0 is the first-play day itself (every new player is active on it). Only days
+    with at least one active player get a row. The plays are reduced to distinct
+    (player, game, day) rows before they meet the one-row-per-(player, game) first
+    plays, so a player with many rows adds at most one row per day to the join.
+    """
+    known = _known(plays)
+    firsts = (_first_plays(play_slots(plays))
+              .select(PLAYER, GAME, F.to_date(TS).alias("first_play_day")))
+    active = known.select(PLAYER, GAME, F.to_date(TS).alias("_day")).distinct()
+    offsets = (firsts.join(active, [PLAYER, GAME], "inner")
+               .withColumn("day_offset", F.datediff("_day", "first_play_day"))
+               .where(F.col("day_offset").between(0, days)))
+    active_counts = (offsets.groupBy("first_play_day", GAME, "day_offset")
+                     .agg(F.count(F.lit(1)).alias("active_players")))
+    cohort_sizes = firsts.groupBy("first_play_day", GAME).agg(F.count(F.lit(1)).alias("new_players"))
+    return (active_counts.join(cohort_sizes, ["first_play_day", GAME], "inner")
+            .select("first_play_day", GAME, "day_offset", "new_players", "active_players",
+                    (F.col("active_players") / F.col("new_players")).alias("active_share")))
+
+
 def first_play_funnel(flags: DataFrame, wagers: DataFrame) -> DataFrame:
     """Per cohort month and game: new players, those back on day 7, and their first-month stakes."""
     players = _retained_players(flags, (7,)).withColumn("cohort_month", month_start("_first"))

@@ -44,6 +44,11 @@ def new_players_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.new_players_per_day(_plays(spark, folder))
 
 
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's new players (per game) who play again on each of the next 30 days."""
+    return ops.retention_curve(_plays(spark, folder))
+
+
 def game_first_play_funnel(spark: SparkSession, folder: str) -> DataFrame:
     flags = ops.retention_flags_per_first_play(_plays(spark, folder))
     return ops.first_play_funnel(flags, tables.wager_stats(spark, folder))
@@ -127,3 +132,17 @@ SELECT cohort_month, game_type, COUNT(*) AS new_players,
             AND w.game_type = p.game_type AND date_trunc('month', w.aggregated_at) = p.cohort_month)), 0)
             AS DECIMAL(38,2)) AS first_month_bet
 FROM p GROUP BY 1, 2"""
+
+RETENTION_CURVE_SQL = """
+WITH k AS (SELECT * FROM game_sessions
+           WHERE gp_id IS NOT NULL AND game_type IS NOT NULL AND aggregated_at IS NOT NULL),
+f AS (SELECT gp_id, game_type, CAST(MIN(aggregated_at) AS DATE) AS first_play_day FROM k GROUP BY 1, 2),
+a AS (SELECT DISTINCT gp_id, game_type, CAST(aggregated_at AS DATE) AS d FROM k),
+n AS (SELECT first_play_day, game_type, COUNT(*) AS new_players FROM f GROUP BY 1, 2),
+c AS (SELECT f.first_play_day, f.game_type, CAST(a.d - f.first_play_day AS INTEGER) AS day_offset,
+             COUNT(*) AS active_players
+      FROM f JOIN a ON f.gp_id = a.gp_id AND f.game_type = a.game_type
+      WHERE a.d - f.first_play_day BETWEEN 0 AND 30 GROUP BY 1, 2, 3)
+SELECT c.first_play_day, c.game_type, c.day_offset, n.new_players, c.active_players,
+       CAST(c.active_players AS DOUBLE) / n.new_players AS active_share
+FROM c JOIN n ON c.first_play_day = n.first_play_day AND c.game_type = n.game_type"""

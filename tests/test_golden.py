@@ -307,6 +307,20 @@ def test_typed_counts_quarantine(spark):
     assert (q["total_deaths"], q["new_deaths"]) == (7, 0)
 
 
+def test_retention_curve(spark):
+    def r(player, d, month=1, hour=0, game="slots"):
+        return dict(aggregated_at=day(d, hour, month), network="n1", brand_id=1, site_id=1, gp_id=player,
+                    country_id=1, game_type=game, rounds=1, loaded_at=day(d, hour, month))
+    rows = [r(1, 1, hour=10), r(1, 1, hour=12), r(1, 2), r(1, 31), r(1, 1, month=2)]
+    rows += [r(2, 1, hour=23), r(2, 3), r(3, 1, game=None), r(3, 5, game=None)]
+    out = retention.retention_curve(frame(spark, "game_sessions", rows)).collect()
+    got = sorted((r["game_type"], r["day_offset"], r["new_players"], r["active_players"], r["active_share"])
+                 for r in out)
+    # Offset 30 (January 31) is kept and offset 31 (February 1) is past the curve.
+    assert got == [("slots", 0, 2, 2, 1.0), ("slots", 1, 2, 1, 0.5), ("slots", 2, 2, 1, 0.5),
+                   ("slots", 30, 2, 1, 0.5)]
+
+
 def test_first_play_funnel(spark, plays):
     wag = frame(spark, "wager_stats", [
         dict(aggregated_at=dt.datetime(2024, 1, 20), gp_id=1, brand_id=1, site_id=1, currency="EUR",

@@ -14,6 +14,7 @@ CASES = [
     (R.retention_by_country, R.RETENTION_BY_COUNTRY_SQL),
     (R.new_players_per_day_approx, R.NEW_PLAYERS_PER_DAY_SQL),
     (R.game_first_play_funnel, R.GAME_FIRST_PLAY_FUNNEL_SQL),
+    (R.retention_curve, R.RETENTION_CURVE_SQL),
 ]
 
 
