@@ -154,6 +154,28 @@ def sales_by_city_year(clean: DataFrame) -> DataFrame:
                  .cast("decimal(22,2)").alias("avg_price")))
 
 
+def owner_occupied_share(clean: DataFrame) -> DataFrame:
+    """Per trimmed property city and sale year: sales whose owner lives at the parcel.
+
+    A sale is owner-occupied when its owner street address equals its property street
+    address (trimmed, ignoring case). The share is taken over sales that record an owner
+    address; it is NULL when none does.
+    """
+    def street(c):
+        return F.upper(F.trim(F.col(c)))
+
+    has_owner = F.col("OwnerSplitAddress").isNotNull()
+    occupied = F.coalesce(street("OwnerSplitAddress") == street("PropertySplitAddress"), F.lit(False))
+    return (clean.groupBy(F.trim("PropertySplitCity").alias("city"),
+                          F.year("SaleDateConverted").alias("sale_year"))
+            .agg(F.count(F.lit(1)).alias("n_sales"),
+                 F.count(F.when(has_owner, 1)).alias("n_with_owner_address"),
+                 F.count(F.when(occupied, 1)).alias("n_owner_occupied"))
+            .withColumn("owner_occupied_share",
+                        F.try_divide(F.col("n_owner_occupied").cast("double"),
+                                     F.col("n_with_owner_address").cast("double"))))
+
+
 def price_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile sale price per land use and sale year.
 

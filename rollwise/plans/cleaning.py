@@ -76,6 +76,11 @@ def sales_by_city_year(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sales_by_city_year(ops.clean_sales(_sales(spark, folder)))
 
 
+def owner_occupied_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cleaned sales per city and year whose owner's street address is the parcel's own."""
+    return ops.owner_occupied_share(ops.clean_sales(_sales(spark, folder)))
+
+
 def sale_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.price_quantiles(_sales(spark, folder))
 
@@ -182,3 +187,16 @@ def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
     from rollwise.operators import models
 
     return models.sale_price_model(_sales(spark, folder))
+
+OWNER_OCCUPIED_SHARE_SQL = f"""
+WITH c AS ({CLEAN_PROPERTY_SALES_SQL}),
+g AS (
+  SELECT trim(PropertySplitCity) AS city, CAST(year(SaleDateConverted) AS INTEGER) AS sale_year,
+         COUNT(*) AS n_sales,
+         COUNT(*) FILTER (WHERE OwnerSplitAddress IS NOT NULL) AS n_with_owner_address,
+         COUNT(*) FILTER (WHERE upper(trim(OwnerSplitAddress)) = upper(trim(PropertySplitAddress)))
+           AS n_owner_occupied
+  FROM c GROUP BY 1, 2)
+SELECT city, sale_year, n_sales, n_with_owner_address, n_owner_occupied,
+       CAST(n_owner_occupied AS DOUBLE) / NULLIF(n_with_owner_address, 0) AS owner_occupied_share
+FROM g"""

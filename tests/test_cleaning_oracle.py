@@ -18,6 +18,7 @@ CASES = [
     (C.prune_sale_columns, C.PRUNE_SALE_COLUMNS_SQL),
     (C.clean_property_sales, C.CLEAN_PROPERTY_SALES_SQL),
     (C.sales_by_city_year, C.SALES_BY_CITY_YEAR_SQL),
+    (C.owner_occupied_share, C.OWNER_OCCUPIED_SHARE_SQL),
 ]
 
 

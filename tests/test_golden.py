@@ -126,6 +126,18 @@ def test_clean_chain_order(sales):
     assert sorted(r["UniqueID"] for r in cleaning.deduplicate(sales).collect()) == [1, 2, 3, 5, 6, 7, 8, 9, 10]
 
 
+def test_owner_occupied_share(spark):
+    def r(uid, parcel, addr, owner):
+        return dict(UniqueID=uid, ParcelID=parcel, LandUse="SINGLE FAMILY", PropertyAddress=addr,
+                    SaleDate=dt.datetime(2020, 1, 5), SalePrice=Decimal("100.00"), LegalReference=f"L{uid}",
+                    SoldAsVacant="No", OwnerAddress=owner, TaxDistrict="D")
+    rows = [r(1, "P1", "1 OAK ST, ALTON", "1 oak st , ALTON, TN"), r(2, "P2", "5 ELM RD, ALTON", "7 FIR LN, ALTON, TN"),
+            r(3, "P3", "9 ASH CT, ALTON", None), r(4, "P4", "2 BAY DR, COVE", "2 BAY DR, COVE, TN")]
+    clean = cleaning.clean_sales(frame(spark, "parcel_sales", rows))
+    got = sorted(tuple(x) for x in cleaning.owner_occupied_share(clean).collect())
+    assert got == [("ALTON", 2020, 3, 2, 1, 0.5), ("COVE", 2020, 1, 1, 1, 1.0)]
+
+
 def test_duplicates_complement_deduplicate(spark):
     rows = [dict(UniqueID=i, ParcelID="P" if i % 3 else None, PropertyAddress=None,
                  SaleDate=dt.datetime(2020, 1, 1), SalePrice=Decimal("1.00"), LegalReference="L",
