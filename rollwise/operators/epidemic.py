@@ -343,3 +343,25 @@ def rolling_case_averages(cases: DataFrame, days: int = 7) -> DataFrame:
                     F.count(F.lit(1)).over(frame).cast("int").alias("report_days"),
                     F.avg("new_cases").over(frame).alias("new_cases_avg"),
                     F.avg("_deaths").over(frame).alias("new_deaths_avg")))
+
+
+def weekly_case_totals(cases: DataFrame) -> DataFrame:
+    """Per country and week (weeks start on Monday): new cases and deaths summed, and the weekly change.
+
+    Exact repeated rows count once. ``report_days`` is the number of days reported in the
+    week. The change compares with the directly preceding week only; it is NULL when that
+    week was not reported or had no cases. The window runs over one row per country and
+    week, bounded by the reporting period.
+    """
+    day = F.to_date("date")
+    rows = countries(cases).select("location", "date", "new_cases", "new_deaths").distinct()
+    weekly = (rows.groupBy("location", F.date_sub(day, (F.dayofweek(day) + 5) % 7).alias("week_start"))
+              .agg(F.count_distinct(day).cast("int").alias("report_days"),
+                   F.sum("new_cases").alias("new_cases"),
+                   F.sum(whole_number("new_deaths")).alias("new_deaths")))
+    prior = Window.partitionBy("location").orderBy("week_start")
+    consecutive = F.lag("week_start").over(prior) == F.date_sub("week_start", 7)
+    previous = F.when(consecutive, F.lag("new_cases").over(prior))
+    return weekly.select("location", "week_start", "report_days", "new_cases", "new_deaths",
+                         previous.alias("previous_week_new_cases"),
+                         percent(F.col("new_cases") - previous, previous).alias("new_cases_change_pct"))

@@ -270,6 +270,11 @@ SELECT location, date, n_days, CASE WHEN n_days >= 7 THEN slope END AS growth_ra
 FROM g"""
 
 
+def weekly_case_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly new cases and deaths per country with the change from the week before."""
+    return ops.weekly_case_totals(_cases(spark, folder))
+
+
 def rolling_case_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day trailing averages of new cases and new deaths per country and day."""
     return ops.rolling_case_averages(_cases(spark, folder))
@@ -281,3 +286,16 @@ SELECT location, date, CAST(COUNT(*) OVER w AS INTEGER) AS report_days,
        AVG(new_cases) OVER w AS new_cases_avg, AVG({_whole('new_deaths')}) OVER w AS new_deaths_avg
 FROM r WINDOW w AS (PARTITION BY location ORDER BY CAST(date AS DATE) RANGE BETWEEN INTERVAL 6 DAY PRECEDING
                     AND CURRENT ROW)"""
+
+WEEKLY_CASE_TOTALS_SQL = f"""
+WITH r AS (SELECT DISTINCT location, date, new_cases, new_deaths FROM case_reports WHERE continent IS NOT NULL),
+w AS (SELECT location, CAST(date_trunc('week', CAST(date AS DATE)) AS DATE) AS week_start,
+             CAST(COUNT(DISTINCT CAST(date AS DATE)) AS INTEGER) AS report_days,
+             SUM(new_cases) AS new_cases, CAST(SUM({_whole('new_deaths')}) AS BIGINT) AS new_deaths
+      FROM r GROUP BY 1, 2),
+p AS (SELECT *, LAG(week_start) OVER (PARTITION BY location ORDER BY week_start) AS pw,
+             LAG(new_cases) OVER (PARTITION BY location ORDER BY week_start) AS pc FROM w)
+SELECT location, week_start, report_days, new_cases, new_deaths,
+       CASE WHEN pw = week_start - 7 THEN pc END AS previous_week_new_cases,
+       CASE WHEN pw = week_start - 7 THEN {_pct('new_cases - pc', 'pc')} END AS new_cases_change_pct
+FROM p"""

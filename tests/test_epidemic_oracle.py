@@ -21,6 +21,7 @@ CASES = [
     (E.percent_vaccinated_staged, E.PERCENT_VACCINATED_STAGED_SQL),
     (E.peak_vaccination_share, E.PEAK_VACCINATION_SHARE_SQL),
     (E.vaccination_milestones, E.VACCINATION_MILESTONES_SQL),
+    (E.weekly_case_totals, E.WEEKLY_CASE_TOTALS_SQL),
     (E.typed_case_reports, E.TYPED_CASE_REPORTS_SQL),
     (E.case_growth_fit, E.CASE_GROWTH_FIT_SQL),
     (E.rolling_case_averages, E.ROLLING_CASE_AVERAGES_SQL),

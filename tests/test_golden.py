@@ -59,6 +59,20 @@ def test_vaccination_milestones(cases, vaccinations):
     assert set(rows) == {"Arden", "United States"}
 
 
+def test_weekly_case_totals(spark):
+    def r(cont, loc, d, nc, nd):
+        return dict(continent=cont, location=loc, date=day(d), population=100.0, total_cases=None,
+                    new_cases=nc, total_deaths=None, new_deaths=nd)
+    rows = [r("X", "A", 1, 10.0, "1"), r("X", "A", 3, 10.0, ""), r("X", "A", 3, 10.0, ""),
+            r("X", "A", 8, 30.0, "2"), r("X", "A", 22, 5.0, "0"), r(None, "X", 8, 99.0, "9")]
+    out = epidemic.weekly_case_totals(frame(spark, "case_reports", rows)).orderBy("week_start").collect()
+    got = [(r["location"], r["week_start"].day, r["report_days"], r["new_cases"], r["new_deaths"],
+            r["previous_week_new_cases"], r["new_cases_change_pct"]) for r in out]
+    # The repeated January 3 row counts once; the week of January 15 is missing, so the last change is NULL.
+    assert got == [("A", 1, 2, 20.0, 1, None, None), ("A", 8, 1, 30.0, 2, 20.0, 50.0),
+                   ("A", 22, 1, 5.0, 0, None, None)]
+
+
 def test_staged_keeps_blocs_with_exact_decimals(cases, vaccinations):
     rows = epidemic.staged_vaccination_rows(cases, vaccinations).withColumn(
         "p", epidemic.exact_percent("RollingPeopleVaccinated", "Population")).collect()
