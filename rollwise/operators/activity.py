@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollwise.functions.columns import day_start, month_number, month_start
+from rollwise.functions.columns import day_start, month_number, month_start, percent
 
 # Default start of the reporting period.
 DEFAULT_SINCE = "2023-01-01 00:00:00"
@@ -198,6 +198,21 @@ def daily_active_players(wagers: DataFrame, since: str = DEFAULT_SINCE) -> DataF
                  F.sum("bet").alias("bet"), F.sum("ggr").alias("ggr")))
 
 
+def monthly_hold_by_game(wagers: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
+    """Per month and general game type since ``since``: players, stakes, revenue and hold.
+
+    Hold is gross gaming revenue as a percentage of stakes (NULL when nothing was staked),
+    the margin a casino keeps per unit wagered. Rows of unknown players still count
+    towards stakes and revenue but not towards players.
+    """
+    return (wagers.where(since_filter(since))
+            .groupBy(month_start("aggregated_at").alias("month"), "general_game_type")
+            .agg(F.countDistinct("gp_id").alias("players"),
+                 F.sum("bet").cast("decimal(38,2)").alias("bet"),
+                 F.sum("ggr").cast("decimal(38,2)").alias("ggr"))
+            .withColumn("hold_pct", percent("ggr", "bet")))
+
+
 def daily_active_players_approx(wagers: DataFrame, since: str = DEFAULT_SINCE, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct players per day and game from a HyperLogLog++ sketch.
 

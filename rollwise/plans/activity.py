@@ -70,6 +70,11 @@ def daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_active_players(_wagers(spark, folder))
 
 
+def monthly_hold_by_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Players, stakes, revenue and hold percentage per month and general game type since 2023."""
+    return ops.monthly_hold_by_game(_wagers(spark, folder))
+
+
 def daily_active_players_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_active_players_approx(_wagers(spark, folder))
 
@@ -144,6 +149,17 @@ FROM wager_stats WHERE aggregated_at >= TIMESTAMP '2023-01-01 00:00:00' AND gp_i
 GROUP BY 1, 2"""
 
 
+MONTHLY_HOLD_BY_GAME_SQL = """
+WITH g AS (
+  SELECT CAST(date_trunc('month', aggregated_at) AS TIMESTAMP) AS month, general_game_type,
+         COUNT(DISTINCT gp_id) AS players, CAST(SUM(bet) AS DECIMAL(38,2)) AS bet,
+         CAST(SUM(ggr) AS DECIMAL(38,2)) AS ggr
+  FROM wager_stats WHERE aggregated_at >= TIMESTAMP '2023-01-01 00:00:00' GROUP BY 1, 2)
+SELECT month, general_game_type, players, bet, ggr,
+       CAST(ggr AS DOUBLE) / NULLIF(CAST(bet AS DOUBLE), 0) * 100 AS hold_pct
+FROM g"""
+
+
 def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn each player's chance of not wagering next month and score every active player-month."""
     from rollwise.operators import models

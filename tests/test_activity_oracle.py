@@ -12,6 +12,7 @@ CASES = [
     (A.lifecycle_monthly_summary, A.LIFECYCLE_MONTHLY_SUMMARY_SQL),
     (A.lifecycle_transitions, A.LIFECYCLE_TRANSITIONS_SQL),
     (A.daily_active_players, A.DAILY_ACTIVE_PLAYERS_SQL),
+    (A.monthly_hold_by_game, A.MONTHLY_HOLD_BY_GAME_SQL),
     (A.lifecycle_cohort_revenue, A.LIFECYCLE_COHORT_REVENUE_SQL),
 ]
 

@@ -272,6 +272,17 @@ def test_cohort_revenue_counts_each_player_once_per_month(spark):
     assert p4[(3, activity.RE_ENGAGED)] == (1, Decimal("20.00"))
 
 
+def test_monthly_hold_by_game(spark):
+    rows = wager_rows()
+    rows.append(dict(rows[0], general_game_type="Table", bet=Decimal("0.00"), ggr=Decimal("1.00")))
+    out = {(r["month"], r["general_game_type"]): r
+           for r in activity.monthly_hold_by_game(frame(spark, "wager_stats", rows)).collect()}
+    jan = out[(dt.datetime(2023, 1, 1), "Slots")]
+    # Players 1, 2 and 4 plus one row without a player; player 2's December 2022 row is before the cutoff.
+    assert (jan["players"], jan["bet"], jan["ggr"], jan["hold_pct"]) == (3, Decimal("50.00"), Decimal("5.00"), 10.0)
+    assert out[(dt.datetime(2023, 1, 1), "Table")]["hold_pct"] is None
+
+
 def test_top_spenders_exact_ranking(spark):
     rows = [dict(aggregated_at=dt.datetime(2023, 5, 1), gp_id=p, brand_id=1, site_id=1, currency="EUR",
                  category_id=1, general_game_type="Slots", bet=Decimal(p), loaded_at=dt.datetime(2023, 5, 1))
