@@ -189,10 +189,9 @@ def retention_curve(plays: DataFrame, days: int = 30) -> DataFrame:
     (player, game, day) rows before they meet the one-row-per-(player, game) first
     plays, so a player with many rows adds at most one row per day to the join.
     """
-    known = _known(plays)
-    firsts = (_first_plays(play_slots(plays))
-              .select(PLAYER, GAME, F.to_date(TS).alias("first_play_day")))
-    active = known.select(PLAYER, GAME, F.to_date(TS).alias("_day")).distinct()
+    active = _known(plays).select(PLAYER, GAME, F.to_date(TS).alias("_day")).distinct()
+    # The first-play day is the earliest play day, so both sides come from one distinct table.
+    firsts = active.groupBy(PLAYER, GAME).agg(F.min("_day").alias("first_play_day"))
     offsets = (firsts.join(active, [PLAYER, GAME], "inner")
                .withColumn("day_offset", F.datediff("_day", "first_play_day"))
                .where(F.col("day_offset").between(0, days)))
