@@ -75,6 +75,9 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
         lambda p, w, s, c, v: activity.lifecycle_transitions(activity.user_activity(w)),
         lambda p, w, s, c, v: cleaning.clean_sales(s),
         lambda p, w, s, c, v: epidemic.running_vaccinations(c, v, sort=False),
+        lambda p, w, s, c, v: epidemic.weekly_case_totals(c),
+        lambda p, w, s, c, v: retention.retention_curve(p),
+        lambda p, w, s, c, v: activity.monthly_hold_by_game(w),
     ]
     for job in jobs:
         as_read = job(plays, wagers, sales, cases, vaccinations)
