@@ -25,6 +25,8 @@ from rollwise.functions.columns import add_days, day_start, month_start
 
 # Return offsets in days reported by the retention table.
 RETENTION_OFFSETS = (1, 2, 3, 7, 14, 30)
+# Offsets shown by the network and country retention summaries.
+SUMMARY_OFFSETS = (1, 7, 30)
 PLAYER, GAME, NETWORK, TS = "gp_id", "game_type", "network", "aggregated_at"
 COHORT_COLUMNS = ("aggregated_at", "network", "brand_id", "site_id", "gp_id", "country_id", "game_type")
 
@@ -147,14 +149,14 @@ def retention_rates_by_cohort(flags: DataFrame, offsets: Sequence[int] = RETENTI
                    for n in offsets]))
 
 
-def network_retention_summary(flags: DataFrame, offsets: Sequence[int] = (1, 7, 30)) -> DataFrame:
+def network_retention_summary(flags: DataFrame, offsets: Sequence[int] = SUMMARY_OFFSETS) -> DataFrame:
     """Fraction of first-play rows with a return at each offset, per network and brand."""
     return (flags.groupBy(NETWORK, "brand_id")
             .agg(F.count(F.lit(1)).alias("first_plays"),
                  *[F.avg(F.col(flag_name(n)).cast("double")).alias(f"rate_d{n}") for n in offsets]))
 
 
-def retention_by_country(flags: DataFrame, offsets: Sequence[int] = (1, 7, 30)) -> DataFrame:
+def retention_by_country(flags: DataFrame, offsets: Sequence[int] = SUMMARY_OFFSETS) -> DataFrame:
     """Share of new players per (player country, game) who came back after each offset.
 
     A player's country is the ``country_id`` of their first-play rows; a player whose

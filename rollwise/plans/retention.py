@@ -33,11 +33,15 @@ def retention_rates_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_retention_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.network_retention_summary(ops.retention_flags_per_first_play(_plays(spark, folder)))
+    """Return rates per network and brand; only the summarised offsets' flags are computed."""
+    flags = ops.retention_flags_per_first_play(_plays(spark, folder), ops.SUMMARY_OFFSETS)
+    return ops.network_retention_summary(flags)
 
 
 def retention_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.retention_by_country(ops.retention_flags_per_first_play(_plays(spark, folder)))
+    """Return rates per player country and game; only the summarised offsets' flags are computed."""
+    flags = ops.retention_flags_per_first_play(_plays(spark, folder), ops.SUMMARY_OFFSETS)
+    return ops.retention_by_country(flags)
 
 
 def new_players_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +54,8 @@ def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_first_play_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    flags = ops.retention_flags_per_first_play(_plays(spark, folder))
+    """New players per game and month, those back on day 7, and their first-month stakes."""
+    flags = ops.retention_flags_per_first_play(_plays(spark, folder), (7,))
     return ops.first_play_funnel(flags, tables.wager_stats(spark, folder))
 
 
