@@ -365,3 +365,21 @@ def weekly_case_totals(cases: DataFrame) -> DataFrame:
     return weekly.select("location", "week_start", "report_days", "new_cases", "new_deaths",
                          previous.alias("previous_week_new_cases"),
                          percent(F.col("new_cases") - previous, previous).alias("new_cases_change_pct"))
+
+
+def case_reporting_gaps(cases: DataFrame) -> DataFrame:
+    """Per country: first and last report day, days reported, days missing between them, longest gap.
+
+    A data-quality check before trusting running totals. A gap is a run of calendar days
+    without a report between two reported days. The window runs over one row per
+    country and report day, bounded by the reporting period.
+    """
+    days = (countries(cases).select("location", F.to_date("date").alias("day"))
+            .where(F.col("day").isNotNull()).distinct())
+    prior = Window.partitionBy("location").orderBy("day")
+    gaps = days.withColumn("_gap", F.datediff("day", F.lag("day").over(prior)) - 1)
+    return (gaps.groupBy("location")
+            .agg(F.min("day").alias("first_report"), F.max("day").alias("last_report"),
+                 F.count(F.lit(1)).alias("report_days"),
+                 F.coalesce(F.sum("_gap"), F.lit(0)).cast("bigint").alias("missing_days"),
+                 F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days")))

@@ -275,6 +275,11 @@ def weekly_case_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weekly_case_totals(_cases(spark, folder))
 
 
+def case_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Report coverage per country: first and last day, days reported, missing days and the longest gap."""
+    return ops.case_reporting_gaps(_cases(spark, folder))
+
+
 def rolling_case_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day trailing averages of new cases and new deaths per country and day."""
     return ops.rolling_case_averages(_cases(spark, folder))
@@ -299,3 +304,11 @@ SELECT location, week_start, report_days, new_cases, new_deaths,
        CASE WHEN pw = week_start - 7 THEN pc END AS previous_week_new_cases,
        CASE WHEN pw = week_start - 7 THEN {_pct('new_cases - pc', 'pc')} END AS new_cases_change_pct
 FROM p"""
+
+CASE_REPORTING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT location, CAST(date AS DATE) AS day FROM case_reports
+           WHERE continent IS NOT NULL AND date IS NOT NULL),
+g AS (SELECT location, day, day - LAG(day) OVER (PARTITION BY location ORDER BY day) - 1 AS gap FROM d)
+SELECT location, MIN(day) AS first_report, MAX(day) AS last_report, COUNT(*) AS report_days,
+       CAST(COALESCE(SUM(gap), 0) AS BIGINT) AS missing_days, CAST(COALESCE(MAX(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY location"""

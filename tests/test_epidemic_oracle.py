@@ -22,6 +22,7 @@ CASES = [
     (E.peak_vaccination_share, E.PEAK_VACCINATION_SHARE_SQL),
     (E.vaccination_milestones, E.VACCINATION_MILESTONES_SQL),
     (E.weekly_case_totals, E.WEEKLY_CASE_TOTALS_SQL),
+    (E.case_reporting_gaps, E.CASE_REPORTING_GAPS_SQL),
     (E.typed_case_reports, E.TYPED_CASE_REPORTS_SQL),
     (E.case_growth_fit, E.CASE_GROWTH_FIT_SQL),
     (E.rolling_case_averages, E.ROLLING_CASE_AVERAGES_SQL),

@@ -73,6 +73,20 @@ def test_weekly_case_totals(spark):
                    ("A", 22, 1, 5.0, 0, None, None)]
 
 
+def test_case_reporting_gaps(spark):
+    def r(cont, loc, d):
+        return dict(continent=cont, location=loc, date=day(d, hour=d % 3), population=100.0, total_cases=None,
+                    new_cases=1.0, total_deaths=None, new_deaths="0")
+    rows = [r("X", "A", d) for d in (1, 2, 2, 5, 6, 10)] + [r("X", "B", 3), r(None, "X", 1), r(None, "X", 9)]
+    out = {r["location"]: r for r in epidemic.case_reporting_gaps(frame(spark, "case_reports", rows)).collect()}
+    a = out["A"]
+    # January 3-4 and 7-9 are missing; the repeated January 2 report counts once.
+    assert (a["first_report"].day, a["last_report"].day, a["report_days"], a["missing_days"],
+            a["longest_gap_days"]) == (1, 10, 5, 5, 3)
+    assert (out["B"]["report_days"], out["B"]["missing_days"], out["B"]["longest_gap_days"]) == (1, 0, 0)
+    assert set(out) == {"A", "B"}
+
+
 def test_staged_keeps_blocs_with_exact_decimals(cases, vaccinations):
     rows = epidemic.staged_vaccination_rows(cases, vaccinations).withColumn(
         "p", epidemic.exact_percent("RollingPeopleVaccinated", "Population")).collect()
