@@ -163,8 +163,21 @@ class MaintainedTable:
         return T.StructType([*self._result_schema.fields, T.StructField("bucket", T.IntegerType()),
                              T.StructField("version", T.IntegerType())])
 
-    def _history(self) -> DataFrame:
-        return self.spark.read.schema(self._history_schema()).parquet(self._history_root)
+    def _history(self, buckets=None) -> DataFrame:
+        """Stored source rows, of the given buckets only when named.
+
+        Naming the buckets (or reading one batch) lists only those folders, not every
+        batch folder of the whole history.
+        """
+        reader = self.spark.read.schema(self._history_schema())
+        if buckets is None:
+            return reader.parquet(self._history_root)
+        paths = [f"{self._history_root}/bucket={b}" for b in sorted(buckets)]
+        return reader.option("basePath", self._history_root).parquet(*paths)
+
+    def _history_batch(self, batch_id: str) -> DataFrame:
+        return (self.spark.read.schema(self._history_schema()).option("basePath", self._history_root)
+                .parquet(f"{self._history_root}/bucket=*/batch={batch_id}"))
 
     # -- reading ---------------------------------------------------------------------
     def _read_buckets(self, mapping: dict[int, int], buckets=None) -> DataFrame | None:
@@ -191,13 +204,12 @@ class MaintainedTable:
         return self.spark.table(self.name)
 
     # -- refreshing ------------------------------------------------------------------
-    def _append_history(self, rows: DataFrame, batch_id: str) -> DataFrame:
+    def _append_history(self, rows: DataFrame, batch_id: str) -> None:
         if self._source_schema is None and self._state == (0, {}, None):
             self._source_schema = rows.schema
         (self._clustered(self._keyed_source(rows).withColumn("batch", F.lit(str(batch_id))))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(self._history_root))
-        return self._history().where(F.col("batch") == str(batch_id))
 
     def refresh(self, rows: DataFrame, batch_id: str, watermark: str | None = None) -> DataFrame:
         """Take in a batch of source rows and bring the stored result up to date.
@@ -208,11 +220,10 @@ class MaintainedTable:
         refresh computes everything.
         """
         refresh_no, mapping = self._manifest()
-        batch = self._append_history(rows, batch_id)
-        history = self._history()
+        self._append_history(rows, batch_id)
         version = refresh_no + 1
         if not mapping and refresh_no == 0:
-            result = self._keyed_result(self.definition(history.drop("bucket", "batch")))
+            result = self._keyed_result(self.definition(self._history().drop("bucket", "batch")))
             touched = None
         else:
             touched = self._touched_buckets(batch_id)
@@ -220,8 +231,8 @@ class MaintainedTable:
                 self._commit(version, mapping, watermark)
                 return self.table()
             src_keys = [f"_k_{k}" for k in self.key]
-            keys = self._source_keys(batch).select(*src_keys).distinct()
-            scope = self._source_keys(history.where(F.col("bucket").isin(sorted(touched))))
+            keys = self._source_keys(self._history_batch(batch_id)).select(*src_keys).distinct()
+            scope = self._source_keys(self._history(touched))
             changed_history = null_safe_join(scope, keys, src_keys, "left_semi").drop(*src_keys)
             recomputed = self._keyed_result(self.definition(changed_history.drop("bucket", "batch")))
             kept = self._read_buckets(mapping, touched)
