@@ -1,0 +1,33 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollwise.session import checkpoint_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``edges`` (longs a and b) can reach, as node and label.
+
+    Two steps alternate until nothing changes: every node hands its larger neighbours, then its
+    smaller ones, over to the smallest of them. Components become stars around their smallest
+    node in a number of steps that grows with the logarithm of their size. Edges only ever meet
+    in joins and minima, so Spark can split a node with very many of them.
+    """
+    checkpoint_dir(edges.sparkSession)
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+            return nodes.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
+        before = now
