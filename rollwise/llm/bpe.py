@@ -17,6 +17,7 @@ import json
 import re
 from collections.abc import Iterable
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -189,11 +190,6 @@ class BytePairCoder:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def read_vocabulary(docs: DataFrame, path: str) -> str:
-    """The vocabulary file as one text, from any store that Spark reads."""
-    return docs.sparkSession.read.text(path, wholetext=True).first().value
-
-
 _coders: dict[str, BytePairCoder] = {}
 
 
@@ -212,10 +208,11 @@ def _sha256(text: str) -> str:
 def encode_documents(docs: DataFrame, vocabulary_path: str, digests: bool = False) -> DataFrame:
     """Token ids (``ids``) and decoded text of every whole text, beside ``doc_id``.
 
+    The driver reads the vocabulary, a file of a few megabytes, and hands it to all tasks.
     A null text is encoded as an empty one, which has no tokens. With ``digests``, the ids
     and the decoded text are replaced by their number and SHA-256, for comparing large tables.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs, vocabulary_path))
+    shared = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_text(encoding="utf-8"))
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         coder = coder_for(shared.value)
