@@ -8,9 +8,12 @@ is at least ``PERCENT`` percent of their union; documents that links connect for
    the same in both, so sets that share a group's content are the only candidates.
 2. In each family of candidates, the counts of tokens by group are points of an R-tree. The
    sum of the smaller counts bounds the overlap of two sets, or of a set and a box of sets.
-3. Pairs that pass the bound are verified on the sets themselves.
+   Sets that no chain of passed bounds connects part into smaller families.
+3. In these, pairs that pass the bound are verified on the sets themselves.
 
-Equal sets are one point. A family of over ``FAMILY`` sets is dealt out in pairs of blocks.
+Equal sets are one point. Sets of a small family are much alike, so each travels as its
+difference from the family's first set, and what two sets don't share follows from their
+differences. A family of over ``FAMILY`` sets is dealt out in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from rollwise.llm.components import connected_components
 from rollwise.llm.words import map_blocks, mix, ngram_hashes, pack, repeats_in_rows, span_hashes, split_words, unpack
 from rollwise.session import checkpoint_dir
 
-FAMILY, LEAF, TREE_GROUPS = 4_000, 32, 32
+FAMILY, LEAF, TREE_GROUPS = 20_000, 32, 128
 BLOCK_BYTES = 4 << 20
+#: Counts of a group beyond this are taken as unbounded.
+MOST_COUNTED = np.iinfo(np.uint16).max
 #: Sizes at which a new class of sets begins; linked sets are in one class or in neighbouring ones.
 CLASS_STARTS = [1]
 while CLASS_STARTS[-1] < 1 << 40:
@@ -65,6 +70,13 @@ def _set_ids(rows: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarr
     return sizes, np.where(sizes > 0, ids, np.uint64(0)).view(np.int64)
 
 
+def _group_counts(rows: np.ndarray, hashes: np.ndarray, count: int) -> pa.Array:
+    """Tokens of each row's set in each group of the R-tree, packed."""
+    groups = (mix(hashes) % np.uint64(TREE_GROUPS)).astype(np.int64)
+    counts = np.bincount(rows * TREE_GROUPS + groups, minlength=count * TREE_GROUPS)
+    return pack(np.minimum(counts, MOST_COUNTED).astype(np.uint16), np.arange(count + 1) * TREE_GROUPS)
+
+
 def _group_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, classes: np.ndarray,
                 percent: int) -> tuple[np.ndarray, np.ndarray]:
     """A key for the content of each group of each set, as seen in these classes, and its row."""
@@ -130,55 +142,70 @@ def _candidates(table: pa.Table) -> pa.Table:
 class CountTree:
     """An R-tree of one level of boxes over points that count a set's tokens by group."""
 
-    def __init__(self, counts: np.ndarray, sizes: np.ndarray, percent: int):
-        self.order = np.lexsort((*counts.T[:3], sizes))
+    def __init__(self, points: np.ndarray, counts: np.ndarray, sizes: np.ndarray, percent: int):
+        self.points = points[np.lexsort((*counts[points].T[:3], sizes[points]))]
         self.counts, self.sizes, self.percent = counts, sizes, percent
-        first = np.arange(0, len(sizes), LEAF)
-        self.most = np.maximum.reduceat(counts[self.order], first)
-        self.least_size = np.minimum.reduceat(sizes[self.order], first)
+        first = np.arange(0, len(points), LEAF)
+        self.most = np.maximum.reduceat(counts[self.points], first)
+        self.least_size = np.minimum.reduceat(sizes[self.points], first)
 
-    def near(self, point: int, open_points: np.ndarray) -> np.ndarray:
+    def near(self, point: int, is_open: np.ndarray) -> np.ndarray:
         """Open points whose set may overlap enough with that of ``point``."""
         mine, size = self.counts[point], self.sizes[point]
         bound = np.minimum(self.most, mine).sum(axis=1)
         boxes = np.flatnonzero((100 + self.percent) * bound >= self.percent * (size + self.least_size))
         places = (boxes[:, None] * LEAF + np.arange(LEAF)).ravel()
-        found = self.order[places[places < len(self.order)]]
-        found = found[open_points[found]]
+        found = self.points[places[places < len(self.points)]]
+        found = found[is_open[found]]
         bound = np.minimum(self.counts[found], mine).sum(axis=1)
         return found[(100 + self.percent) * bound >= self.percent * (size + self.sizes[found])]
 
 
-def link_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set of its component; every link between the sets counts."""
-    sizes = np.array([len(each) for each in sets])
-    tokens, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    ends = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    groups = (mix(tokens) % np.uint64(TREE_GROUPS)).astype(np.int64)[numbers]
-    counts = np.bincount(owner * TREE_GROUPS + groups, minlength=len(sets) * TREE_GROUPS).reshape(-1, TREE_GROUPS)
-    tree = CountTree(counts, sizes, percent)
-    leaders, is_open, marked = np.arange(len(sets)), np.ones(len(sets), bool), np.zeros(len(tokens), bool)
-    for leader in range(len(sets)):
+def link_family(sizes: np.ndarray, counts: np.ndarray, differences: list[np.ndarray] | None, percent: int) -> np.ndarray:
+    """For each set, the first set of its component; every link between the sets counts.
+
+    Without ``differences``, all pairs that pass the bound count as linked.
+    """
+    counts = np.where(counts == MOST_COUNTED, 1 << 30, counts.astype(np.int32))
+    differences = differences if (verify := differences is not None) else [np.zeros(0, np.uint64)] * len(sizes)
+    lengths = np.array([len(each) for each in differences])
+    tokens, numbers = np.unique(np.concatenate(differences), return_inverse=True)
+    ends = np.cumsum(lengths)
+    leaders, is_open, marked = np.arange(len(sizes)), np.ones(len(sizes), bool), np.zeros(len(tokens) + 1, np.int64)
+    left = len(sizes)
+    tree = CountTree(np.arange(left), counts, sizes, percent)
+    for leader in range(len(sizes)):
         if not is_open[leader]:
             continue
         is_open[leader] = False
+        left -= 1
         waiting = [leader]
-        while waiting:
+        while waiting and left:
+            if 2 * left < len(tree.points):
+                tree = CountTree(np.flatnonzero(is_open), counts, sizes, percent)
             point = waiting.pop()
             near = tree.near(point, is_open)
             if not len(near):
                 continue
-            own = numbers[ends[point] - sizes[point]:ends[point]]
-            marked[own] = True
-            lengths = sizes[near]
-            starts = np.cumsum(lengths) - lengths
-            members = numbers[np.repeat(ends[near] - lengths - starts, lengths) + np.arange(lengths.sum())]
-            overlap = np.add.reduceat(marked[members].astype(np.int64), starts)
-            marked[own] = False
-            linked = near[100 * overlap >= percent * (sizes[point] + lengths - overlap)]
+            if not verify:
+                leaders[near] = leader
+                is_open[near] = False
+                left -= len(near)
+                waiting += near.tolist()
+                continue
+            own = numbers[ends[point] - lengths[point]:ends[point]]
+            marked[own] = 1
+            theirs = lengths[near]
+            starts = np.cumsum(theirs) - theirs
+            members = numbers[np.repeat(ends[near] - theirs - starts, theirs) + np.arange(theirs.sum())]
+            total = np.append(0, np.cumsum(marked[members]))
+            marked[own] = 0
+            differing = len(own) + theirs - 2 * (total[starts + theirs] - total[starts])
+            both = sizes[point] + sizes[near]  # the overlap is (both - differing) / 2, the union (both + differing) / 2
+            linked = near[100 * (both - differing) >= percent * (both + differing)]
             leaders[linked] = leader
             is_open[linked] = False
+            left -= len(linked)
             waiting += linked.tolist()
     return leaders
 
@@ -196,15 +223,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, ids = _set_ids(*shingle_sets(batch.column("text"), size), batch.num_rows)
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": sizes, "set_id": ids})
+        rows, hashes = shingle_sets(batch.column("text"), size)
+        sizes, ids = _set_ids(rows, hashes, batch.num_rows)
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": sizes, "set_id": ids,
+                                           "counts": _group_counts(rows, hashes, batch.num_rows)})
 
-    measured = map_blocks(plain, measure, "doc_id long, n_shingles long, set_id long").checkpoint()
+    measured = map_blocks(plain, measure, "doc_id long, n_shingles long, set_id long, counts binary").checkpoint()
     links = (map_blocks(plain, lambda batch: _signatures(batch, size, percent, buckets), "bucket int, keys binary, sets binary",
                         size=BLOCK_BYTES)
              .groupBy("bucket").applyInArrow(_candidates, "a long, b long"))
     families = connected_components(links).withColumnRenamed("label", "family")
-    verified = connected_components(_verify(plain, measured, families, size, percent))
+    rough = measured.join(families, F.col("set_id") == F.col("node")).select(
+        "set_id", "family", F.col("n_shingles").alias("size"), "counts", F.lit(None).cast("binary").alias("difference"))
+    families = connected_components(_link_families(rough.dropDuplicates(["set_id"]), families, percent)
+                                    ).withColumnRenamed("label", "family")
+    differences = _differences(plain, measured, families, size)
+    verified = connected_components(_link_families(differences, families, percent))
 
     labelled = (measured.join(verified, F.col("set_id") == F.col("node"), "left")
                 .select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label")))
@@ -214,36 +248,59 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _verify(plain: DataFrame, measured: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between sets of one family that hold on the sets themselves."""
-    parts = families.groupBy("family").count().select("family", F.ceil(F.col("count") / FAMILY).cast("int").alias("blocks"))
+def _differences(plain: DataFrame, measured: DataFrame, families: DataFrame, size: int) -> DataFrame:
+    """The sets of all families, as counts and as their difference from the family's first set."""
     # One document stands for all with its set.
     standing = (measured.groupBy("set_id").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("of_doc"))
-                .join(families, F.col("set_id") == F.col("node")).join(parts, "family")
-                .select("of_doc", "set_id", "family", "blocks"))
-    texts = plain.join(standing, F.coalesce("doc_id", F.lit(-1)) == F.col("of_doc")).select("text", "set_id", "family", "blocks")
+                .join(families, F.col("set_id") == F.col("node")).select("of_doc", "set_id", "family"))
+    texts = plain.join(standing, F.coalesce("doc_id", F.lit(-1)) == F.col("of_doc")).select("text", "set_id", "family")
+    firsts = texts.where("set_id = family").groupBy("family").agg(F.first("text").alias("first_text"))
 
-    def members(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, hashes = shingle_sets(batch.column("text"), size)
         sizes, ids = _set_ids(rows, hashes, batch.num_rows)
-        table = pa.RecordBatch.from_pydict({"set_id": batch.column("set_id"), "family": batch.column("family"),
-                                            "blocks": batch.column("blocks"),
-                                            "tokens": pack(hashes, np.append(0, np.cumsum(sizes)))})
+        _, leads, of_row = np.unique(batch.column("family").to_numpy(), return_index=True, return_inverse=True)
+        first_rows, first_hashes = shingle_sets(batch.column("first_text").take(pa.array(leads)), size)
+        first_sizes = np.bincount(first_rows, minlength=len(leads))
+        # Tokens of a row and of its family's first set; those that occur twice are in both.
+        spread = first_sizes[of_row]
+        begins = (np.cumsum(first_sizes) - first_sizes)[of_row] - (np.cumsum(spread) - spread)
+        tokens = np.concatenate([hashes, first_hashes[np.repeat(begins, spread) + np.arange(spread.sum())]])
+        owners = np.concatenate([rows, np.repeat(np.arange(batch.num_rows), spread)])
+        _, shared = repeats_in_rows(owners, tokens)
+        alone = np.ones(len(tokens), bool)
+        alone[shared] = False
+        order = np.flatnonzero(alone)[np.argsort(owners[alone], kind="stable")]
+        bounds = np.append(0, np.cumsum(np.bincount(owners[order], minlength=batch.num_rows)))
+        table = pa.RecordBatch.from_pydict({"set_id": batch.column("set_id"), "family": batch.column("family"), "size": sizes,
+                                            "counts": _group_counts(rows, hashes, batch.num_rows),
+                                            "difference": pack(tokens[order], bounds)})
         return table.filter(pa.array(ids == batch.column("set_id").to_numpy()))
 
+    return map_blocks(texts.join(firsts, "family"), compare, "set_id long, family long, size long, counts binary, difference binary")
+
+
+def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the sets of each family as all their links do, large families in pairs of blocks."""
+    parts = (families.groupBy("family").count().where(F.col("count") > FAMILY)
+             .select(F.col("family").alias("of_family"), F.ceil(F.col("count") / FAMILY).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+    other = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    dealt = (map_blocks(texts, members, "set_id long, family long, blocks int, tokens binary").withColumn("own", own)
-             .select("*", F.explode(other).alias("other"))
-             .select("set_id", "tokens", "family", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
+    dealt = (sets.join(parts, F.col("family") == F.col("of_family"), "left")
+             .withColumn("own", F.coalesce(own, F.lit(0))).withColumn("other", F.explode(other))
+             .select("set_id", "size", "counts", "difference", "family", F.least("own", "other").alias("one"),
+                     F.greatest("own", "other").alias("two")))
 
     def link(table: pa.Table) -> pa.Table:
-        sets, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
-        tokens = table.column("tokens").to_pylist()
-        leaders = link_family([np.frombuffer(tokens[place], np.uint64) for place in first], percent)
-        linked = leaders != np.arange(len(sets))
-        return pa.Table.from_pydict({"a": sets[linked], "b": sets[leaders[linked]]})
+        ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
+        table = table.take(pa.array(first))
+        known = table.column("difference").null_count == 0
+        leaders = link_family(
+            table.column("size").to_numpy(), unpack(table.column("counts"), np.uint16).reshape(-1, TREE_GROUPS),
+            [np.frombuffer(each, np.uint64) for each in table.column("difference").to_pylist()] if known else None, percent)
+        linked = leaders != np.arange(len(ids))
+        return pa.Table.from_pydict({"a": ids[linked], "b": ids[leaders[linked]]})
 
     return dealt.groupBy("family", "one", "two").applyInArrow(link, "a long, b long")
 
