@@ -23,7 +23,8 @@ from rollwise.llm.samples import sample_per_label
 from rollwise.llm.words import map_blocks, text_bytes
 
 PIECE = 512
-#: Labelled texts that the model of each language is made from, and bytes kept of them all.
+#: Labelled texts that the model of each language is made from, at most, and bytes kept of them
+#: all; no text gives more than an eighth.
 SAMPLE_TEXTS = 24
 SAMPLE_BYTES = 24_000
 UNKNOWN = "und"
@@ -150,13 +151,13 @@ def letters_of(column: str) -> Column:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Fit a model to columns ``text`` and ``lang``, from a bounded sample of each language."""
-    rows = (sample_per_label(labelled, "lang", ["text"], SAMPLE_TEXTS)
-            .select("label", "slot", letters_of("text").alias("text")).orderBy("label", "slot").collect())
+    """Fit a model to columns ``doc_id``, ``text`` and ``lang``, from a bounded sample of each language."""
+    rows = (sample_per_label(labelled, labelled.select("doc_id", "lang"), "lang", SAMPLE_TEXTS)
+            .select("label", "slot", letters_of("text").alias("text")).orderBy("label", "slot", "text").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:
         if row.text:
-            samples.setdefault(row.label, []).append(row.text)
+            samples.setdefault(row.label, []).append(row.text[:SAMPLE_BYTES // 8])
     return build_model(samples)
 
 

@@ -30,8 +30,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, by a model that never saw the fifth that is held out."""
     docs = _table(spark, folder, "documents")
     seen = docs.where(_part(5) != 0)
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where("toxic is not null")
-    model = toxicity.learn_toxicity(seen.join(labels, "doc_id"), language.learn_languages(seen))
+    labels = _table(spark, folder, "labels").where(_part(5) != 0)
+    model = toxicity.learn_toxicity(seen, labels, language.learn_languages(seen))
     return toxicity.score_toxicity(docs, model).select("doc_id", (_part(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Longer texts are drawn only where a slot has no other.
-USUAL_CHARACTERS = 6000
 
+def sample_per_label(docs: DataFrame, labels: DataFrame, label: str, slots: int) -> DataFrame:
+    """Texts of at most ``slots`` random documents of each label, the same at each run.
 
-def sample_per_label(rows: DataFrame, label: str, columns: list[str], slots: int) -> DataFrame:
-    """At most ``slots`` random rows of each label, the same at each run.
-
-    Each row falls in one of the label's slots by a hash of its text, and a slot keeps one
-    row. Spark combines slots before the shuffle, so a label with a third of all rows costs
-    no more than a rare one.
+    ``labels`` has doc_id and the label. Each id falls in one of its label's slots by hash, and
+    a slot keeps one. Only ids are compared; the chosen ones, labels times slots at most, are
+    broadcast to fetch their texts. Rows that repeat a chosen id all come along.
     """
-    drawn = F.xxhash64("text")
-    order = F.struct(F.length("text") > USUAL_CHARACTERS, F.xxhash64("text", F.lit(1)))
-    return (rows.where(F.col("text").isNotNull() & F.col(label).isNotNull())
-            .groupBy(F.col(label).alias("label"), F.pmod(drawn, F.lit(slots)).alias("slot"))
-            .agg(F.min_by(F.struct(*columns), order).alias("row"))
-            .select("label", "slot", "row.*"))
+    order = F.xxhash64("doc_id")
+    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+              .groupBy(F.col(label).alias("label"), F.pmod(order, F.lit(slots)).alias("slot"))
+              .agg(F.min_by("doc_id", order).alias("doc_id")))
+    return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -74,7 +74,7 @@ class ToxicityModel:
         return result
 
     def logits(self, block: TextBlock) -> np.ndarray:
-        return self.pooled(word_ids(block), block.first) @ self.output + self.intercept
+        return (self.pooled(word_ids(block), block.first) * self.output).sum(axis=1) + self.intercept
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Scores from 0 to 1 of prepared texts; 0.5 lies at the threshold of their language."""
@@ -197,10 +197,11 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray, usual: float) -> float:
     return float(cuts[best[gaps[best].argmax()]])
 
 
-def learn_toxicity(labelled: DataFrame, languages: LanguageModel) -> ToxicityModel:
-    """Fit a model to columns ``text`` and ``toxic`` (0 or 1), from a bounded sample of both."""
-    sample = (sample_per_label(labelled, "toxic", ["text"], SAMPLE_TEXTS)
-              .select("label", "slot", letters_of("text").alias("text")).orderBy("label", "slot").toPandas())
+def learn_toxicity(docs: DataFrame, labels: DataFrame, languages: LanguageModel) -> ToxicityModel:
+    """Fit a model to the texts whose ``doc_id`` the labels have as ``toxic`` (0 or 1), from a
+    bounded sample of both kinds."""
+    sample = (sample_per_label(docs, labels, "toxic", SAMPLE_TEXTS)
+              .select("label", "slot", letters_of("text").alias("text")).orderBy("label", "slot", "text").toPandas())
     return train(pa.array(sample["text"], pa.string()), sample["label"].to_numpy(), languages)
 
 
