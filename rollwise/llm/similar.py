@@ -27,7 +27,7 @@ from rollwise.llm.components import connected_components
 from rollwise.llm.words import map_blocks, mix, ngram_hashes, pack, repeats_in_rows, span_hashes, split_words, unpack
 from rollwise.session import checkpoint_dir
 
-FAMILY, LEAF, TREE_GROUPS = 20_000, 32, 128
+FAMILY, LEAF, TREE_GROUPS, COARSE = 20_000, 32, 128, 4
 BLOCK_BYTES = 4 << 20
 #: Counts of a group beyond this are taken as unbounded.
 MOST_COUNTED = np.iinfo(np.uint16).max
@@ -140,25 +140,35 @@ def _candidates(table: pa.Table) -> pa.Table:
 
 
 class CountTree:
-    """An R-tree of one level of boxes over points that count a set's tokens by group."""
+    """An R-tree of one level of boxes over points that count a set's tokens by group.
+
+    Groups are also added up by ``COARSE``, which gives a weaker bound at less work.
+    """
 
     def __init__(self, points: np.ndarray, counts: np.ndarray, sizes: np.ndarray, percent: int):
-        self.points = points[np.lexsort((*counts[points].T[:3], sizes[points]))]
         self.counts, self.sizes, self.percent = counts, sizes, percent
+        self.coarse = counts.reshape(len(counts), -1, COARSE).sum(axis=2, dtype=counts.dtype)
+        self.points = points[np.lexsort((*self.coarse[points].T[:3], sizes[points]))]
+        self.ordered = self.coarse[self.points]
         first = np.arange(0, len(points), LEAF)
-        self.most = np.maximum.reduceat(counts[self.points], first)
+        self.most = np.maximum.reduceat(self.ordered, first)
         self.least_size = np.minimum.reduceat(sizes[self.points], first)
 
+    def _passes(self, counts: np.ndarray, mine: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
+        bound = np.minimum(counts, mine) @ np.ones(len(mine), counts.dtype)
+        return (100 + self.percent) * bound >= self.percent * (size + sizes)
+
     def near(self, point: int, is_open: np.ndarray) -> np.ndarray:
         """Open points whose set may overlap enough with that of ``point``."""
-        mine, size = self.counts[point], self.sizes[point]
-        bound = np.minimum(self.most, mine).sum(axis=1)
-        boxes = np.flatnonzero((100 + self.percent) * bound >= self.percent * (size + self.least_size))
+        size = self.sizes[point]
+        boxes = np.flatnonzero(self._passes(self.most, self.coarse[point], size, self.least_size))
         places = (boxes[:, None] * LEAF + np.arange(LEAF)).ravel()
-        found = self.points[places[places < len(self.points)]]
-        found = found[is_open[found]]
-        bound = np.minimum(self.counts[found], mine).sum(axis=1)
-        return found[(100 + self.percent) * bound >= self.percent * (size + self.sizes[found])]
+        places = places[places < len(self.points)]
+        places = places[is_open[self.points[places]]]
+        found = self.points[places]
+        passed = self._passes(self.ordered[places], self.coarse[point], size, self.sizes[found])
+        found = found[passed]
+        return found[self._passes(self.counts[found], self.counts[point], size, self.sizes[found])]
 
 
 def link_family(sizes: np.ndarray, counts: np.ndarray, differences: list[np.ndarray] | None, percent: int) -> np.ndarray:
@@ -166,7 +176,7 @@ def link_family(sizes: np.ndarray, counts: np.ndarray, differences: list[np.ndar
 
     Without ``differences``, all pairs that pass the bound count as linked.
     """
-    counts = np.where(counts == MOST_COUNTED, 1 << 30, counts.astype(np.int32))
+    counts = np.where(counts == MOST_COUNTED, 1 << 20, counts).astype(np.float32)  # exact up to 2**24, and quick to add up
     differences = differences if (verify := differences is not None) else [np.zeros(0, np.uint64)] * len(sizes)
     lengths = np.array([len(each) for each in differences])
     tokens, numbers = np.unique(np.concatenate(differences), return_inverse=True)
@@ -235,10 +245,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     families = connected_components(links).withColumnRenamed("label", "family")
     rough = measured.join(families, F.col("set_id") == F.col("node")).select(
         "set_id", "family", F.col("n_shingles").alias("size"), "counts", F.lit(None).cast("binary").alias("difference"))
-    families = connected_components(_link_families(rough.dropDuplicates(["set_id"]), families, percent)
-                                    ).withColumnRenamed("label", "family")
+    families = _link_families(rough.dropDuplicates(["set_id"]), families, percent).withColumnRenamed("label", "family")
     differences = _differences(plain, measured, families, size)
-    verified = connected_components(_link_families(differences, families, percent))
+    verified = _link_families(differences, families, percent)
 
     labelled = (measured.join(verified, F.col("set_id") == F.col("node"), "left")
                 .select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label")))
@@ -281,9 +290,12 @@ def _differences(plain: DataFrame, measured: DataFrame, families: DataFrame, siz
 
 
 def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the sets of each family as all their links do, large families in pairs of blocks."""
+    """The smallest set that links reach from each linked set of these families, as node and label.
+
+    Large families are linked in pairs of blocks, whose components are then joined.
+    """
     parts = (families.groupBy("family").count().where(F.col("count") > FAMILY)
-             .select(F.col("family").alias("of_family"), F.ceil(F.col("count") / FAMILY).cast("int").alias("blocks")))
+             .select(F.col("family").alias("of_family"), F.ceil(F.col("count") / FAMILY).cast("int").alias("blocks")).checkpoint())
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     other = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
@@ -302,7 +314,11 @@ def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFr
         linked = leaders != np.arange(len(ids))
         return pa.Table.from_pydict({"a": ids[linked], "b": ids[leaders[linked]]})
 
-    return dealt.groupBy("family", "one", "two").applyInArrow(link, "a long, b long")
+    links = dealt.groupBy("family", "one", "two").applyInArrow(link, "a long, b long").checkpoint()
+    if not parts.isEmpty():
+        return connected_components(links)
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+            .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
