@@ -87,8 +87,8 @@ def top_spenders_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.top_spenders(_wagers(spark, folder))
 
 
-# Reference SQL over wager_stats. Month history is stated as in the original report: a
-# monthly table with MIN and LAG windows, joined back to the daily rows.
+# Reference SQL over wager_stats. Months are numbers (months since year 0), and a player's
+# history is a list of them, from which each month's first and latest earlier one are read.
 
 DAILY_ROLLUP_SQL = """
 SELECT CAST(CAST(aggregated_at AS DATE) AS TIMESTAMP) AS aggregated_at, gp_id, brand_id, site_id, nickname,
@@ -97,31 +97,36 @@ SELECT CAST(CAST(aggregated_at AS DATE) AS TIMESTAMP) AS aggregated_at, gp_id, b
 FROM wager_stats WHERE aggregated_at >= TIMESTAMP '2023-01-01 00:00:00'
 GROUP BY 1, gp_id, brand_id, site_id, nickname, category_id, general_game_type, game_type"""
 
+_HISTORY = """SELECT gp_id, unnest(played) AS number, played[1] AS earliest,
+         unnest(list_prepend(NULL, played[:-2])) AS latest_before
+  FROM (SELECT gp_id, list_sort(list(DISTINCT 12 * year(aggregated_at) + month(aggregated_at) - 1)) AS played
+        FROM wager_stats WHERE aggregated_at >= TIMESTAMP '2023-01-01 00:00:00' GROUP BY gp_id)"""
+
+
+def _month_start(number: str) -> str:
+    return f"CAST(make_date({number} // 12, {number} % 12 + 1, 1) AS TIMESTAMP)"
+
+
 MONTHLY_ACTIVITY_SQL = f"""
-WITH d AS ({DAILY_ROLLUP_SQL}),
-m AS (SELECT DISTINCT gp_id, CAST(date_trunc('month', aggregated_at) AS TIMESTAMP) AS month FROM d)
-SELECT gp_id, month, MIN(month) OVER (PARTITION BY gp_id) AS first_play_month,
-       LAG(month) OVER (PARTITION BY gp_id ORDER BY month) AS previous_month_play
-FROM m"""
-
-_LIFECYCLE = """CASE WHEN ma.first_play_month = ma.month THEN 'New User'
-       WHEN ma.first_play_month = ma.month - INTERVAL 1 MONTH THEN 'Previous Month’s New Users - Returned'
-       WHEN ma.previous_month_play = ma.month - INTERVAL 1 MONTH AND ma.first_play_month < ma.month - INTERVAL 1 MONTH
-         THEN 'Previous Month’s Existing Users - Returned'
-       ELSE 'Re-Engaged Users' END"""
-
-_NEW_OR_EXISTING = "CASE WHEN ma.first_play_month = ma.month THEN 'New User' ELSE 'Existing User' END"
-
-_LABELLED = f"""
-WITH d AS ({DAILY_ROLLUP_SQL}),
-ma AS ({MONTHLY_ACTIVITY_SQL})
-SELECT d.*, {{labels}}
-FROM d JOIN ma ON d.gp_id = ma.gp_id AND CAST(date_trunc('month', d.aggregated_at) AS TIMESTAMP) = ma.month"""
-
-LIFECYCLE_LABEL_SQL = _LABELLED.format(labels=f"{_LIFECYCLE} AS user_classification")
-NEW_OR_EXISTING_LABEL_SQL = _LABELLED.format(labels=f"{_NEW_OR_EXISTING} AS identifying_new_users")
-USER_ACTIVITY_TABLE_SQL = _LABELLED.format(
-    labels=f"{_LIFECYCLE} AS user_classification, {_NEW_OR_EXISTING} AS identifying_new_users")
+SELECT gp_id, {_month_start('number')} AS month, {_month_start('earliest')} AS first_play_month,
+       {_month_start('latest_before')} AS previous_month_play
+FROM ({_HISTORY})"""
+
+_STAGE = """CASE number - earliest WHEN 0 THEN 'New User' WHEN 1 THEN 'Previous Month’s New Users - Returned'
+       ELSE IF(number - latest_before = 1, 'Previous Month’s Existing Users - Returned', 'Re-Engaged Users') END"""
+_NOVELTY = "IF(number = earliest, 'New User', 'Existing User')"
+
+
+def _labelled(*labels: str) -> str:
+    return f"""
+SELECT daily.*, {', '.join(labels)}
+FROM ({DAILY_ROLLUP_SQL}) AS daily, ({_HISTORY}) AS history
+WHERE daily.gp_id = history.gp_id AND 12 * year(daily.aggregated_at) + month(daily.aggregated_at) - 1 = number"""
+
+
+LIFECYCLE_LABEL_SQL = _labelled(f"{_STAGE} AS user_classification")
+NEW_OR_EXISTING_LABEL_SQL = _labelled(f"{_NOVELTY} AS identifying_new_users")
+USER_ACTIVITY_TABLE_SQL = _labelled(f"{_STAGE} AS user_classification", f"{_NOVELTY} AS identifying_new_users")
 
 LIFECYCLE_MONTHLY_SUMMARY_SQL = f"""
 WITH a AS ({USER_ACTIVITY_TABLE_SQL})

@@ -78,12 +78,19 @@ JOIN (SELECT gp_id, game_type, MIN(aggregated_at) AS first_game_play FROM game_s
 _RETURN = """r.gp_id = c.gp_id AND r.game_type = c.game_type AND r.network = c.network
     AND r.aggregated_at = c.aggregated_at + INTERVAL {n} DAY"""
 
+# Plays on each later day are counted once for each first play; a row then stands as often as
+# its counts combine.
 NEW_USER_RETENTION_SQL = (
-    f"WITH c AS ({NEW_USER_COHORT_SQL})\nSELECT c.*, "
-    + ", ".join(f"r{n}.gp_id IS NOT NULL AS day{n}_retention_from_aggregated_at" for n in _OFFSETS)
-    + "\nFROM c "
-    + " ".join(f"LEFT JOIN game_sessions r{n} ON {_RETURN.format(n=n).replace('r.', f'r{n}.')}"
-               for n in _OFFSETS))
+    f"WITH c AS ({NEW_USER_COHORT_SQL}),\n"
+    "plays AS (SELECT gp_id, game_type, network, aggregated_at, COUNT(*) AS n FROM game_sessions GROUP BY ALL),\n"
+    "returns AS (SELECT first.gp_id, first.game_type, first.network, first.aggregated_at, "
+    + ", ".join(f"COALESCE(SUM(plays.n) FILTER (plays.aggregated_at = first.aggregated_at + INTERVAL {n} DAY), 0) AS n{n}"
+                for n in _OFFSETS)
+    + "\n  FROM (SELECT DISTINCT gp_id, game_type, network, aggregated_at FROM c) first"
+      " JOIN plays USING (gp_id, game_type, network) GROUP BY ALL)\n"
+      "SELECT c.*, " + ", ".join(f"COALESCE(n{n}, 0) > 0 AS day{n}_retention_from_aggregated_at" for n in _OFFSETS)
+    + "\nFROM c LEFT JOIN returns USING (gp_id, game_type, network, aggregated_at), "
+      "LATERAL unnest(range(CAST(" + " * ".join(f"GREATEST(COALESCE(n{n}, 0), 1)" for n in _OFFSETS) + " AS BIGINT)))")
 
 RETENTION_FLAGS_PER_FIRST_PLAY_SQL = (
     f"WITH c AS ({NEW_USER_COHORT_SQL})\nSELECT c.*, "
