@@ -30,10 +30,10 @@ def whole_number(text: ColumnOrName, dtype: str = "bigint") -> Column:
 
 
 def is_whole_number_text(text: ColumnOrName, dtype: str = "bigint") -> Column:
-    """True when the text is NULL, blank, or a whole number that fits ``dtype``."""
+    """True when the text is NULL, empty, or a whole number that fits ``dtype``."""
     c = _col(text)
     t = F.trim(c)
-    return (c.isNull() | (t == "")
+    return (c.isNull() | (c == "")
             | (c.rlike(WHOLE_NUMBER_PATTERN) & t.try_cast(dtype).isNotNull()))
 
 

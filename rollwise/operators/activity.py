@@ -184,10 +184,9 @@ def steady_state(counts: Sequence[tuple[str, str, int]], states: Sequence[str],
     for _ in range(max_steps):
         nxt = x @ p
         if np.max(np.abs(nxt - x)) <= tol:
-            x = nxt
-            break
+            return {s: float(nxt[idx[s]]) for s in states}
         x = nxt
-    return {s: float(x[idx[s]]) for s in states}
+    raise ValueError(f"the shares still change after {max_steps} steps")
 
 
 def daily_active_players(wagers: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:

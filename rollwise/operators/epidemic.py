@@ -157,14 +157,16 @@ VACCINATION_MILESTONES = (10, 25, 50, 100)
 
 def vaccination_milestones(cases: DataFrame, vaccinations: DataFrame,
                            thresholds=VACCINATION_MILESTONES) -> DataFrame:
-    """Per country and population, the first report day whose running doses reached each share.
+    """Per country, the first report day whose running doses reached each share of the population.
 
-    A milestone is NULL until the running total reaches it. One partially aggregated
+    Each day counts with the population in force on it; ``Population`` is the latest one. A
+    milestone is NULL until the running total reaches it. One partially aggregated
     ``groupBy`` over the running rows; nothing is sorted per country.
     """
     shares = percent_vaccinated(cases, vaccinations)
-    return (shares.groupBy("Location", "Population")
-            .agg(*[F.min(F.when(F.col("PercentVaccinated") >= F.lit(float(t)), F.col("Date")))
+    return (shares.groupBy("Location")
+            .agg(F.max_by("Population", "Date").alias("Population"),
+                 *[F.min(F.when(F.col("PercentVaccinated") >= F.lit(float(t)), F.col("Date")))
                    .alias(f"first_date_{t}pct") for t in thresholds]))
 
 
@@ -243,15 +245,11 @@ def trailing_log_fit(cases: DataFrame, days: int = 14) -> DataFrame:
     })
     n = F.count("_ly").over(frame)
     sx, sy = F.sum("_xv").over(frame), F.sum("_ly").over(frame)
-    sxx = F.sum(F.col("_xv") * F.col("_xv")).over(frame)
-    sxy = F.sum(F.col("_xv") * F.col("_ly")).over(frame)
     fitted = prepared.select(
         "location", "date", "_x", "new_cases", n.cast("int").alias("n_days"),
-        sx.alias("_sx"), sy.alias("_sy"), sxx.alias("_sxx"), sxy.alias("_sxy"),
+        sx.alias("_sx"), sy.alias("_sy"), F.regr_slope("_ly", "_xv").over(frame).alias("_slope"),
         F.avg("new_cases").over(frame).alias("_avg"))
-    slope = F.try_divide(F.col("n_days") * F.col("_sxy") - F.col("_sx") * F.col("_sy"),
-                         F.col("n_days") * F.col("_sxx") - F.col("_sx") * F.col("_sx"))
-    return fitted.withColumn("_slope", slope).withColumn(
+    return fitted.withColumn(
         "_intercept", F.try_divide(F.col("_sy") - F.col("_slope") * F.col("_sx"), F.col("n_days")))
 
 

@@ -193,12 +193,12 @@ FROM p GROUP BY Location, Population ORDER BY 4 DESC NULLS LAST"""
 
 VACCINATION_MILESTONES_SQL = f"""
 WITH p AS ({PERCENT_VACCINATED_SQL})
-SELECT Location, Population,
+SELECT Location, arg_max(Population, Date) AS Population,
        MIN(CASE WHEN PercentVaccinated >= 10 THEN Date END) AS first_date_10pct,
        MIN(CASE WHEN PercentVaccinated >= 25 THEN Date END) AS first_date_25pct,
        MIN(CASE WHEN PercentVaccinated >= 50 THEN Date END) AS first_date_50pct,
        MIN(CASE WHEN PercentVaccinated >= 100 THEN Date END) AS first_date_100pct
-FROM p GROUP BY Location, Population"""
+FROM p GROUP BY Location"""
 
 PERCENT_VACCINATED_STAGED_SQL = f"""
 WITH r AS (

@@ -71,7 +71,7 @@ def user_activity_table(spark: SparkSession, folder: str) -> DataFrame:
     """Define the daily activity table, run its first refresh, return it sorted by day."""
     apply_recommended_conf(spark)
     table = activity_table(spark)
-    return table.refresh_full(tables.wager_stats(spark, folder)).orderBy("aggregated_at")
+    return table.refresh_full(tables.wager_stats(spark, folder)).orderBy("aggregated_at", "gp_id", "game_type")
 
 
 def _replay_loads(table: MaintainedTable, source: DataFrame, refreshes: int) -> DataFrame:

@@ -66,4 +66,5 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
+    df.sparkSession.catalog.dropTempView(name)  # a session view of that name would hide the table
     return df.sparkSession.table(name)

@@ -42,10 +42,10 @@ def whole_hours(source: DataFrame, count: int, loaded_col: str = "loaded_at") ->
     """
     probs = [i / count for i in range(1, count)] + [1.0]
     # One pass: a bounded quantile sketch (accuracy 1000, relative error 0.001) and the exact maximum.
-    secs, top = source.select(_seconds(loaded_col).alias("s")).agg(
-        F.percentile_approx("s", probs, 1000), F.max("s")).first()
+    secs, top = source.select(_seconds(loaded_col).alias("s"), F.col(loaded_col).alias("top")).agg(
+        F.percentile_approx("s", probs, 1000), F.max("top")).first()
     if top is None:
         return []
     epoch = dt.datetime(1970, 1, 1)
-    marks = sorted({math.ceil(s / 3600) for s in secs[:-1]} | {math.ceil(top / 3600)})
+    marks = sorted({math.ceil(s / 3600) for s in secs[:-1]} | {math.ceil((top - epoch) / dt.timedelta(hours=1))})
     return [(epoch + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S") for h in marks]
