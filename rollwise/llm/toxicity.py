@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollwise.llm.language import LanguageModel, letters_of
 from rollwise.llm.samples import sample_per_label
-from rollwise.llm.words import TextBlock, map_blocks, span_hashes, split_words
+from rollwise.llm.words import TextBlock, blocks, map_blocks, span_hashes, split_words
 
 HASHED_WORDS = 1 << 18
 PREFIX_BYTES = 6
@@ -89,8 +89,11 @@ class ToxicityModel:
 def train(texts: pa.Array, toxic: np.ndarray, languages: LanguageModel, seed: int = 7) -> ToxicityModel:
     """Fit the network to four fifths of the texts, and the thresholds to the rest."""
     random = np.random.default_rng(seed)
-    block, toxic = split_words(texts), np.asarray(toxic, np.float32)
-    ids, first = word_ids(block), block.first
+    toxic = np.asarray(toxic, np.float32)
+    parts = [part.column(0) for part in blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))]
+    cut = [(word_ids(block), block.counts) for block in map(split_words, parts)]
+    ids = np.concatenate([np.zeros((2, 0), np.int32), *(part for part, _ in cut)], axis=1)
+    first = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(counts for _, counts in cut)]))
     held = random.random(len(toxic)) < 0.2
     if len(np.unique(toxic[held])) < 2 or len(np.unique(toxic[~held])) < 2:
         held[:] = False
@@ -100,7 +103,7 @@ def train(texts: pa.Array, toxic: np.ndarray, languages: LanguageModel, seed: in
         weights[f"filters{width}"] = random.normal(0, 0.5, (width, SIZE, SIZE))
         weights[f"biases{width}"] = np.zeros(SIZE)
         weights[f"filters{width}"][:, 0, 0] = 1.0
-    weights["embeddings"][:, 0] = _association(ids, block.word_rows, toxic, ~held)
+    weights["embeddings"][:, 0] = _association(ids, np.repeat(np.arange(len(toxic)), np.diff(first)), toxic, ~held)
     weights = {name: value.astype(np.float32) for name, value in weights.items()}
     speed = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in weights.items()}
     balance = np.where(toxic == 1, 0.5 / max(toxic[~held].mean(), 1e-3), 0.5 / max(1 - toxic[~held].mean(), 1e-3)) \
@@ -116,10 +119,13 @@ def train(texts: pa.Array, toxic: np.ndarray, languages: LanguageModel, seed: in
                           languages, np.zeros(max(1, len(languages.languages))))
     if len(toxic):
         judged = held if held.any() else np.ones(len(toxic), bool)
-        logits, spoken = model.logits(block), languages.predict(texts)[0] if languages.languages else np.zeros(len(toxic), int)
+        logits = np.concatenate([model.logits(split_words(part)) for part in parts])
+        spoken = (np.concatenate([languages.predict(part)[0] for part in parts]) if languages.languages
+                  else np.zeros(len(toxic), int))
         usual = _threshold(logits[judged], toxic[judged], 0.0)
         model.thresholds[:] = [_threshold(logits[judged & (spoken == n)], toxic[judged & (spoken == n)], usual)
                                for n in range(len(model.thresholds))]
+    model._projected.clear()  # tasks make these tables anew, which is cheaper than sending them
     return model
 
 
