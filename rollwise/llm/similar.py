@@ -4,8 +4,9 @@ A document's set holds its runs of ``size`` words. Two documents link if the set
 is at least ``PERCENT`` percent of their union; documents that links connect form a component.
 
 1. Tokens of a set are hashed into groups. Linked sets differ in a bounded number of tokens,
-   each of which spoils one group at most. With more groups than that, one group at least is
-   the same in both, so sets that share a group's content are the only candidates.
+   each of which spoils one group at most. With more groups than that, several groups are the
+   same in both. Sets that share a group's content are the only candidates, and a set that
+   shares too few of its groups with any others links with nothing.
 2. In each family of candidates, the counts of tokens by group are points of an R-tree. The
    sum of the smaller counts bounds the overlap of two sets, or of a set and a box of sets.
    Sets that no chain of passed bounds connects part into smaller families.
@@ -29,6 +30,8 @@ from rollwise.session import checkpoint_dir
 
 FAMILY, LEAF, TREE_GROUPS, COARSE = 20_000, 32, 128, 4
 BLOCK_BYTES = 4 << 20
+#: Sets must share more groups than this only if they can't share fewer; it fits seven bits.
+MOST_NEEDED = 127
 #: Counts of a group beyond this are taken as unbounded.
 MOST_COUNTED = np.iinfo(np.uint16).max
 #: Sizes at which a new class of sets begins; linked sets are in one class or in neighbouring ones.
@@ -78,12 +81,15 @@ def _group_counts(rows: np.ndarray, hashes: np.ndarray, count: int) -> pa.Array:
 
 
 def _group_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, classes: np.ndarray,
-                percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A key for the content of each group of each set, as seen in these classes, and its row."""
+                percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key for the content of each group of each set, as seen in these classes, and its row.
+
+    The last array has the number of keys that each row shares with any set it links with, at least.
+    """
     # Two sets of at most `largest` tokens that link differ in at most `differing` of them.
     largest = CLASS_STARTS[np.minimum(classes + 1, len(CLASS_STARTS) - 1)] - 1
     differing = 2 * largest * (100 - percent) // (100 + percent)
-    spare = differing // 16 + 5
+    spare = differing // 8 + 6
     groups = np.where((sizes > 0) & (classes >= 0) & (differing > 0), differing + spare, 0)
     first = np.cumsum(groups) - groups
     used = groups[rows] > 0
@@ -99,7 +105,7 @@ def _group_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, classes
     told = filled | (empties >= spare)[owner]
     number = (np.arange(count) - first[owner]).astype(np.uint64)
     keys = mix(content ^ mix(number + (classes[owner].astype(np.uint64) << np.uint64(48)) + np.uint64(1)))
-    return keys[told], owner[told]
+    return keys[told], owner[told], np.clip(spare - empties, 1, MOST_NEEDED)
 
 
 def _signatures(batch: pa.RecordBatch, size: int, percent: int, buckets: int) -> pa.RecordBatch | None:
@@ -115,7 +121,9 @@ def _signatures(batch: pa.RecordBatch, size: int, percent: int, buckets: int) ->
     following = CLASS_STARTS[np.maximum(home, 0) + 1]
     visits = np.where((sizes > 0) & (100 * sizes >= percent * following), home + 1, -1)
     found = [_group_keys(rows, hashes, sizes, classes, percent) for classes in (home, visits)]
-    keys, owners = (np.concatenate(part) for part in zip(*found, strict=True))
+    keys, owners = (np.concatenate([part[place] for part in found]) for place in (0, 1))
+    # The lowest bit tells the two classes of a set apart, as its keys are counted in each.
+    needs = np.concatenate([2 * need[owner] + visit for visit, (_, owner, need) in enumerate(found)]).astype(np.uint8)
     if not len(keys):
         return None
     of_bucket = (keys % np.uint64(buckets)).astype(np.int32)
@@ -123,20 +131,37 @@ def _signatures(batch: pa.RecordBatch, size: int, percent: int, buckets: int) ->
     present, first = np.unique(of_bucket[order], return_index=True)
     bounds = np.append(first, len(order))
     return pa.RecordBatch.from_pydict({"bucket": present, "keys": pack((keys[order] >> np.uint64(32)).astype(np.uint32), bounds),
-                                       "sets": pack(ids[owners[order]], bounds)})
+                                       "sets": pack(ids[owners[order]], bounds), "needs": pack(needs[order], bounds)})
 
 
 def _candidates(table: pa.Table) -> pa.Table:
-    """Links from each set to the smallest one with an equal group."""
-    keys, sets = unpack(table.column("keys"), np.uint32), unpack(table.column("sets"), np.int64)
+    """Links from each set to the smallest one with an equal group, and how many groups each stands for.
+
+    The smallest set of a group links with itself, so that its groups are counted too.
+    """
+    keys, sets, needs = (unpack(table.column(name), kind) for name, kind in
+                         (("keys", np.uint32), ("sets", np.int64), ("needs", np.uint8)))
     ordered = np.sort(keys)
     shared = np.flatnonzero(np.isin(keys, ordered[1:][ordered[1:] == ordered[:-1]]))
     shared = shared[np.lexsort((sets[shared], keys[shared]))]
-    keys, sets = keys[shared], sets[shared]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    least = np.repeat(sets[first], np.diff(np.append(first, len(keys))))
-    links = np.unique(np.stack([sets, least], axis=1)[sets != least], axis=0).reshape(-1, 2)
-    return pa.Table.from_pydict({"a": links[:, 0], "b": links[:, 1]})
+    keys, sets, needs = keys[shared], sets[shared], needs[shared]
+    once = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))[:len(keys)]
+    keys, sets, needs = keys[once], sets[once], needs[once]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    members = np.diff(np.append(first, len(keys)))
+    least, several = np.repeat(sets[first], members), np.repeat(members > 1, members)
+    found = pa.Table.from_pydict({"a": sets[several], "b": least[several], "need": needs[several].astype(np.int32)})
+    return found.group_by(["a", "b", "need"]).aggregate([([], "count_all")]).rename_columns(["a", "b", "need", "groups"])
+
+
+def _candidate_families(signatures: DataFrame) -> DataFrame:
+    """Sets that may link with another, as node, and the family that shared groups connect them to."""
+    found = signatures.groupBy("bucket").applyInArrow(_candidates, "a long, b long, need int, groups long").checkpoint()
+    able = (found.groupBy("a", "need").agg(F.sum("groups").alias("shared"))
+            .where(F.col("shared") >= F.shiftright("need", 1)).select(F.col("a").alias("node")).distinct())
+    # A set that can't link may still be the one that others share a group with; it only connects them.
+    links = found.select("a", "b").distinct().join(able, F.col("a") == F.col("node")).select("a", "b")
+    return connected_components(links).join(able, "node").withColumnRenamed("label", "family")
 
 
 class CountTree:
@@ -239,10 +264,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                                            "counts": _group_counts(rows, hashes, batch.num_rows)})
 
     measured = map_blocks(plain, measure, "doc_id long, n_shingles long, set_id long, counts binary").checkpoint()
-    links = (map_blocks(plain, lambda batch: _signatures(batch, size, percent, buckets), "bucket int, keys binary, sets binary",
-                        size=BLOCK_BYTES)
-             .groupBy("bucket").applyInArrow(_candidates, "a long, b long"))
-    families = connected_components(links).withColumnRenamed("label", "family")
+    families = _candidate_families(map_blocks(plain, lambda batch: _signatures(batch, size, percent, buckets),
+                                              "bucket int, keys binary, sets binary, needs binary", size=BLOCK_BYTES))
     rough = measured.join(families, F.col("set_id") == F.col("node")).select(
         "set_id", "family", F.col("n_shingles").alias("size"), "counts", F.lit(None).cast("binary").alias("difference"))
     families = _link_families(rough.dropDuplicates(["set_id"]), families, percent).withColumnRenamed("label", "family")
