@@ -117,9 +117,11 @@ def deduplicate(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS, order_col:
 def duplicates(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS, order_col: str = "UniqueID",
                slices: int | None = None) -> DataFrame:
     """The rows deduplication removes, with their position in the group and the kept row's id."""
-    numbered = number_within_groups(df, list(keys), order_col, "row_num", slices)
-    kept = (df.groupBy(*keys).agg(F.min(order_col).alias("KeptUniqueID")))
-    return (null_safe_join(numbered.where(F.col("row_num") >= 2), kept, list(keys))
+    # Few sales are repeated: only groups of two or more are numbered.
+    repeated = (df.groupBy(*keys).agg(F.min(order_col).alias("KeptUniqueID"), F.count(F.lit(1)).alias("_copies"))
+                .where("_copies > 1").drop("_copies"))
+    numbered = number_within_groups(null_safe_join(df, repeated, list(keys)), list(keys), order_col, "row_num", slices)
+    return (numbered.where(F.col("row_num") >= 2)
             .select(order_col, *[c for c in df.columns if c in keys], "row_num", "KeptUniqueID"))
 
 

@@ -42,7 +42,9 @@ def sale_features(sales: DataFrame) -> DataFrame:
     return prepared.select(
         "UniqueID", "ParcelID", "LandUse", "SalePrice", "LegalReference",
         "SaleDate", "PropertyAddress",
-        F.coalesce(F.nullif(F.trim("PropertySplitCity"), F.lit("")), F.lit("(unknown)")).alias("city"),
+        # Without a comma the address names no city; its text would be a category of its own.
+        F.coalesce(F.when(F.contains("PropertyAddress", F.lit(",")), F.nullif(F.trim("PropertySplitCity"), F.lit(""))),
+                   F.lit("(unknown)")).alias("city"),
         F.col("Acreage").cast("double").alias("Acreage"),
         F.col("YearBuilt").cast("double").alias("YearBuilt"),
         F.col("Bedrooms").cast("double").alias("Bedrooms"),

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from rollwise.operators import epidemic as ops
 from rollwise.sources import tables
-from rollwise.sources.staging import publish_view, stage
+from rollwise.sources.staging import define_view, stage
 
 GLOBAL_DAILY_VIEW = "death_percentage_by_date"
 VACCINATION_VIEW = "percent_population_vaccinated"
@@ -62,9 +62,16 @@ def global_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ops.global_daily_totals(_cases(spark, folder))
 
 
+def _over_files(folder: str, query: str) -> str:
+    """The query over the report tables' current files, as text for a view."""
+    named = ", ".join(f"{name} AS (SELECT * FROM parquet.`{tables.table_path(folder, name)}`)"
+                      for name in ("case_reports", "vaccination_reports") if name in query)
+    return f"WITH {named} {query}"
+
+
 def global_daily_view(spark: SparkSession, folder: str) -> DataFrame:
     """Global daily totals published as the view ``death_percentage_by_date`` and read back."""
-    return publish_view(ops.global_daily_totals(_cases(spark, folder), sort=False), GLOBAL_DAILY_VIEW)
+    return define_view(spark, GLOBAL_DAILY_VIEW, _over_files(folder, _GLOBAL_DAILY))
 
 
 def running_vaccinations(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +84,7 @@ def percent_vaccinated(spark: SparkSession, folder: str) -> DataFrame:
 
 def vaccination_view(spark: SparkSession, folder: str) -> DataFrame:
     """Country running-vaccination rows published as the view ``percent_population_vaccinated``."""
-    rows = ops.running_vaccinations(_cases(spark, folder), _vaccinations(spark, folder), sort=False)
-    return publish_view(rows, VACCINATION_VIEW)
+    return define_view(spark, VACCINATION_VIEW, _over_files(folder, _RUNNING_VACCINATIONS))
 
 
 VACCINATION_STAGE_SCHEMA = T.StructType([
@@ -111,10 +117,10 @@ def vaccination_milestones(spark: SparkSession, folder: str) -> DataFrame:
     return ops.vaccination_milestones(_cases(spark, folder), _vaccinations(spark, folder))
 
 
-# Reference SQL for the reports above, over tables named case_reports and
-# vaccination_reports. It states each result independently of the DataFrame plans
-# (for example, running totals as a plain window over the joined rows) and is used to
-# check them.
+# SQL for the reports above, over tables named case_reports and vaccination_reports.
+# The two views are defined by it, as only text sees new files; for the other reports
+# it states each result independently of the DataFrame plans (for example, running totals
+# as a plain window over the joined rows) and is used to check them.
 
 _WHOLE = "CASE WHEN trim({c}) = '' THEN 0 ELSE TRY_CAST(trim({c}) AS {t}) END"
 
@@ -163,20 +169,21 @@ DEATHS_BY_CONTINENT_SQL = f"""
 SELECT continent, MAX({_whole('total_deaths', 'INTEGER')}) AS TotalDeathCount
 FROM case_reports WHERE continent IS NOT NULL GROUP BY continent ORDER BY 2 DESC NULLS LAST"""
 
-GLOBAL_DAILY_TOTALS_SQL = f"""
-WITH d AS (
+_GLOBAL_DAILY = f"""
+SELECT date, total_cases, total_deaths, {_pct('total_deaths', 'total_cases')} AS DeathPercentage
+FROM (
   SELECT date, SUM(new_cases) AS total_cases,
          CAST(SUM({_whole('new_deaths', 'INTEGER')}) AS BIGINT) AS total_deaths
-  FROM case_reports WHERE continent IS NOT NULL GROUP BY date)
-SELECT date, total_cases, total_deaths, {_pct('total_deaths', 'total_cases')} AS DeathPercentage
-FROM d ORDER BY date"""
+  FROM case_reports WHERE continent IS NOT NULL GROUP BY date) d"""
+GLOBAL_DAILY_TOTALS_SQL = f"{_GLOBAL_DAILY} ORDER BY date"
 
-RUNNING_VACCINATIONS_SQL = f"""
+_RUNNING_VACCINATIONS = f"""
 SELECT c.continent, c.location, c.date, c.population, v.new_vaccinations,
        CAST(SUM({_whole('v.new_vaccinations')}) OVER (PARTITION BY c.location ORDER BY c.date
             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS RollingPeopleVaccinated
 FROM case_reports c JOIN vaccination_reports v ON c.location = v.location AND c.date = v.date
-WHERE c.continent IS NOT NULL ORDER BY c.location, c.date"""
+WHERE c.continent IS NOT NULL"""
+RUNNING_VACCINATIONS_SQL = f"{_RUNNING_VACCINATIONS} ORDER BY c.location, c.date"
 
 PERCENT_VACCINATED_SQL = f"""
 WITH r AS ({RUNNING_VACCINATIONS_SQL})

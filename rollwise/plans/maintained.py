@@ -1,7 +1,8 @@
 """Maintained-table jobs: stored results kept fresh by batch, incremental or stream refresh.
 
-Each job stores its table under a fresh folder in the session's warehouse and
-publishes it under the table's name as a session view. The refresh machinery is in
+Each job stores its table under ``root`` and publishes it under the table's name in the
+catalog. Run again with the same root, the incremental and stream jobs take in only what is
+new; without a root, a job starts a table in a fresh folder of the warehouse. The refresh machinery is in
 ``rollwise.streaming``; here each table is given its definition and key.
 """
 
@@ -12,18 +13,16 @@ from pyspark.sql import functions as F
 
 from rollwise.functions.columns import day_start
 from rollwise.operators import activity, cleaning, epidemic, retention
-from rollwise.session import apply_recommended_conf, checkpoint_dir, new_run_dir
+from rollwise.session import apply_recommended_conf, new_run_dir
 from rollwise.sources import tables
 from rollwise.streaming.maintained import MaintainedTable
-from rollwise.streaming.refresh import refresh_loaded_until, whole_hours
+from rollwise.streaming.refresh import last_load, refresh_loaded_until
 
 RETENTION_TABLE = "new_user_retention"
 ACTIVITY_TABLE = "user_activity_daily"
 DAILY_ROLLUP_TABLE = "wager_daily_rollup"
 VACCINATION_TABLE = "running_vaccinations"
 CLEAN_SALES_TABLE = "parcel_sales_clean"
-# Number of loaded-time refreshes replayed by the incremental refresh jobs.
-REPLAYED_REFRESHES = 4
 
 
 def retention_table(spark: SparkSession, root: str | None = None) -> MaintainedTable:
@@ -47,11 +46,11 @@ def daily_rollup_table(spark: SparkSession, root: str | None = None, since: str
                            root or new_run_dir(spark, DAILY_ROLLUP_TABLE))
 
 
-def vaccination_table(spark: SparkSession, cases: DataFrame, root: str | None = None) -> MaintainedTable:
-    """Running vaccination totals keyed by location, joined to the case reports as they stand."""
+def vaccination_table(spark: SparkSession, folder: str, root: str | None = None) -> MaintainedTable:
+    """Running vaccination totals keyed by location, joined to the case reports as each refresh finds them."""
     return MaintainedTable(spark, VACCINATION_TABLE,
-                           lambda rows: epidemic.running_vaccinations(cases, rows, sort=False), ["location"],
-                           root or new_run_dir(spark, VACCINATION_TABLE))
+                           lambda rows: epidemic.running_vaccinations(tables.case_reports(spark, folder), rows, sort=False),
+                           ["location"], root or new_run_dir(spark, VACCINATION_TABLE), recompute_all=True)
 
 
 def clean_sales_table(spark: SparkSession, root: str | None = None) -> MaintainedTable:
@@ -74,55 +73,54 @@ def user_activity_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.refresh_full(tables.wager_stats(spark, folder)).orderBy("aggregated_at", "gp_id", "game_type")
 
 
-def _replay_loads(table: MaintainedTable, source: DataFrame, refreshes: int) -> DataFrame:
-    out = None
-    for mark in whole_hours(source, refreshes):
-        out = refresh_loaded_until(table, source, mark)
-    return out if out is not None else table.definition(source.limit(0))
+def _catch_up(table: MaintainedTable, source: DataFrame, until: str | None) -> DataFrame:
+    until = until or last_load(source)
+    return refresh_loaded_until(table, source, until) if until else table.refresh_full(source)
 
 
-def retention_incremental_refresh(spark: SparkSession, folder: str,
-                                  refreshes: int = REPLAYED_REFRESHES) -> DataFrame:
-    """Refresh the retention table at whole hours of loaded time, each from the newly loaded rows."""
+def retention_incremental_refresh(spark: SparkSession, folder: str, root: str | None = None,
+                                  until: str | None = None) -> DataFrame:
+    """Bring the retention table up to the newest load, or to the loaded time ``until``.
+
+    Only plays loaded since the last refresh of the table stored at ``root`` are taken in.
+    """
     apply_recommended_conf(spark)
-    return _replay_loads(retention_table(spark), tables.game_sessions(spark, folder), refreshes)
+    return _catch_up(retention_table(spark, root), tables.game_sessions(spark, folder), until)
 
 
-def activity_incremental_refresh(spark: SparkSession, folder: str,
-                                 refreshes: int = REPLAYED_REFRESHES) -> DataFrame:
-    """Refresh the daily activity table at whole hours of loaded time from the newly loaded rows."""
+def activity_incremental_refresh(spark: SparkSession, folder: str, root: str | None = None,
+                                 until: str | None = None) -> DataFrame:
+    """Bring the daily activity table up to the newest load, or to the loaded time ``until``."""
     apply_recommended_conf(spark)
-    return _replay_loads(activity_table(spark), tables.wager_stats(spark, folder), refreshes)
+    return _catch_up(activity_table(spark, root), tables.wager_stats(spark, folder), until)
 
 
-def _consume(table: MaintainedTable, stream: DataFrame, name: str) -> DataFrame:
-    spark = table.spark
-    checkpoint = f"{checkpoint_dir(spark)}/{table.root.rsplit('/', 1)[-1]}-{name}"
-    query = table.keep_fresh(stream, checkpoint, trigger={"availableNow": True})
+def _consume(table: MaintainedTable, stream: DataFrame) -> DataFrame:
+    # The stream's position is kept beside the table, so a later run on the same root goes on from there.
+    query = table.keep_fresh(stream, f"{table.root}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     return table.table()
 
 
-def retention_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def retention_stream_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the retention table current from game_sessions read as a file stream."""
     apply_recommended_conf(spark)
-    return _consume(retention_table(spark), tables.read_stream(spark, folder, "game_sessions"), "plays")
+    return _consume(retention_table(spark, root), tables.read_stream(spark, folder, "game_sessions"))
 
 
-def activity_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def activity_stream_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the daily activity table current from wager_stats read as a file stream."""
     apply_recommended_conf(spark)
-    return _consume(activity_table(spark), tables.read_stream(spark, folder, "wager_stats"), "wagers")
+    return _consume(activity_table(spark, root), tables.read_stream(spark, folder, "wager_stats"))
 
 
-def daily_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
+def daily_rollup_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Maintain daily wager totals from the wager stream; late rows land in their own day."""
     apply_recommended_conf(spark)
-    return _consume(daily_rollup_table(spark), tables.read_stream(spark, folder, "wager_stats"), "wagers")
+    return _consume(daily_rollup_table(spark, root), tables.read_stream(spark, folder, "wager_stats"))
 
 
-def running_vaccinations_stream(spark: SparkSession, folder: str) -> DataFrame:
+def running_vaccinations_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Maintain running vaccination totals from the vaccination report stream."""
     apply_recommended_conf(spark)
-    table = vaccination_table(spark, tables.case_reports(spark, folder))
-    return _consume(table, tables.read_stream(spark, folder, "vaccination_reports"), "vaccinations")
+    return _consume(vaccination_table(spark, folder, root), tables.read_stream(spark, folder, "vaccination_reports"))

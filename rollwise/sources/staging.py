@@ -8,13 +8,29 @@ from pyspark.sql import types as T
 from rollwise.session import new_run_dir
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` under ``name`` as a view and read it back through that name.
+def _free_name(spark: SparkSession, name: str, wanted: str) -> None:
+    """Drop a catalog entry in the way of a new one of type ``wanted``; no files are removed.
 
-    The view keeps the query, not its rows: every read re-runs it over the current inputs.
+    A table whose files the catalog owns would lose them, so that is an error.
     """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    spark.catalog.dropTempView(name)  # a session view of that name would hide the new entry
+    found = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else wanted
+    if found == wanted:
+        return
+    if found == "MANAGED":
+        raise ValueError(f"{name} is a table with files of its own")
+    spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Register a query's text under ``name`` in the catalog and read it back through that name.
+
+    Every read runs the text anew, in any session of the catalog. Where the query names files by
+    path, as in ``parquet.`folder` ``, it sees those that are there at that time.
+    """
+    _free_name(spark, name, "VIEW")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def drop_table_if_exists(spark: SparkSession, name: str) -> None:
@@ -62,9 +78,9 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     use ``rollwise.streaming.MaintainedTable``.
     """
     location = path or new_run_dir(df.sparkSession, name)
+    _free_name(df.sparkSession, name, "EXTERNAL")
     writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    df.sparkSession.catalog.dropTempView(name)  # a session view of that name would hide the table
     return df.sparkSession.table(name)

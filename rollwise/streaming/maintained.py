@@ -14,17 +14,20 @@ Storage layout under ``root`` (a folder on the cluster's shared storage):
   the same batch id twice replaces its rows instead of adding them again.
 * ``data/bucket=<b>/version=<n>/`` holds the result rows of bucket ``b`` as written by
   refresh ``n``. A refresh writes new versions of the buckets it touches only.
-* ``manifest/refresh=<n>/`` is a one-file table of (bucket, version) pairs. Writing it is
-  the commit point: readers use the highest complete manifest, so each refresh is
-  published at once, and a failed refresh leaves the previous one in place.
+* ``manifest/refresh=<n>/`` is a one-file table of (bucket, version) pairs and the id of the
+  batch taken in. Writing it is the commit point: readers use the highest complete manifest,
+  so each refresh is published at once, and a failed refresh leaves the previous one in
+  place. History of a batch that no manifest names is ignored.
 
-The session view named after the table is repointed after each commit.
+A catalog view named after the table is repointed after each commit, so every session that
+shares the catalog reads the latest refresh by that name.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +35,33 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rollwise.operators.tables import null_safe_join
+from rollwise.sources.staging import define_view
 
 Definition = Callable[[DataFrame], DataFrame]
 
 _BUCKET_IN_PATH = re.compile(r"/bucket=(\d+)/")
 
 
+class Manifest(NamedTuple):
+    """A committed refresh: its number, each bucket's version, the source position, the batches taken in."""
+
+    refresh: int = 0
+    versions: dict[int, int] = {}
+    watermark: str | None = None
+    batches: frozenset[str] = frozenset()
+
+
 class MaintainedTable:
     """A stored, keyed query result with full, keyed and streaming refresh.
 
-    Creating the object reads and writes nothing: the first refresh does the load.
+    Creating the object reads and writes nothing: the first refresh does the load. With
+    ``recompute_all`` a refresh recomputes every key from the stored history, for definitions
+    that also read other tables, whose rows may have changed for any key.
     """
 
     def __init__(self, spark: SparkSession, name: str, definition: Definition,
-                 key: Mapping[str, Column] | list[str], root: str, buckets: int = 16):
+                 key: Mapping[str, Column] | list[str], root: str, buckets: int = 16,
+                 recompute_all: bool = False):
         self.spark = spark
         self.name = name
         self.definition = definition
@@ -55,7 +71,8 @@ class MaintainedTable:
             self.key = {k: F.col(k) for k in key}
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self._state: tuple[int, dict[int, int], str | None] | None = None
+        self.recompute_all = recompute_all
+        self._state: Manifest | None = None
         self._source_schema: T.StructType | None = None
         self._result_schema: T.StructType | None = None
 
@@ -102,42 +119,37 @@ class MaintainedTable:
         return rows.withColumn("bucket", self._bucket_of([F.col(k) for k in self.key]))
 
     # -- manifest --------------------------------------------------------------------
-    def _manifest(self) -> tuple[int, dict[int, int]]:
-        """The latest committed refresh number and its bucket -> version map (0, {} if none)."""
-        refresh, mapping, _ = self._manifest_full()
-        return refresh, mapping
-
-    def _manifest_full(self) -> tuple[int, dict[int, int], str | None]:
+    def _manifest(self) -> Manifest:
+        """The latest committed refresh, as this object last knew it."""
         if self._state is None:
             self._state = self._read_manifest()
         return self._state
 
-    def _read_manifest(self) -> tuple[int, dict[int, int], str | None]:
+    def _read_manifest(self) -> Manifest:
         try:
             manifests = self.spark.read.parquet(self._manifest_root)
         except AnalysisException:
-            return 0, {}, None
-        latest = manifests.agg(F.max("refresh")).first()[0]
-        if latest is None:
-            return 0, {}, None
-        rows = manifests.where(F.col("refresh") == latest).select("bucket", "version", "watermark").collect()
-        mapping = {int(r["bucket"]): int(r["version"]) for r in rows if r["bucket"] >= 0}
-        return int(latest), mapping, (rows[0]["watermark"] if rows else None)
+            return Manifest()
+        latest = manifests.agg(F.max("refresh"), F.collect_set("batch")).first()
+        if latest[0] is None:
+            return Manifest()
+        rows = manifests.where(F.col("refresh") == latest[0]).select("bucket", "version", "watermark").collect()
+        versions = {int(r["bucket"]): int(r["version"]) for r in rows if r["bucket"] >= 0}
+        return Manifest(int(latest[0]), versions, rows[0]["watermark"], frozenset(latest[1]))
 
     def watermark(self) -> str | None:
         """The source position recorded by the latest refresh (for loaded-time refreshes)."""
-        return self._manifest_full()[2]
+        return self._manifest().watermark
 
-    def _commit(self, refresh: int, mapping: dict[int, int], watermark: str | None = None) -> None:
-        schema = T.StructType([T.StructField("bucket", T.IntegerType()),
-                               T.StructField("version", T.IntegerType()),
-                               T.StructField("watermark", T.StringType())])
+    def _commit(self, versions: dict[int, int], batch_id: str, watermark: str | None) -> DataFrame:
+        before = self._manifest()
+        refresh = before.refresh + 1
         # A placeholder row (bucket -1) keeps an empty table's manifest non-empty.
-        rows = [(b, v, watermark) for b, v in sorted(mapping.items())] or [(-1, refresh, watermark)]
-        (self.spark.createDataFrame(rows, schema).coalesce(1)
+        rows = [(b, v, watermark, batch_id) for b, v in sorted(versions.items())] or [(-1, refresh, watermark, batch_id)]
+        (self.spark.createDataFrame(rows, "bucket int, version int, watermark string, batch string").coalesce(1)
          .write.mode("overwrite").parquet(f"{self._manifest_root}/refresh={refresh}"))
-        self._state = (refresh, dict(mapping), watermark)
-        self._publish_view()
+        self._state = Manifest(refresh, dict(versions), watermark, before.batches | {batch_id})
+        return self.publish()
 
     def _buckets_written(self, version: int) -> set[int]:
         try:
@@ -163,17 +175,15 @@ class MaintainedTable:
         return T.StructType([*self._result_schema.fields, T.StructField("bucket", T.IntegerType()),
                              T.StructField("version", T.IntegerType())])
 
-    def _history(self, buckets=None) -> DataFrame:
-        """Stored source rows, of the given buckets only when named.
+    def _history(self, batch_id: str, buckets=None) -> DataFrame:
+        """Source rows of this batch and of those committed, of the given buckets only when named.
 
         Naming the buckets (or reading one batch) lists only those folders, not every
         batch folder of the whole history.
         """
-        reader = self.spark.read.schema(self._history_schema())
-        if buckets is None:
-            return reader.parquet(self._history_root)
-        paths = [f"{self._history_root}/bucket={b}" for b in sorted(buckets)]
-        return reader.option("basePath", self._history_root).parquet(*paths)
+        reader = self.spark.read.schema(self._history_schema()).option("basePath", self._history_root)
+        paths = [self._history_root] if buckets is None else [f"{self._history_root}/bucket={b}" for b in sorted(buckets)]
+        return reader.parquet(*paths).where(F.col("batch").isin(sorted(self._manifest().batches | {batch_id})))
 
     def _history_batch(self, batch_id: str) -> DataFrame:
         return (self.spark.read.schema(self._history_schema()).option("basePath", self._history_root)
@@ -189,15 +199,25 @@ class MaintainedTable:
                 .parquet(*paths).drop("version"))
 
     def read(self) -> DataFrame:
-        """The rows of the latest committed refresh."""
-        _, mapping = self._manifest()
-        stored = self._read_buckets(mapping)
+        """The rows of the latest committed refresh, also one that another session ran."""
+        self._state = self._read_manifest()
+        stored = self._read_buckets(self._state.versions)
         if stored is None:
             return self.spark.createDataFrame([], self._data_schema()).drop("bucket", "version")
         return stored.drop("bucket")
 
-    def _publish_view(self) -> None:
-        self.read().createOrReplaceTempView(self.name)
+    def publish(self) -> DataFrame:
+        """Point the catalog view at the stored files of the latest refresh."""
+        versions = self._manifest().versions
+        columns = self._data_schema().fields[:-2]
+        if versions:
+            folders = ",".join(f"bucket={b}/version={v}" for b, v in sorted(versions.items()))
+            names = ", ".join(f"`{c.name}`" for c in columns)
+            define_view(self.spark, self.name, f"SELECT {names} FROM parquet.`{self._data_root}/{{{folders}}}`")
+        else:
+            nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns)
+            define_view(self.spark, self.name, f"SELECT {nulls} WHERE false")
+        return self.table()
 
     def table(self) -> DataFrame:
         """The published view: the table as of the latest committed refresh."""
@@ -205,9 +225,9 @@ class MaintainedTable:
 
     # -- refreshing ------------------------------------------------------------------
     def _append_history(self, rows: DataFrame, batch_id: str) -> None:
-        if self._source_schema is None and self._state == (0, {}, None):
+        if self._source_schema is None and self._manifest().refresh == 0:
             self._source_schema = rows.schema
-        (self._clustered(self._keyed_source(rows).withColumn("batch", F.lit(str(batch_id))))
+        (self._clustered(self._keyed_source(rows).withColumn("batch", F.lit(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(self._history_root))
 
@@ -219,20 +239,20 @@ class MaintainedTable:
         replace their stored rows; every other key's rows stay as they are. The first
         refresh computes everything.
         """
-        refresh_no, mapping = self._manifest()
+        batch_id = str(batch_id)
+        refresh_no, mapping = self._manifest()[:2]
         self._append_history(rows, batch_id)
         version = refresh_no + 1
-        if not mapping and refresh_no == 0:
-            result = self._keyed_result(self.definition(self._history().drop("bucket", "batch")))
+        if refresh_no == 0 or self.recompute_all:
+            result = self._keyed_result(self.definition(self._history(batch_id).drop("bucket", "batch")))
             touched = None
         else:
             touched = self._touched_buckets(batch_id)
             if not touched:
-                self._commit(version, mapping, watermark)
-                return self.table()
+                return self._commit(mapping, batch_id, watermark)
             src_keys = [f"_k_{k}" for k in self.key]
             keys = self._source_keys(self._history_batch(batch_id)).select(*src_keys).distinct()
-            scope = self._source_keys(self._history(touched))
+            scope = self._source_keys(self._history(batch_id, touched))
             changed_history = null_safe_join(scope, keys, src_keys, "left_semi").drop(*src_keys)
             recomputed = self._keyed_result(self.definition(changed_history.drop("bucket", "batch")))
             kept = self._read_buckets(mapping, touched)
@@ -251,8 +271,7 @@ class MaintainedTable:
             # version may have left files for other buckets.
             new_mapping = {b: v for b, v in mapping.items() if b not in touched}
             new_mapping.update({b: version for b in written & touched})
-        self._commit(version, new_mapping, watermark)
-        return self.table()
+        return self._commit(new_mapping, batch_id, watermark)
 
     def _touched_buckets(self, batch_id: str) -> set[int]:
         try:

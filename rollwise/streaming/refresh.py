@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import re
 
 from pyspark.sql import DataFrame
@@ -11,12 +9,6 @@ from pyspark.sql import functions as F
 
 from rollwise.streaming.maintained import MaintainedTable
 
-_EPOCH = "1970-01-01 00:00:00"
-
-
-def _seconds(col: str):
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(col))
-
 
 def refresh_loaded_until(table: MaintainedTable, source: DataFrame, until: str,
                          loaded_col: str = "loaded_at") -> DataFrame:
@@ -24,9 +16,12 @@ def refresh_loaded_until(table: MaintainedTable, source: DataFrame, until: str,
 
     Only the new rows are read (the loaded-time filter is pushed to the scan, which
     skips row groups when the source is stored in load order). The first refresh of a
-    new table reads everything loaded up to ``until``.
+    new table reads everything loaded up to ``until``. A time that an earlier refresh has
+    reached changes nothing.
     """
     last = table.watermark()
+    if last and until <= last:
+        return table.publish()
     cond = F.col(loaded_col) <= F.lit(until).cast("timestamp_ntz")
     if last:
         cond = cond & (F.col(loaded_col) > F.lit(last).cast("timestamp_ntz"))
@@ -34,18 +29,7 @@ def refresh_loaded_until(table: MaintainedTable, source: DataFrame, until: str,
     return table.refresh(source.where(cond), batch_id, watermark=until)
 
 
-def whole_hours(source: DataFrame, count: int, loaded_col: str = "loaded_at") -> list[str]:
-    """``count`` whole hours of loaded time spread over the load history, ending after the last load.
-
-    Marks sit at quantiles of the loaded time so each refresh takes in a similar number
-    of rows; only the ``count`` marks reach the driver.
-    """
-    probs = [i / count for i in range(1, count)] + [1.0]
-    # One pass: a bounded quantile sketch (accuracy 1000, relative error 0.001) and the exact maximum.
-    secs, top = source.select(_seconds(loaded_col).alias("s"), F.col(loaded_col).alias("top")).agg(
-        F.percentile_approx("s", probs, 1000), F.max("top")).first()
-    if top is None:
-        return []
-    epoch = dt.datetime(1970, 1, 1)
-    marks = sorted({math.ceil(s / 3600) for s in secs[:-1]} | {math.ceil((top - epoch) / dt.timedelta(hours=1))})
-    return [(epoch + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S") for h in marks]
+def last_load(source: DataFrame, loaded_col: str = "loaded_at") -> str | None:
+    """The exact time of the newest load; None without any."""
+    top = source.agg(F.max(loaded_col)).first()[0]
+    return None if top is None else str(top)

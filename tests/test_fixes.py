@@ -9,7 +9,8 @@ from rollwise.functions.columns import is_whole_number_text
 from rollwise.operators.activity import steady_state
 from rollwise.operators.epidemic import case_growth_fit
 from rollwise.sources.staging import save_table
-from rollwise.streaming.refresh import whole_hours
+from rollwise.streaming.maintained import MaintainedTable
+from rollwise.streaming.refresh import last_load, refresh_loaded_until
 
 
 def test_steady_state_of_a_two_state_chain():
@@ -21,9 +22,13 @@ def test_steady_state_of_a_two_state_chain():
         steady_state(counts, ["a", "b"], max_steps=2)
 
 
-def test_last_refresh_covers_a_row_loaded_after_a_whole_hour(spark):
-    loads = [(dt.datetime(2024, 1, 1, 3),), (dt.datetime(2024, 1, 1, 12, 0, 0, 400_000),)]
-    assert whole_hours(spark.createDataFrame(loads, "loaded_at timestamp_ntz"), 1) == ["2024-01-01 13:00:00"]
+def test_refresh_covers_a_row_loaded_just_after_a_whole_hour(spark, scratch_dir):
+    loads = [(1, dt.datetime(2024, 1, 1, 3)), (2, dt.datetime(2024, 1, 1, 12, 0, 0, 400_000))]
+    source = spark.createDataFrame(loads, "id long, loaded_at timestamp_ntz")
+    table = MaintainedTable(spark, "loads", lambda rows: rows.select("id"), ["id"], scratch_dir + "/loads")
+    assert refresh_loaded_until(table, source, "2024-01-01 12:00:00").count() == 1
+    assert refresh_loaded_until(table, source, last_load(source)).count() == 2
+    assert refresh_loaded_until(table, source, "2024-01-01 05:00:00").count() == 2
 
 
 def test_constant_cases_never_double(spark):

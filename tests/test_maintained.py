@@ -3,13 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from rollwise.operators import activity, retention
+from rollwise.operators import activity, epidemic, retention
+from rollwise.plans import epidemic as epidemic_plans
 from rollwise.plans import maintained
 from rollwise.sources import tables
 from rollwise.streaming.maintained import MaintainedTable
-from rollwise.streaming.refresh import refresh_loaded_until, whole_hours
+from rollwise.streaming.refresh import last_load, refresh_loaded_until
 from tests.builders import frame, play_rows, wager_rows
 from tests.conftest import data_dir
 
@@ -18,6 +20,12 @@ def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def load_marks(source, count):
+    """Whole hours that split the loads into similar parts, and the newest load."""
+    hours = source.select(F.date_trunc("hour", "loaded_at").cast("timestamp_ntz").alias("h")).orderBy("h").collect()
+    return [str(hours[len(hours) * part // count][0]) for part in range(1, count)] + [last_load(source)]
+
+
 def loaded_until(rows, mark):
     return rows.where(F.col("loaded_at") <= F.lit(mark).cast("timestamp_ntz"))
 
@@ -61,7 +69,7 @@ def test_loaded_time_refreshes_equal_batch_result(spark, scratch_dir):
     folder = data_dir("sf0.001")
     wagers = tables.wager_stats(spark, folder)
     table = maintained.activity_table(spark, os.path.join(scratch_dir, "act"))
-    marks = whole_hours(wagers, 3)
+    marks = load_marks(wagers, 3)
     assert len(marks) == 3 and marks == sorted(marks)
     for mark in marks:
         refresh_loaded_until(table, wagers, mark)
@@ -74,7 +82,7 @@ def test_each_loaded_time_refresh_equals_retention_of_rows_loaded_so_far(spark,
     folder = data_dir("sf0.001")
     plays = tables.game_sessions(spark, folder)
     table = maintained.retention_table(spark, os.path.join(scratch_dir, "ret"))
-    marks = whole_hours(plays, 3)
+    marks = load_marks(plays, 3)
     for mark in marks:
         refresh_loaded_until(table, plays, mark)
         assert rows_of(table.table()) == rows_of(retention.new_user_retention(loaded_until(plays, mark)))
@@ -93,7 +101,7 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch_dir):
     folder = data_dir("sf0.001")
     wagers = tables.wager_stats(spark, folder)
     source = os.path.join(scratch_dir, "source")
-    marks = whole_hours(wagers, 4)
+    marks = load_marks(wagers, 4)
     lows = [None, *marks[:-1]]
 
     def write_part(i):
@@ -114,3 +122,49 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch_dir):
     stream = spark.readStream.schema(tables.WAGER_STATS).option("recursiveFileLookup", "true").parquet(nested)
     table.keep_fresh(stream, checkpoint, trigger={"availableNow": True}).awaitTermination()
     assert rows_of(table.table()) == rows_of(activity.daily_rollup(wagers))
+
+
+def test_rows_of_a_failed_refresh_count_once(spark, scratch_dir, monkeypatch):
+    wagers = frame(spark, "wager_stats", wager_rows())
+    root = os.path.join(scratch_dir, "act")
+    rows = [r for r in wager_rows() if r["gp_id"] in (1, 4)]
+    maintained.activity_table(spark, root).refresh(frame(spark, "wager_stats", rows[:1]), "b0")
+    failing = maintained.activity_table(spark, root)
+    monkeypatch.setattr(failing, "_commit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        failing.refresh(frame(spark, "wager_stats", rows[1:2]), "b1")
+    out = maintained.activity_table(spark, root).refresh(frame(spark, "wager_stats", rows[1:]), "b2")
+    assert rows_of(out) == rows_of(activity.user_activity(wagers.where("gp_id in (1, 4)")))
+
+
+def test_stream_job_goes_on_from_its_root_and_other_sessions_read_the_table(spark, scratch_dir):
+    folder, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "daily")
+    wagers = frame(spark, "wager_stats", wager_rows())
+    wagers.coalesce(1).write.parquet(f"{folder}/wager_stats.parquet")
+    assert rows_of(maintained.daily_rollup_stream(spark, folder, root)) == rows_of(activity.daily_rollup(wagers))
+    wagers.coalesce(1).write.mode("append").parquet(f"{folder}/wager_stats.parquet")
+    maintained.daily_rollup_stream(spark, folder, root)
+    expected = rows_of(activity.daily_rollup(wagers.union(wagers)))
+    assert rows_of(spark.newSession().table(maintained.DAILY_ROLLUP_TABLE)) == expected
+
+
+def test_case_reports_that_arrive_later_reach_views_and_the_vaccination_stream(spark, scratch_dir):
+    folder, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "vaccinations")
+    source = data_dir("sf0.001")
+    cases, doses = tables.case_reports(spark, source), tables.vaccination_reports(spark, source)
+
+    def add(rows, name):
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    early = F.col("date") < F.lit("2021-03-01").cast("timestamp_ntz")
+    add(cases.where(early), "case_reports")
+    add(doses.where("location < 'M'"), "vaccination_reports")
+    epidemic_plans.global_daily_view(spark, folder)
+    epidemic_plans.vaccination_view(spark, folder)
+    maintained.running_vaccinations_stream(spark, folder, root)
+    add(cases.where(~early), "case_reports")
+    add(doses.where("location >= 'M'"), "vaccination_reports")
+    expected = rows_of(epidemic.running_vaccinations(cases, doses))
+    assert rows_of(maintained.running_vaccinations_stream(spark, folder, root)) == expected
+    assert rows_of(spark.table(epidemic_plans.VACCINATION_VIEW)) == expected
+    assert rows_of(spark.table(epidemic_plans.GLOBAL_DAILY_VIEW)) == rows_of(epidemic.global_daily_totals(cases))
