@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.llm.words import map_blocks, split_words
+from rollwise.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 #: What a span of each kind is generalised to.
@@ -26,9 +27,10 @@ INSTEAD = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]
 #: Words on either side that count as beside an entity.
 BESIDE = 3
 DISCLOSURE = 0.85
-#: A term matters from this many documents on, and from this share of all terms beside
-#: entities. The share bounds the terms under test, and so what the driver holds, to 10,000.
-LEAST_DOCUMENTS, LEAST_SHARE = 5, 1e-4
+#: A term is tested if it stands beside entities in this many documents, however large the table.
+LEAST_DOCUMENTS = 5
+#: Up to this many disclosing terms are sent to all tasks; more are joined to the texts that have them.
+SENT_TERMS = 100_000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -95,48 +97,85 @@ def _hash_terms(terms: list[str]) -> np.ndarray:
     return split_words(pa.array(terms, pa.string())).hashes(fold=True)
 
 
-def disclosing_terms(docs: DataFrame) -> list[str]:
-    """Terms that disclose protected entities, measured over all documents."""
-
-    def beside(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found: Counter[str | None] = Counter()
-        for text in batch.column("text").to_pylist():
-            found[""] += 1  # no word is empty: this counts all documents, and None those with an entity
-            if spans := find_entities(text or ""):
-                found[None] += 1
-                found.update(_terms_beside(text, spans))
-        return pa.RecordBatch.from_pydict({"term": pa.array(list(found), pa.string()), "docs": list(found.values())})
-
-    counted = (map_blocks(docs.select("text"), beside, "term string, docs long")
-               .groupBy("term").agg(F.sum("docs").alias("docs")).checkpoint())
-    is_term = F.col("term").isNotNull() & (F.col("term") != "")
+def _count_terms_beside(batch: pa.RecordBatch) -> pa.RecordBatch:
+    found: Counter[str | None] = Counter()
+    for text in batch.column("text").to_pylist():
+        found[""] += 1  # no word is empty: this counts all documents, and None those with an entity
+        if spans := find_entities(text or ""):
+            found[None] += 1
+            found.update(_terms_beside(text, spans))
+    terms = [term for term in found if term]
+    others = [term for term in found if not term]
+    return pa.RecordBatch.from_pydict({
+        "term": pa.array(terms + others, pa.string()),
+        "hash": np.append(_hash_terms(terms), np.zeros(len(others), np.uint64)).view(np.int64),
+        "docs": [found[term] for term in terms + others]})
+
+
+def _words_by_row(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each different folded word of every text."""
+    block = split_words(column)
+    rows, hashes = block.word_rows, block.hashes(fold=True)
+    order = np.lexsort((rows, hashes))
+    rows, hashes = rows[order], hashes[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    return rows[new], hashes[new]
+
+
+def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    _, hashes = _words_by_row(batch.column("text"))
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    return pa.RecordBatch.from_pydict({"hash": hashes[first].view(np.int64), "everywhere": np.diff(np.append(first, len(hashes)))})
+
+
+def disclosing_table(docs: DataFrame) -> DataFrame:
+    """Terms that disclose protected entities, measured over all documents, with their ``hash``."""
+    checkpoint_dir(docs.sparkSession)
+    counted = (map_blocks(docs.select("text"), _count_terms_beside, "term string, hash long, docs long")
+               .groupBy("term", "hash").agg(F.sum("docs").alias("docs"))
+               .where((F.coalesce("term", F.lit("")) == "") | (F.col("docs") >= LEAST_DOCUMENTS)).checkpoint())
     totals = counted.agg(F.sum(F.when(F.col("term") == "", F.col("docs"))).alias("every"),
-                         F.sum(F.when(F.col("term").isNull(), F.col("docs"))).alias("holding"),
-                         F.sum(F.when(is_term, F.col("docs"))).alias("pairs")).first()
-    if not totals.pairs or totals.holding == totals.every:
-        return []
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * totals.pairs)
-    tested = {row.term: row.docs for row in counted.where(is_term & (F.col("docs") >= least)).collect()}
-    terms = sorted(tested)
-    hashes = _hash_terms(terms)
-    order = np.argsort(hashes)
-
-    def occurring(batch: pa.RecordBatch) -> pa.RecordBatch:
-        block = split_words(batch.column("text"))
-        words = block.hashes(fold=True)
-        place = np.minimum(np.searchsorted(hashes[order], words), len(order) - 1)
-        hit = np.flatnonzero(hashes[order][place] == words)
-        pairs = np.unique(block.word_rows[hit] * len(order) + place[hit])
-        numbers, counts = np.unique(pairs % len(order), return_counts=True)
-        return pa.RecordBatch.from_pydict({"number": order[numbers], "docs": counts})
-
-    if not terms:
-        return []
-    everywhere = {row.number: row.docs for row in map_blocks(docs.select("text"), occurring, "number long, docs long")
-                  .groupBy("number").agg(F.sum("docs").alias("docs")).collect()}
-    information = -np.log2(totals.holding / totals.every)
-    return [term for number, term in enumerate(terms)
-            if 1 + np.log2(tested[term] / max(everywhere.get(number, 0), tested[term])) / information >= DISCLOSURE]
+                         F.sum(F.when(F.col("term").isNull(), F.col("docs"))).alias("holding")).first()
+    tested = counted.where("term != ''")
+    if not totals.holding or totals.holding == totals.every:
+        return tested.select("term", "hash").limit(0)
+    everywhere = (map_blocks(docs.select("text"), _count_words, "hash long, everywhere long")
+                  .groupBy("hash").agg(F.sum("everywhere").alias("everywhere")))
+    information = -float(np.log2(totals.holding / totals.every))
+    told = 1 + F.log2(F.col("docs") / F.greatest("everywhere", "docs")) / information
+    return tested.join(everywhere, "hash").where(told >= DISCLOSURE).select("term", "hash").checkpoint()
+
+
+def disclosing_terms(docs: DataFrame) -> list[str]:
+    """The terms of ``disclosing_table`` in order, for tables that have few."""
+    return sorted(row.term for row in disclosing_table(docs).collect())
+
+
+def _join_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """The documents with ``_terms``, the disclosing terms of each text, or null.
+
+    Texts are told apart by hash. Should two share one, each gets the terms of both, which does
+    no harm: only those that it has are found in it.
+    """
+
+    def words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, hashes = _words_by_row(batch.column("text"))
+        return pa.RecordBatch.from_pydict({"_text": batch.column("_text").take(pa.array(rows)), "hash": hashes.view(np.int64)})
+
+    of_text = (map_blocks(docs.select("text", F.xxhash64("text").alias("_text")), words, "_text long, hash long")
+               .join(terms, "hash").groupBy("_text").agg(F.collect_set("term").alias("_terms")))
+    return docs.join(of_text, F.xxhash64(docs["text"]) == F.col("_text"), "left").select(docs["*"], "_terms")
+
+
+def _prepare(docs: DataFrame, terms: list[str] | None) -> tuple[DataFrame, Finder]:
+    """A finder for these terms, or for the disclosing ones; many of them come with the documents."""
+    if terms is None:
+        table = disclosing_table(docs)
+        terms = [row.term for row in table.select("term").limit(SENT_TERMS + 1).collect()]
+        if len(terms) > SENT_TERMS:
+            return _join_terms(docs, table), Finder([])
+    return docs.withColumn("_terms", F.lit(None).cast("array<string>")), Finder(terms)
 
 
 class Finder:
@@ -146,8 +185,9 @@ class Finder:
         self.terms = frozenset(terms)
         self.hashes = _hash_terms(terms)
 
-    def find(self, column: pa.Array) -> list[tuple[str, list[Span]]]:
-        """Each text with its spans; a null text is an empty one."""
+    def find(self, batch: pa.RecordBatch) -> list[tuple[str, list[Span]]]:
+        """Each text with its spans, also of the row's own ``_terms``; a null text is an empty one."""
+        column, own = batch.column("text"), batch.column("_terms").to_pylist()
         texts = [text or "" for text in column.to_pylist()]
         holding: set[int] = set()
         if self.terms:
@@ -156,11 +196,12 @@ class Finder:
         found = []
         for row, text in enumerate(texts):
             spans = find_entities(text)
-            if row in holding:
+            if row in holding or own[row]:
+                terms = self.terms.union(own[row] or ())
                 taken = [(start, end) for start, _, end in spans]
                 spans = sorted(spans + [
                     (word.start(), "term", word.end()) for word in _WORD.finditer(text)
-                    if word[0].translate(_FOLD) in self.terms
+                    if word[0].translate(_FOLD) in terms
                     and not any(start < word.end() and word.start() < end for start, end in taken)], key=lambda s: s[0])
             found.append((text, spans))
         return found
@@ -187,10 +228,10 @@ def find_personal_data(docs: DataFrame, terms: list[str] | None = None) -> DataF
     the disclosing terms as ``kind:start:end``. A null text has none. Repeated rows are
     searched alike.
     """
-    finder = Finder(disclosing_terms(docs) if terms is None else terms)
+    docs, finder = _prepare(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), terms)
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        spans = [spans for _, spans in finder.find(batch.column("text"))]
+        spans = [spans for _, spans in finder.find(batch)]
         base = [[span for span in each if span[1] != "term"] for each in spans]
         return pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"),
@@ -198,19 +239,20 @@ def find_personal_data(docs: DataFrame, terms: list[str] | None = None) -> DataF
             "base_sha256": [hashlib.sha256(_written(each).encode()).hexdigest() for each in base],
             "spans": [_written(each) for each in spans]})
 
-    return map_blocks(docs.select(F.col("doc_id").cast("long"), "text"), find,
+    return map_blocks(docs, find,
                       "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
 def redact_documents(docs: DataFrame, terms: list[str] | None = None) -> DataFrame:
     """The documents with personal data generalised in ``text``; other columns and nulls stay."""
-    finder = Finder(disclosing_terms(docs) if terms is None else terms)
-    place = docs.columns.index("text")
+    schema, place = docs.schema, docs.columns.index("text")
+    docs, finder = _prepare(docs, terms)
 
     def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
         column = batch.column(place)
-        texts = [redact(text, spans) if spans else text for text, spans in finder.find(column)]
+        texts = [redact(text, spans) if spans else text for text, spans in finder.find(batch)]
+        batch = batch.drop_columns(["_terms"])
         return batch.set_column(place, batch.schema.field(place),
                                 pa.array(texts, column.type, mask=column.is_null().to_numpy(zero_copy_only=False)))
 
-    return map_blocks(docs, clean, docs.schema)
+    return map_blocks(docs, clean, schema)

@@ -93,6 +93,19 @@ def test_terms_that_give_entities_away_are_removed(spark):
     assert all(clean[number] == texts[number - 1] for number in range(13, 73))
 
 
+def test_a_table_of_any_size_has_the_same_floor_for_terms(spark, monkeypatch):
+    # Addresses made up for the test. So many other words stand beside them that "mailto" is a tiny share of all.
+    texts = [f"mailto user{seed}@mail.example.com" for seed in range(5)]
+    texts += [" ".join(f"w{seed}x{n} a@b.example w{seed}y{n}" for n in range(600)) for seed in range(60)]
+    docs = documents(spark, texts + [prose(seed, 20) for seed in range(200)])
+    assert personal_data.disclosing_terms(docs) == ["mailto"]
+    found, clean = by_id(personal_data.find_personal_data(docs)), by_id(personal_data.redact_documents(docs))
+    assert clean[1]["text"] == "[REMOVED] [EMAIL]"
+    monkeypatch.setattr(personal_data, "SENT_TERMS", 0)  # now terms are joined to their texts
+    assert by_id(personal_data.find_personal_data(docs)) == found
+    assert by_id(personal_data.redact_documents(docs)) == clean
+
+
 def test_byte_pairs_equal_those_of_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
