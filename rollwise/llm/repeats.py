@@ -8,7 +8,8 @@ start) tell which edge is the earliest, and the others are repeats. Runs of repe
 joined to their documents, whose words under them go.
 
 Repeats within a block of documents are settled before the shuffle, so a passage that a third
-of all documents share costs one path for each block. Words are compared by 64-bit hashes.
+of all documents share costs one path for each block. Edges are equal if both their 64-bit hash
+and a check agree, 16 bits of a second hash that is made from the bytes in another way.
 """
 
 from __future__ import annotations
@@ -22,16 +23,18 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.llm.words import TextBlock, map_blocks, mix, ngram_hashes, pack, split_words, unpack
+from rollwise.llm.words import TextBlock, map_blocks, mix, ngram_hashes, pack, span_hashes, split_words, unpack
 
 WINDOW, ANCHOR = 20, 6
 #: Bytes of text whose repeats are settled together before the shuffle.
 BLOCK_BYTES = 4 << 20
 LAST_ID = np.iinfo(np.int64).max
+#: Other values for all bytes, in no linear relation to them, for the second hash.
+_OTHER_BYTES = bytes(pow(3, byte, 257) % 256 for byte in range(256))
 
-#: A path: its anchor, document, twin (tells rows of one id apart), first start and edges; then
-#: 40 bits of each edge's hash. Without an anchor: runs of repeats already known.
-_PATHS = "bucket int, anchors binary, docs binary, twins binary, starts binary, sizes binary, low binary, high binary"
+#: A path: half its anchor's hash, document, twin (tells rows of one id apart), first start and edges;
+#: then each edge's hash and check. Without an anchor: runs of repeats already known.
+_PATHS = "bucket int, anchors binary, docs binary, twins binary, starts binary, sizes binary, edges binary, checks binary"
 _RUNS = "bucket int, docs binary, twins binary, starts binary, sizes binary"
 
 
@@ -52,15 +55,23 @@ def _windows(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts, hashes, least[starts]
 
 
-def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether an equal hash has a smaller document or, in the same one, an earlier start."""
+def _checks(block: TextBlock, starts: np.ndarray, size: int) -> np.ndarray:
+    """16 bits of a second hash of the runs of ``size`` words from these ones on."""
+    data = np.frombuffer(block.data.tobytes().translate(_OTHER_BYTES), np.uint8)
+    return (span_hashes(span_hashes(data, block.starts, block.ends), starts, starts + size) >> np.uint64(48)).astype(np.uint16)
+
+
+def _later(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether an equal hash and check has a smaller document or, in the same one, an earlier start."""
     ordered = np.sort(hashes)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     result = np.zeros(len(hashes), bool)
     if len(twice):
         items = np.flatnonzero(np.isin(hashes, twice))
-        items = items[np.lexsort((starts[items], docs[items], hashes[items]))]
-        first = np.flatnonzero(np.diff(hashes[items], prepend=~hashes[items[:1]]) != 0)
+        items = items[np.lexsort((starts[items], docs[items], checks[items], hashes[items]))]
+        new = np.ones(len(items), bool)
+        new[1:] = (hashes[items][1:] != hashes[items][:-1]) | (checks[items][1:] != checks[items][:-1])
+        first = np.flatnonzero(new)
         lead = items[np.repeat(first, np.diff(np.append(first, len(items))))]
         result[items] = (docs[items] != docs[lead]) | (starts[items] != starts[lead])
     return result
@@ -104,12 +115,13 @@ def _paths(batch: pa.RecordBatch, buckets: int, window: int) -> pa.RecordBatch |
     docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[rows]
     twins = batch.column("twin").to_numpy(zero_copy_only=False).astype(np.uint16)[rows]
     places = (starts - block.first[rows]).astype(np.uint32)
-    later = _later(hashes, docs, places)
+    checks = _checks(block, starts, window)
+    later = _later(hashes, checks, docs, places)
     known = _runs(docs[later], twins[later], places[later], buckets)
     empty = pa.array([None] * len(known["bucket"]), pa.binary())
     parts = [pa.RecordBatch.from_pydict({"bucket": known["bucket"], "anchors": empty,
                                          **{name: known[name] for name in ("docs", "twins", "starts", "sizes")},
-                                         "low": empty, "high": empty})]
+                                         "edges": empty, "checks": empty})]
     kept = np.flatnonzero(~later)
     begins = np.ones(len(kept), bool)
     begins[1:] = (np.diff(kept) != 1) | (anchors[kept][1:] != anchors[kept][:-1]) | (rows[kept][1:] != rows[kept][:-1])
@@ -121,33 +133,31 @@ def _paths(batch: pa.RecordBatch, buckets: int, window: int) -> pa.RecordBatch |
     order, present, bounds = _bucket_bounds((anchors[kept[first]] % np.uint64(buckets)).astype(np.int32))
     lead = kept[first[order]]
     ends = np.cumsum(sizes[order])
-    edges = hashes[kept[np.repeat(first[order] - ends + sizes[order], sizes[order]) + np.arange(len(kept))]]
+    edges = kept[np.repeat(first[order] - ends + sizes[order], sizes[order]) + np.arange(len(kept))]
     edge_bounds = np.append(0, ends)[bounds]
     parts.append(pa.RecordBatch.from_pydict({
-        "bucket": present.astype(np.int32), "anchors": pack(anchors[lead], bounds), "docs": pack(docs[lead], bounds),
+        "bucket": present.astype(np.int32), "anchors": pack((anchors[lead] >> np.uint64(32)).astype(np.uint32), bounds), "docs": pack(docs[lead], bounds),
         "twins": pack(twins[lead], bounds), "starts": pack(places[lead], bounds),
-        "sizes": pack(sizes[order].astype(np.uint8), bounds), "low": pack(edges.astype(np.uint32), edge_bounds),
-        "high": pack((edges >> np.uint64(32)).astype(np.uint8), edge_bounds)}))
+        "sizes": pack(sizes[order].astype(np.uint8), bounds), "edges": pack(hashes[edges], edge_bounds),
+        "checks": pack(checks[edges], edge_bounds)}))
     return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
 
 
 def _meet(table: pa.Table, buckets: int) -> pa.Table:
-    """Runs of repeats among the paths of one bucket of anchors; known runs pass through."""
+    """Runs of repeats among the paths of one bucket; known runs pass through."""
     known = table.filter(pa.compute.is_null(table.column("anchors"))).select(["bucket", "docs", "twins", "starts", "sizes"])
     paths = table.filter(pa.compute.is_valid(table.column("anchors")))
-    anchors, sizes = unpack(paths.column("anchors"), np.uint64), unpack(paths.column("sizes"), np.uint8).astype(np.int64)
+    anchors, sizes = unpack(paths.column("anchors"), np.uint32), unpack(paths.column("sizes"), np.uint8).astype(np.int64)
     docs, twins = unpack(paths.column("docs"), np.int64), unpack(paths.column("twins"), np.uint16)
     starts = unpack(paths.column("starts"), np.uint32)
     ordered = np.sort(anchors)
     shared = np.isin(anchors, ordered[1:][ordered[1:] == ordered[:-1]])
     of_edge, counts = np.repeat(shared, sizes), sizes[shared]
-    edges = (unpack(paths.column("high"), np.uint8)[of_edge].astype(np.uint64) << np.uint64(32)
-             | unpack(paths.column("low"), np.uint32)[of_edge])
-    place = np.arange(len(edges)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = mix(np.repeat(anchors[shared], counts)) ^ (edges * np.uint64(0x9E3779B97F4A7C15))
+    hashes, checks = unpack(paths.column("edges"), np.uint64)[of_edge], unpack(paths.column("checks"), np.uint16)[of_edge]
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
     docs, twins = np.repeat(docs[shared], counts), np.repeat(twins[shared], counts)
     starts = (np.repeat(starts[shared], counts) + place).astype(np.uint32)
-    later = _later(hashes, docs, starts)
+    later = _later(hashes, checks, docs, starts)
     found = pa.Table.from_pydict(_runs(docs[later], twins[later], starts[later], buckets))
     return pa.concat_tables([known.cast(found.schema), found])
 

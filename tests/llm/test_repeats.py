@@ -1,5 +1,9 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from rollwise.llm import repeats
 from rollwise.llm.repeats import remove_repeats
 from tests.llm.tables import by_id, documents, odd_documents, prose
 
@@ -33,6 +37,17 @@ def test_removes_what_a_plain_scan_removes(spark):
     assert found[7]["n_removed"] == 0 and found[8]["n_removed"] == 40
 
 
+def test_equal_hashes_of_different_words_are_no_repeats(monkeypatch):
+    find = repeats.ngram_hashes
+    monkeypatch.setattr(repeats, "ngram_hashes", lambda *given: (starts := find(*given)[0], starts.astype(np.uint64)))
+    monkeypatch.setattr(repeats, "mix", lambda values: values * np.uint64(0))  # all anchors are equal, too
+    texts = [prose(1, 30), prose(2, 30), prose(1, 30)]
+    paths = [repeats._paths(pa.RecordBatch.from_pydict({"doc_id": [number], "text": [text], "twin": [0]}), 1, 20)
+             for number, text in enumerate(texts)]
+    found = repeats._meet(pa.Table.from_batches(paths), 1)
+    assert np.frombuffer(b"".join(found.column("docs").to_pylist()), np.int64).tolist() == [2]
+
+
 def test_odd_rows(spark):
     table = odd_documents(spark)
     result = remove_repeats(table)
