@@ -10,6 +10,9 @@ joined to their documents, whose words under them go.
 Repeats within a block of documents are settled before the shuffle, so a passage that a third
 of all documents share costs one path for each block. Edges are equal if both their 64-bit hash
 and a check agree, 16 bits of a second hash that is made from the bytes in another way.
+
+The edges that run from such a passage into each document's own text all have one anchor. Where
+an anchor has more edges than a bucket should hold, they meet by their own hash instead.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.llm.words import TextBlock, map_blocks, mix, ngram_hashes, pack, span_hashes, split_words, unpack
+from rollwise.session import checkpoint_dir
 
 WINDOW, ANCHOR = 20, 6
 #: Bytes of text whose repeats are settled together before the shuffle.
@@ -105,8 +109,36 @@ def _runs(docs: np.ndarray, twins: np.ndarray, starts: np.ndarray, buckets: int)
             "starts": pack(starts[order], bounds), "sizes": pack(sizes[order], bounds)}
 
 
-def _paths(batch: pa.RecordBatch, buckets: int, window: int) -> pa.RecordBatch | None:
-    """The compacted paths of a block, and the runs that repeat within the block."""
+def _count_anchors(batch: pa.RecordBatch, buckets: int, window: int) -> pa.RecordBatch | None:
+    """Different edges of a block, and of its anchors that have more than one bucket's share of them."""
+    _, hashes, anchors = _windows(split_words(batch.column("text")), window)
+    if not len(hashes):
+        return None
+    _, first = np.unique(hashes, return_index=True)
+    found, counts = np.unique(anchors[first], return_counts=True)
+    many = counts * buckets > len(first)
+    return pa.RecordBatch.from_pydict({"anchor": pa.array([None, *found[many].view(np.int64).tolist()], pa.int64()),
+                                       "edges": np.append(len(first), counts[many])})
+
+
+def _frequent_anchors(plain: DataFrame, buckets: int, window: int) -> np.ndarray:
+    """Anchors whose edges would overfill a bucket, fewer than there are buckets.
+
+    Blocks leave out anchors that are rare in them, so any other anchor has two buckets' share at most.
+    """
+    checkpoint_dir(plain.sparkSession)
+    counted = (map_blocks(plain.select("text"), lambda batch: _count_anchors(batch, buckets, window), "anchor long, edges long",
+                          size=BLOCK_BYTES).groupBy("anchor").agg(F.sum("edges").alias("edges")).checkpoint())
+    every = counted.where("anchor is null").first()
+    rows = counted.where(F.col("anchor").isNotNull() & (F.col("edges") * buckets > every.edges)).collect() if every else []
+    return np.sort(np.array([row.anchor for row in rows], np.int64).view(np.uint64))
+
+
+def _paths(batch: pa.RecordBatch, buckets: int, window: int, frequent: np.ndarray) -> pa.RecordBatch | None:
+    """The compacted paths of a block, and the runs that repeat within the block.
+
+    Each edge of a frequent anchor is a path of its own, in the bucket of its hash.
+    """
     block = split_words(batch.column("text"))
     starts, hashes, anchors = _windows(block, window)
     if not len(starts):
@@ -123,14 +155,16 @@ def _paths(batch: pa.RecordBatch, buckets: int, window: int) -> pa.RecordBatch |
                                          **{name: known[name] for name in ("docs", "twins", "starts", "sizes")},
                                          "edges": empty, "checks": empty})]
     kept = np.flatnonzero(~later)
+    alone = np.isin(anchors[kept], frequent)
     begins = np.ones(len(kept), bool)
-    begins[1:] = (np.diff(kept) != 1) | (anchors[kept][1:] != anchors[kept][:-1]) | (rows[kept][1:] != rows[kept][:-1])
+    begins[1:] = (np.diff(kept) != 1) | (anchors[kept][1:] != anchors[kept][:-1]) | (rows[kept][1:] != rows[kept][:-1]) | alone[1:]
     first = np.flatnonzero(begins)
     # A path has 255 edges at most, so that its size fits a byte.
     first = np.unique(np.concatenate([first, *(first[np.diff(np.append(first, len(kept))) > step] + step
                                                for step in range(255, int(np.diff(np.append(first, len(kept))).max()), 255))]))
     sizes = np.diff(np.append(first, len(kept)))
-    order, present, bounds = _bucket_bounds((anchors[kept[first]] % np.uint64(buckets)).astype(np.int32))
+    meeting = np.where(alone[first], hashes[kept[first]], anchors[kept[first]])
+    order, present, bounds = _bucket_bounds((meeting % np.uint64(buckets)).astype(np.int32))
     lead = kept[first[order]]
     ends = np.cumsum(sizes[order])
     edges = kept[np.repeat(first[order] - ends + sizes[order], sizes[order]) + np.arange(len(kept))]
@@ -143,6 +177,11 @@ def _paths(batch: pa.RecordBatch, buckets: int, window: int) -> pa.RecordBatch |
     return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
 
 
+def _all_paths(plain: DataFrame, buckets: int, window: int) -> DataFrame:
+    frequent = _frequent_anchors(plain, buckets, window)
+    return map_blocks(plain, lambda batch: _paths(batch, buckets, window, frequent), _PATHS, size=BLOCK_BYTES)
+
+
 def _meet(table: pa.Table, buckets: int) -> pa.Table:
     """Runs of repeats among the paths of one bucket; known runs pass through."""
     known = table.filter(pa.compute.is_null(table.column("anchors"))).select(["bucket", "docs", "twins", "starts", "sizes"])
@@ -205,8 +244,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, digests: bool = False)
     buckets = _prime_from(4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     plain = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST_ID))).alias("doc_id"), "text",
                         F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("twin"))
-    paths = map_blocks(plain, lambda batch: _paths(batch, buckets, window), _PATHS, size=BLOCK_BYTES)
-    runs = paths.groupBy("bucket").applyInArrow(lambda table: _meet(table, buckets), _RUNS)
+    runs = _all_paths(plain, buckets, window).groupBy("bucket").applyInArrow(lambda table: _meet(table, buckets), _RUNS)
 
     dealt = plain.withColumn("bucket", F.pmod("doc_id", F.lit(buckets)).cast("int"))
 

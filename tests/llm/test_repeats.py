@@ -42,12 +42,25 @@ def test_equal_hashes_of_different_words_are_no_repeats(monkeypatch):
     monkeypatch.setattr(repeats, "ngram_hashes", lambda *given: (starts := find(*given)[0], starts.astype(np.uint64)))
     monkeypatch.setattr(repeats, "mix", lambda values: values * np.uint64(0))  # all anchors are equal, too
     texts = [prose(1, 30), prose(2, 30), prose(1, 30)]
-    paths = [repeats._paths(pa.RecordBatch.from_pydict({"doc_id": [number], "text": [text], "twin": [0]}), 1, 20)
+    none = np.zeros(0, np.uint64)
+    paths = [repeats._paths(pa.RecordBatch.from_pydict({"doc_id": [number], "text": [text], "twin": [0]}), 1, 20, none)
              for number, text in enumerate(texts)]
     found = repeats._meet(pa.Table.from_batches(paths), 1)
     assert np.frombuffer(b"".join(found.column("docs").to_pylist()), np.int64).tolist() == [2]
 
 
+def test_edges_around_a_common_passage_are_dealt_out(spark):
+    passage = prose(9, 12)
+    texts = [f"{prose(1000 + number, 14)} {passage} {prose(3000 + number, 14)}" for number in range(600)]
+    texts += [texts[5], f"{prose(1, 9)} {texts[7]}"]
+    docs = documents(spark, texts)
+    paths = repeats._all_paths(docs.selectExpr("doc_id", "text", "0 as twin"), 17, 20)
+    sizes = [row.size for row in paths.selectExpr("bucket", "length(edges) as size").groupBy("bucket").sum("size")
+             .toDF("bucket", "size").collect()]
+    assert max(sizes) < 3 * sum(sizes) / len(sizes)  # its own share, and two of an anchor that just stays together
+    assert {number: row["kept"] for number, row in by_id(remove_repeats(docs)).items()} == without_repeats(texts, 20)
+
+
 def test_odd_rows(spark):
     table = odd_documents(spark)
     result = remove_repeats(table)
