@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.llm.components import connected_components
@@ -252,6 +252,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     are compared with A to Z in lower case. A text without words has an empty set and links with
     nothing. Repeated rows have equal sets, so they share a component.
     """
+    labelled = _label_rows(docs, size, percent)
+    least = (labelled.where("n_shingles > 0").groupBy(F.col("label").alias("of_label"))
+             .agg(F.min("doc_id").alias("component_id")))
+    return (labelled.join(least, (F.col("label") == F.col("of_label")) & (F.col("n_shingles") > 0), "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def _label_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles and label of each row; linked rows have one label."""
     spark = docs.sparkSession
     checkpoint_dir(spark)
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -260,10 +269,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, hashes = shingle_sets(batch.column("text"), size)
         sizes, ids = _set_ids(rows, hashes, batch.num_rows)
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": sizes, "set_id": ids,
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
+                                           "n_shingles": sizes, "set_id": ids,
                                            "counts": _group_counts(rows, hashes, batch.num_rows)})
 
-    measured = map_blocks(plain, measure, "doc_id long, n_shingles long, set_id long, counts binary").checkpoint()
+    measured = map_blocks(plain.withColumn("text_hash", F.xxhash64("text")), measure,
+                          "doc_id long, text_hash long, n_shingles long, set_id long, counts binary").checkpoint()
     families = _candidate_families(map_blocks(plain, lambda batch: _signatures(batch, size, percent, buckets),
                                               "bucket int, keys binary, sets binary, needs binary", size=BLOCK_BYTES))
     rough = measured.join(families, F.col("set_id") == F.col("node")).select(
@@ -272,12 +283,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     differences = _differences(plain, measured, families, size)
     verified = _link_families(differences, families, percent)
 
-    labelled = (measured.join(verified, F.col("set_id") == F.col("node"), "left")
-                .select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label")))
-    least = (labelled.where("n_shingles > 0").groupBy(F.col("label").alias("of_label"))
-             .agg(F.min("doc_id").alias("component_id")))
-    return (labelled.join(least, (F.col("label") == F.col("of_label")) & (F.col("n_shingles") > 0), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (measured.join(verified, F.col("set_id") == F.col("node"), "left")
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("label", "set_id").alias("label")))
 
 
 def _differences(plain: DataFrame, measured: DataFrame, families: DataFrame, size: int) -> DataFrame:
@@ -345,10 +352,22 @@ def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each component only, that of the smallest doc_id.
+    """The documents with one row of each component only, that of the smallest doc_id; null ids come last.
 
-    Texts without words stay. Of repeated rows with one id, all that stand for it stay.
+    Rows are told apart by id and text, as ids may repeat or be null. Texts without words stay.
     """
-    found = similar_documents(docs, size, percent)
-    others = found.where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"].cast("long") == F.col("_other"), "left_anti")
+    texts = (_label_rows(docs, size, percent).where("n_shingles > 0").groupBy("label", "doc_id", "text_hash")
+             .agg(F.count("*").alias("rows")).withColumn("place", F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_hash")))
+    first = texts.groupBy(F.col("label").alias("of_label")).agg(F.min("place").alias("first"))
+    marked = (texts.join(first, F.col("label") == F.col("of_label")).withColumn("_stays", F.col("place") == F.col("first"))
+              .where("not _stays or rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), "_stays")
+              .checkpoint())
+
+    def is_marked() -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
+
+    repeated = marked.where("_stays")
+    kept = docs.join(marked, is_marked(), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, is_marked()).dropDuplicates(["_id", "_text"]).select(docs.columns))

@@ -50,6 +50,17 @@ def test_large_families_in_blocks(spark, monkeypatch):
     assert {n: (row["n_shingles"], row["component_id"]) for n, row in found.items()} == components(texts, 4, 85)
 
 
+def test_one_row_of_each_component_stays_when_ids_repeat(spark):
+    one, two, three = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, one), (1, one), (1, f"{one} end"), (2, one), (2, two), (None, three), (None, three), (None, f"{three} end"),
+            (None, ""), (None, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 5 and sum(row.text == "" for row in kept) == 2
+    assert [row.doc_id for row in kept if row.text.startswith(one)] == [1]
+    assert [row.doc_id for row in kept if row.text == two] == [2]
+    assert [row.doc_id for row in kept if row.text.startswith(three)] == [None]
+
+
 def test_odd_rows(spark):
     table = odd_documents(spark)
     result = similar_documents(table)
@@ -57,5 +68,5 @@ def test_odd_rows(spark):
     found = by_id(result.where("doc_id is not null"))
     assert found[7]["component_id"] == 6 and found[2]["component_id"] == 2
     kept = keep_one_of_each(table)
-    assert kept.columns == table.columns and kept.where("doc_id = 7").count() == 0 and kept.where("doc_id = 6").count() == 2
+    assert kept.columns == table.columns and kept.where("doc_id = 7").count() == 0 and kept.where("doc_id = 6").count() == 1
     assert similar_documents(table.limit(0)).count() == 0
