@@ -2,11 +2,13 @@
 
 Each input table is one Parquet dataset named after the table inside a folder. Reading
 with a declared schema means a file with a drifted schema fails at the scan instead of
-producing silently different types further down.
+producing silently different types further down. Stray spaces around a file's column
+names are dropped.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,9 +59,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _stored_schema(spark: SparkSession, folder: str, name: str) -> T.StructType:
+    """The declared schema of table ``name`` under the column names in its files, stray spaces included."""
+    try:
+        columns = spark.read.parquet(table_path(folder, name)).columns
+    except AnalysisException:  # no file yet
+        return SCHEMAS[name]
+    stored = {column.strip(): column for column in columns} | {column: column for column in columns}
+    return _schema(*((stored.get(field.name, field.name), field.dataType) for field in SCHEMAS[name]))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    stored = _stored_schema(spark, folder, name)
+    return spark.read.schema(stored).parquet(table_path(folder, name)).toDF(*SCHEMAS[name].names)
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,13 +81,13 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     The table's folder (or file) is watched; every file that appears is read once, in
     modification order, ``files_per_batch`` files per micro-batch when given.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
+    reader = spark.readStream.schema(_stored_schema(spark, folder, name)).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     # A file stream watches a folder; the pattern matches the table whether it is stored
     # as a folder of files or as a single file.
     path = table_path(folder, name)
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]").toDF(*SCHEMAS[name].names)
 
 
 def case_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rollwise.functions.columns import is_whole_number_text
 from rollwise.operators.activity import steady_state
 from rollwise.operators.epidemic import case_growth_fit
+from rollwise.sources import tables
 from rollwise.sources.staging import save_table
 from rollwise.streaming.maintained import MaintainedTable
 from rollwise.streaming.refresh import last_load, refresh_loaded_until
+from tests.conftest import data_dir
 
 
 def test_steady_state_of_a_two_state_chain():
@@ -45,3 +47,11 @@ def test_spaces_alone_are_no_number(spark):
 def test_a_stored_table_isnt_hidden_by_a_view(spark):
     spark.range(5).createOrReplaceTempView("stored_numbers")
     assert save_table(spark.range(2).select(F.col("id")), "stored_numbers").count() == 2
+
+
+def test_column_names_with_stray_spaces_are_trimmed(spark, scratch_dir):
+    sales = tables.parcel_sales(spark, data_dir("sf0.001"))
+    sales.withColumnRenamed("UniqueID", "UniqueID ").write.parquet(tables.table_path(scratch_dir, "parcel_sales"))
+    found = tables.parcel_sales(spark, scratch_dir)
+    assert found.schema == sales.schema
+    assert sorted(row.UniqueID for row in found.collect()) == sorted(row.UniqueID for row in sales.collect())
