@@ -10,11 +10,13 @@ def sample_per_label(docs: DataFrame, labels: DataFrame, label: str, slots: int)
     """Texts of at most ``slots`` random documents of each label, the same at each run.
 
     ``labels`` has doc_id and the label. Each id falls in one of its label's slots by hash, and
-    a slot keeps one. Only ids are compared; the chosen ones, labels times slots at most, are
+    a slot keeps one. Ids without a text take no slot. Only ids are compared; the chosen ones, labels times slots at most, are
     broadcast to fetch their texts. Rows that repeat a chosen id all come along.
     """
     order = F.xxhash64("doc_id")
+    docs = docs.where("text is not null").select("doc_id", "text")
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+              .join(docs.select("doc_id"), "doc_id", "left_semi")
               .groupBy(F.col(label).alias("label"), F.pmod(order, F.lit(slots)).alias("slot"))
               .agg(F.min_by("doc_id", order).alias("doc_id")))
-    return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return docs.join(F.broadcast(chosen), "doc_id")

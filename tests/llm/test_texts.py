@@ -28,6 +28,16 @@ def test_language_of_held_out_texts(spark):
     assert all(row["lang_pred"] == langs[number - 1] and 0 < row["score"] <= 1 for number, row in found.items())
 
 
+def test_language_samples_have_parts_of_all_texts(spark):
+    texts = [f"start{n} " + "é" * 20_000 + f" middle{n} " + "é" * 20_000 + f" end{n}" for n in range(23)] + ["short"]
+    sample = language.sample_bytes(texts).decode()
+    assert all(f"start{n} " in sample and f" end{n}" in sample for n in range(23)) and "short" in sample
+    assert 0.9 * language.SAMPLE_BYTES < len(sample.encode()) < 1.01 * language.SAMPLE_BYTES
+    # Most documents of the language have no text or no letter, and must not take the places of those that do.
+    rare = documents(spark, [None, "12 34"] * 300 + ["wort"])
+    assert language.learn_languages(rare).languages == ("en",)
+
+
 def test_phrases_are_the_longest_that_the_sample_has():
     import pyarrow as pa
 
