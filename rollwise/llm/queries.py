@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm import bpe, language, mixing, neighbours, personal_data, quality, repeats, similar, toxicity
+from rollwise.llm import bpe, language, licenses, mixing, neighbours, personal_data, quality, ranking, repeats, similar, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,13 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures and verdict of every document."""
     return quality.rate_documents(_table(spark, folder, "documents"))
+
+
+def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices that every document holds."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 20)

@@ -86,8 +86,7 @@ class TextBlock:
 
     def hashes(self, fold: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; ``fold`` takes A to Z as a to z."""
-        data = np.frombuffer(self.data.tobytes().translate(_LOWER), np.uint8) if fold else self.data
-        return span_hashes(data, self.starts, self.ends)
+        return span_hashes(lower_case(self.data) if fold else self.data, self.starts, self.ends)
 
     def count(self, characters: bytes) -> np.ndarray:
         """How many bytes of each row are one of these."""
@@ -114,10 +113,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array) -> TextBlock:
-    """Find the words of every row; a word never runs over the end of a row."""
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z as a to z."""
+    return np.frombuffer(data.tobytes().translate(_LOWER), np.uint8)
+
+
+def split_words(column: pa.Array, between: bytes = SPACES.encode()) -> TextBlock:
+    """Find the words of every row, with these bytes between them; a word never runs over the end of a row."""
     data, offsets = text_bytes(column)
-    inside = ~is_one_of(data, SPACES.encode())
+    inside = ~is_one_of(data, between)
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
