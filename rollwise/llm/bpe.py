@@ -4,8 +4,8 @@ The distinct pieces (words with their leading space) of many texts are encoded t
 one row of symbols. An index holds every place where a pair of neighbours can be merged, and
 its rank. In each piece the pair that ranks first is merged at all its places, which changes
 only the entries of the pairs around them; then comes the next rank, until none is left.
-Numpy does this for all pieces at once. Encoded pieces are kept for later texts, up to
-``KEPT_PIECES`` of them.
+Numpy does this for all pieces at once. Encoded pieces are kept for later texts of the same task,
+up to ``KEPT_PIECES`` of them.
 
 The vocabulary file is in the format of the ``tokenizers`` library, with a byte-level split.
 """
@@ -31,7 +31,7 @@ _LETTER, _DIGIT, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r"\t-
 #: The byte-level split for texts of Latin-1 characters only; others take the library's own.
 LATIN_PIECES = re.compile(f" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_DIGIT}]+| ?[^{_SPACE}{_LETTER}{_DIGIT}]+"
                           f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 #: The rank of places where nothing can be merged.
 NEVER = np.iinfo(np.int32).max
 
@@ -185,6 +185,10 @@ class BytePairCoder:
         changed = changed[of_piece[changed] == of_piece[changed + 1]]
         ranks[changed], results[changed] = self.merges.find(symbols[changed], symbols[changed + 1])
 
+    def forget(self) -> None:
+        """Free the encoded pieces, as a worker that goes on to other work would keep them."""
+        self._known.clear()
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that form no character become the replacement character."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -229,4 +233,4 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, digests: bool = Fals
 
     schema = ("doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" if digests
               else "doc_id long, ids array<int>, decoded string")
-    return map_blocks(docs.select(F.col("doc_id").cast("long"), "text"), encode, schema)
+    return map_blocks(docs.select(F.col("doc_id").cast("long"), "text"), encode, schema, after=lambda: coder_for(shared.value).forget())

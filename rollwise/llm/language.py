@@ -23,11 +23,10 @@ from rollwise.llm.samples import sample_per_label
 from rollwise.llm.words import map_blocks, text_bytes
 
 PIECE = 512
-#: Labelled texts that the model of each language is made from, at most, and bytes kept of them
-#: all. Texts share the bytes evenly; one that is longer than its share gives pieces from all over it.
+#: Labelled texts that the model of each language is made from, at most. They are used whole, and those
+#: of up to ``USUAL_CHARACTERS`` are taken first.
 SAMPLE_TEXTS = 24
-SAMPLE_BYTES = 24_000
-SAMPLE_PIECES = 4
+USUAL_CHARACTERS = 2000
 UNKNOWN = "und"
 
 
@@ -118,29 +117,10 @@ class LanguageModel:
         return best, 1 - least[:, 0] / np.maximum(least[:, 1], 1e-9)
 
 
-def _pieces(text: bytes, size: int) -> bytes:
-    """About ``size`` bytes of a text, in whole characters from its start, its end and between."""
-    if len(text) <= size:
-        return text
-    piece = size // SAMPLE_PIECES
-    starts = [(len(text) - piece) * place // (SAMPLE_PIECES - 1) for place in range(SAMPLE_PIECES)]
-    return b" ".join(text[start:start + piece].decode(errors="ignore").strip().encode() for start in starts)
-
-
-def sample_bytes(texts: list[str]) -> bytes:
-    """Bytes of all texts, ``SAMPLE_BYTES`` or so; what short texts leave of their shares goes to longer ones."""
-    parts, left = {}, SAMPLE_BYTES
-    coded = [text.encode() for text in texts]
-    for done, place in enumerate(sorted(range(len(coded)), key=lambda place: len(coded[place]))):
-        parts[place] = _pieces(coded[place], left // (len(coded) - done))
-        left -= len(parts[place])
-    return b" ".join(parts[place] for place in range(len(coded)))
-
-
 def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     """A model from sample texts of each language."""
     languages = tuple(sorted(samples))
-    texts = {name: sample_bytes(samples[name]) for name in languages}
+    texts = {name: " ".join(samples[name]).encode() for name in languages}
     known = sorted(set(b"".join(texts.values())))
     classes, width = bytearray([1] * 256), len(known) + 2
     for number, byte in enumerate(known):
@@ -166,14 +146,18 @@ def build_model(samples: dict[str, list[str]]) -> LanguageModel:
 
 
 def letters_of(column: str) -> Column:
-    """The words of a text in lower case, without digits and signs; empty if it has no letter."""
-    return F.lower(F.trim(F.regexp_replace(F.coalesce(column, F.lit("")), r"[^\p{L}\p{M}]+", " ")))
+    """The words of a text in lower case, without digits and signs; empty if it has no letter.
+
+    Marks belong to the letters before them, so a text that has marks only, as some emoji do, is empty too.
+    """
+    words = F.lower(F.trim(F.regexp_replace(column, r"[^\p{L}\p{M}]+", " ")))
+    return F.when(F.col(column).rlike(r"\p{L}"), words).otherwise("")
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Fit a model to columns ``doc_id``, ``text`` and ``lang``, from a bounded sample of each language."""
-    labelled = labelled.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
-    rows = (sample_per_label(labelled, labelled.select("doc_id", "lang"), "lang", SAMPLE_TEXTS)
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    rows = (sample_per_label(labelled, labelled.select("doc_id", "lang"), "lang", SAMPLE_TEXTS, USUAL_CHARACTERS)
             .select("label", "slot", letters_of("text").alias("text")).orderBy("label", "slot", "text").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:

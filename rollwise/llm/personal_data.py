@@ -152,8 +152,16 @@ def disclosing_terms(docs: DataFrame) -> list[str]:
     return sorted(row.term for row in disclosing_table(docs).collect())
 
 
+def _terms_column(docs: DataFrame) -> str:
+    """A name that the documents don't have yet."""
+    name = "_terms"
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def _join_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The documents with ``_terms``, the disclosing terms of each text, or null.
+    """The documents with the disclosing terms of each text, or null, in a last column.
 
     Texts are told apart by hash. Should two share one, each gets the terms of both, which does
     no harm: only those that it has are found in it.
@@ -165,7 +173,7 @@ def _join_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     of_text = (map_blocks(docs.select("text", F.xxhash64("text").alias("_text")), words, "_text long, hash long")
                .join(terms, "hash").groupBy("_text").agg(F.collect_set("term").alias("_terms")))
-    return docs.join(of_text, F.xxhash64(docs["text"]) == F.col("_text"), "left").select(docs["*"], "_terms")
+    return docs.join(of_text, F.xxhash64(docs["text"]) == of_text["_text"], "left").select(docs["*"], of_text["_terms"].alias(_terms_column(docs)))
 
 
 def _prepare(docs: DataFrame, terms: list[str] | None) -> tuple[DataFrame, Finder]:
@@ -175,7 +183,7 @@ def _prepare(docs: DataFrame, terms: list[str] | None) -> tuple[DataFrame, Finde
         terms = [row.term for row in table.select("term").limit(SENT_TERMS + 1).collect()]
         if len(terms) > SENT_TERMS:
             return _join_terms(docs, table), Finder([])
-    return docs.withColumn("_terms", F.lit(None).cast("array<string>")), Finder(terms)
+    return docs.select("*", F.lit(None).cast("array<string>").alias(_terms_column(docs))), Finder(terms)
 
 
 class Finder:
@@ -186,8 +194,8 @@ class Finder:
         self.hashes = _hash_terms(terms)
 
     def find(self, batch: pa.RecordBatch) -> list[tuple[str, list[Span]]]:
-        """Each text with its spans, also of the row's own ``_terms``; a null text is an empty one."""
-        column, own = batch.column("text"), batch.column("_terms").to_pylist()
+        """Each text with its spans, also of the row's own terms in the last column; a null text is an empty one."""
+        column, own = batch.column("text"), batch.columns[-1].to_pylist()
         texts = [text or "" for text in column.to_pylist()]
         holding: set[int] = set()
         if self.terms:
@@ -251,7 +259,7 @@ def redact_documents(docs: DataFrame, terms: list[str] | None = None) -> DataFra
     def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
         column = batch.column(place)
         texts = [redact(text, spans) if spans else text for text, spans in finder.find(batch)]
-        batch = batch.drop_columns(["_terms"])
+        batch = pa.RecordBatch.from_arrays(batch.columns[:-1], schema=pa.schema(list(batch.schema)[:-1]))
         return batch.set_column(place, batch.schema.field(place),
                                 pa.array(texts, column.type, mask=column.is_null().to_numpy(zero_copy_only=False)))
 

@@ -26,7 +26,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.llm.words import TextBlock, map_blocks, mix, ngram_hashes, pack, span_hashes, split_words, unpack
+from rollwise.llm.words import TextBlock, map_blocks, mix, ngram_hashes, pack, span_hashes, split_words, unpack, word_hashes
 from rollwise.session import checkpoint_dir
 
 WINDOW, ANCHOR = 20, 6
@@ -62,7 +62,7 @@ def _windows(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _checks(block: TextBlock, starts: np.ndarray, size: int) -> np.ndarray:
     """16 bits of a second hash of the runs of ``size`` words from these ones on."""
     data = np.frombuffer(block.data.tobytes().translate(_OTHER_BYTES), np.uint8)
-    return (span_hashes(span_hashes(data, block.starts, block.ends), starts, starts + size) >> np.uint64(48)).astype(np.uint16)
+    return (span_hashes(word_hashes(data, block.starts, block.ends), starts, starts + size) >> np.uint64(48)).astype(np.uint16)
 
 
 def _later(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:

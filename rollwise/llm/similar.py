@@ -363,11 +363,13 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
               .where("not _stays or rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), "_stays")
               .checkpoint())
 
+    whole = docs.select(F.struct("*").alias("row"))
+
     def is_marked() -> Column:
-        return docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
+        return whole["row.doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(whole["row.text"]) == F.col("_text"))
 
     repeated = marked.where("_stays")
-    kept = docs.join(marked, is_marked(), "left_anti")
-    if repeated.isEmpty():
-        return kept
-    return kept.unionByName(docs.join(repeated, is_marked()).dropDuplicates(["_id", "_text"]).select(docs.columns))
+    kept = whole.join(marked, is_marked(), "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(whole.join(repeated, is_marked()).dropDuplicates(["_id", "_text"]).select("row"))
+    return kept.select("row.*")

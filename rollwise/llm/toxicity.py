@@ -4,7 +4,8 @@ Each word is the sum of two vectors from one hashed table: that of the whole wor
 its first bytes, so that forms of a word never seen still count. Filters of several widths
 slide over the words, and the largest answer of each filter over the whole text decides. The
 network is trained with numpy on a bounded sample of labelled texts, from vectors that begin
-with how much more often toxic texts hold the word than clean ones. Its threshold is then set for each language, as the language model recognises it from the text alone.
+with how much more often toxic texts hold the word than clean ones. Its threshold is then set for
+each language, as the language model recognises it from the text alone.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ HASHED_WORDS = 1 << 18
 PREFIX_BYTES = 6
 WIDTHS = (1, 2, 3)
 SIZE = 8
-#: Labelled texts of either kind that the network is trained on, at most.
+#: Labelled texts of either kind that the network is trained on, at most; texts of up to
+#: ``USUAL_CHARACTERS`` are taken first.
 SAMPLE_TEXTS = 2000
+USUAL_CHARACTERS = 20_000
 EPOCHS = 8
 #: A clean text taken as toxic weighs as much as this many toxic texts missed.
 FALSE_ALARM_COST = 4.0
@@ -206,7 +209,7 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray, usual: float) -> float:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, languages: LanguageModel) -> ToxicityModel:
     """Fit a model to the texts whose ``doc_id`` the labels have as ``toxic`` (0 or 1), from a
     bounded sample of both kinds."""
-    sample = (sample_per_label(docs, labels, "toxic", SAMPLE_TEXTS)
+    sample = (sample_per_label(docs, labels, "toxic", SAMPLE_TEXTS, USUAL_CHARACTERS)
               .select("label", "slot", letters_of("text").alias("text")).orderBy("label", "slot", "text").toPandas())
     return train(pa.array(sample["text"], pa.string()), sample["label"].to_numpy(), languages)
 

@@ -23,16 +23,21 @@ _LOWER = bytes.maketrans(CAPITALS.encode(), CAPITALS.lower().encode())
 
 _BASE = 0x9E3779B97F4A7C13
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Words hashed together, and powers of the hash base kept for later blocks, so that a worker stays small.
+HASHED_WORDS, KEPT_POWERS = 1 << 16, 1 << 20
 
 
 def _power(kind: str, count: int) -> np.ndarray:
     """Powers of the hash base ("up") or of its inverse modulo 2**64 ("down")."""
-    if len(_powers[kind]) < count:
-        size = 1 << (count - 1).bit_length()
-        factor = np.full(size, _BASE if kind == "up" else pow(_BASE, -1, 2**64), np.uint64)
-        factor[0] = 1
-        _powers[kind] = np.cumprod(factor, dtype=np.uint64)
-    return _powers[kind][:count]
+    if len(_powers[kind]) >= count:
+        return _powers[kind][:count]
+    size = 1 << (count - 1).bit_length() if count <= KEPT_POWERS else count
+    factor = np.full(size, _BASE if kind == "up" else pow(_BASE, -1, 2**64), np.uint64)
+    factor[0] = 1
+    found = np.cumprod(factor, dtype=np.uint64)
+    if size <= KEPT_POWERS:
+        _powers[kind] = found
+    return found[:count]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -56,6 +61,16 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * _power("down", len(values) + 1)[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of spans that follow each other, some at a time."""
+    found = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), HASHED_WORDS):
+        part = slice(first, first + HASHED_WORDS)
+        begin, end = starts[first], ends[part][-1]
+        found[part] = span_hashes(data[begin:end], starts[part] - begin, ends[part] - begin)
+    return found
+
+
 @dataclass
 class TextBlock:
     """Texts of consecutive rows: their bytes, and where each row begins and ends.
@@ -86,7 +101,7 @@ class TextBlock:
 
     def hashes(self, fold: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; ``fold`` takes A to Z as a to z."""
-        return span_hashes(lower_case(self.data) if fold else self.data, self.starts, self.ends)
+        return word_hashes(lower_case(self.data) if fold else self.data, self.starts, self.ends)
 
     def count(self, characters: bytes) -> np.ndarray:
         """How many bytes of each row are one of these."""
@@ -151,9 +166,11 @@ def repeats_in_rows(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, n
     ordered = np.sort(keys)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     items = np.flatnonzero(np.isin(keys, twice)) if len(twice) else np.zeros(0, np.int64)
-    groups = keys[items].argsort()
-    again = keys[items][groups][1:] == keys[items][groups][:-1]
-    return items[groups[1:][again]], items
+    # Keys only narrow the search, as different rows can share one; row and hash decide.
+    items = items[np.lexsort((hashes[items], rows[items]))]
+    same = (rows[items][1:] == rows[items][:-1]) & (hashes[items][1:] == hashes[items][:-1])
+    grouped = np.append(False, same)[:len(items)] | np.append(same, False)[:len(items)]
+    return items[1:][same], items[grouped]
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -185,13 +202,21 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
 
 
 def map_blocks(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
-               column: str = "text", size: int = BLOCK_BYTES) -> DataFrame:
-    """Apply ``work`` to every block of rows; it returns a batch of ``schema``, or None."""
+               column: str = "text", size: int = BLOCK_BYTES, after: Callable[[], None] | None = None) -> DataFrame:
+    """Apply ``work`` to every block of rows; it returns a batch of ``schema``, or None.
+
+    Python workers live on after a task, so memory that is no longer used goes back when one ends;
+    ``after`` can free more.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, column, size):
             made = work(block)
             if made is not None and made.num_rows:
                 yield made
+            del made
+        if after:
+            after()
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)

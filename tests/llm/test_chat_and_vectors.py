@@ -48,3 +48,21 @@ def test_neighbours_are_nearly_all_found(spark):
     assert hits >= 0.9 * 10 * len(found)
     assert [number for number, _ in found[120].values()] == list(range(100, 110))
     assert neighbours.nearest(table.limit(0), table, 10).count() == 0
+
+
+def test_a_few_very_long_vectors_dont_blur_the_rest(spark):
+    random = np.random.default_rng(8)
+    values = random.normal(size=(2000, 24))
+    values[77] *= 1e4
+    values[78] *= 1e-6
+    values[500:510] *= 1e150
+    table = spark.createDataFrame([(number, vector.tolist()) for number, vector in enumerate(values)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in neighbours.nearest(table, table.where("vec_id % 50 = 3"), 20).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    exact = values[3::50] @ values.T
+    hits = 0
+    for query, scores in zip(range(3, 2000, 50), exact, strict=True):
+        scores[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 20 * len(found)

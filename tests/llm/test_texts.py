@@ -4,9 +4,12 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from rollwise.llm import bpe, language, mixing, personal_data, quality, toxicity
+from rollwise.llm import bpe, language, mixing, personal_data, quality, similar, toxicity
+from rollwise.llm.samples import sample_per_label
 from tests.llm.tables import by_id, documents, odd_documents, prose
 
 #: Function words of two languages and invented stems, enough to tell the two apart.
@@ -28,19 +31,26 @@ def test_language_of_held_out_texts(spark):
     assert all(row["lang_pred"] == langs[number - 1] and 0 < row["score"] <= 1 for number, row in found.items())
 
 
-def test_language_samples_have_parts_of_all_texts(spark):
-    texts = [f"start{n} " + "é" * 20_000 + f" middle{n} " + "é" * 20_000 + f" end{n}" for n in range(23)] + ["short"]
-    sample = language.sample_bytes(texts).decode()
-    assert all(f"start{n} " in sample and f" end{n}" in sample for n in range(23)) and "short" in sample
-    assert 0.9 * language.SAMPLE_BYTES < len(sample.encode()) < 1.01 * language.SAMPLE_BYTES
+def test_samples_have_whole_texts_and_long_ones_only_for_want_of_others(spark):
+    texts = ["wort " * 100_000, "lied " * 3, "ton", None] + ["laut " * 500] * 40
+    docs = documents(spark, texts).withColumn("kind", F.when(F.col("doc_id") == 1, "long").otherwise("any"))
+    found = {}
+    for row in sample_per_label(docs, docs.select("doc_id", "kind"), "kind", 3, 100).collect():
+        found.setdefault(row.label, []).append(row.text)
+    assert found["long"] == [texts[0]] and set(found["any"]) <= set(texts[1:]) and {texts[1], texts[2]} & set(found["any"])
     # Most documents of the language have no text or no letter, and must not take the places of those that do.
     rare = documents(spark, [None, "12 34"] * 300 + ["wort"])
     assert language.learn_languages(rare).languages == ("en",)
 
 
-def test_phrases_are_the_longest_that_the_sample_has():
-    import pyarrow as pa
+def test_texts_without_a_letter_have_no_language(spark):
+    texts = ["\u2764\ufe0f 12", "1\ufe0f\u20e3", "\u0301", "42!", "\u00e9", "a"]
+    model = language.build_model({"en": ["the shore"], "de": ["der strand"]})
+    found = by_id(language.predict_language(documents(spark, texts), model))
+    assert [found[number]["lang_pred"] == "und" for number in range(1, 7)] == [True] * 4 + [False] * 2
+
 
+def test_phrases_are_the_longest_that_the_sample_has():
     model = language.build_model({"x": ["abcabd"], "y": ["zzz"]})
     # abcab, ca, b, and q, which no sample has; then nothing.
     assert model.phrases(pa.array(["abcabcabq", "", None]))[:, 0].tolist() == [3, 0, 0]
@@ -70,6 +80,26 @@ def test_quality_figures_and_verdicts(spark):
     assert last["base_failed"]
 
 
+def plain_figures(text):
+    """Counts by one rule after the other, for one text alone."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(words[start:start + 3]) for start in range(len(words) - 2)]
+    repeated = {start + place for start, window in enumerate(windows) if windows.count(window) > 1 for place in range(3)}
+    return {"n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")),
+            "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(repeated)}
+
+
+def test_quality_figures_dont_depend_on_other_texts():
+    random = np.random.default_rng(12)
+    letters = [*"ab-}{~é|#\n\n\n  ", "x y"]
+    texts = ["".join(random.choice(letters, random.integers(0, 12))) for _ in range(30_000)]
+    texts[45], texts[125], texts[200] = "-", "}", None
+    found = quality.text_figures(pa.array(texts))
+    for number, text in enumerate(texts):
+        assert {name: found[name][number] for name in plain_figures(text)} == plain_figures(text), (number, text)
+
+
 def plain_entities(text):
     """The patterns as they stand, with all their backtracking."""
     def luhn(digits):
@@ -149,6 +179,15 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert mixed.columns == docs.columns and mixed.count() == sum(row.copies for row in rows)
 
 
+def test_columns_named_like_helpers_are_kept(spark):
+    names = ("_terms", "_text", "_id", "_stays", "label", "hash", "row", "copies", "target")
+    docs = documents(spark, [prose(1, 60), prose(1, 60), "mail a@b.example"])  # an address made up for the test
+    docs = docs.withColumns({name: F.lit("kept") for name in names})
+    for job in (personal_data.redact_documents, similar.keep_one_of_each, quality.keep_good, mixing.mix_sources):
+        result = job(docs)
+        assert result.columns == docs.columns and {row[name] for row in result.collect() for name in names} <= {"kept"}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     count, path = docs.count(), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
