@@ -29,6 +29,9 @@ from rollwise.llm.words import map_blocks, mix, ngram_hashes, pack, repeats_in_r
 from rollwise.session import checkpoint_dir
 
 FAMILY, LEAF, TREE_GROUPS, COARSE = 20_000, 32, 128, 4
+#: Sets from this size on are counted by more groups too: their counts by ``TREE_GROUPS`` are so even
+#: that any two long texts would pass the bound.
+LONG, LONG_GROUPS = 1_500, 2_048
 BLOCK_BYTES = 4 << 20
 #: Sets must share more groups than this only if they can't share fewer; it fits seven bits.
 MOST_NEEDED = 127
@@ -80,6 +83,20 @@ def _group_counts(rows: np.ndarray, hashes: np.ndarray, count: int) -> pa.Array:
     return pack(np.minimum(counts, MOST_COUNTED).astype(np.uint16), np.arange(count + 1) * TREE_GROUPS)
 
 
+def _long_counts(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Tokens of each long set in each of ``LONG_GROUPS`` groups, packed; empty for others, and where a byte can't hold a count."""
+    long = np.flatnonzero(sizes >= LONG)
+    place = np.full(len(sizes), -1)
+    place[long] = np.arange(len(long))
+    used = place[rows] >= 0
+    groups = (mix(hashes[used]) % np.uint64(LONG_GROUPS)).astype(np.int64)
+    counts = np.bincount(place[rows[used]] * LONG_GROUPS + groups, minlength=len(long) * LONG_GROUPS).reshape(-1, LONG_GROUPS)
+    told = counts.max(axis=1, initial=0) <= np.iinfo(np.uint8).max
+    widths = np.zeros(len(sizes), np.int64)
+    widths[long[told]] = LONG_GROUPS
+    return pack(counts[told].astype(np.uint8).ravel(), np.append(0, np.cumsum(widths)))
+
+
 def _group_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, classes: np.ndarray,
                 percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A key for the content of each group of each set, as seen in these classes, and its row.
@@ -170,8 +187,8 @@ class CountTree:
     Groups are also added up by ``COARSE``, which gives a weaker bound at less work.
     """
 
-    def __init__(self, points: np.ndarray, counts: np.ndarray, sizes: np.ndarray, percent: int):
-        self.counts, self.sizes, self.percent = counts, sizes, percent
+    def __init__(self, points: np.ndarray, counts: np.ndarray, sizes: np.ndarray, percent: int, long_counts: list[bytes]):
+        self.counts, self.sizes, self.percent, self.long_counts = counts, sizes, percent, long_counts
         self.coarse = counts.reshape(len(counts), -1, COARSE).sum(axis=2, dtype=counts.dtype)
         self.points = points[np.lexsort((*self.coarse[points].T[:3], sizes[points]))]
         self.ordered = self.coarse[self.points]
@@ -193,10 +210,20 @@ class CountTree:
         found = self.points[places]
         passed = self._passes(self.ordered[places], self.coarse[point], size, self.sizes[found])
         found = found[passed]
-        return found[self._passes(self.counts[found], self.counts[point], size, self.sizes[found])]
-
-
-def link_family(sizes: np.ndarray, counts: np.ndarray, differences: list[np.ndarray] | None, percent: int) -> np.ndarray:
+        found = found[self._passes(self.counts[found], self.counts[point], size, self.sizes[found])]
+        own = np.frombuffer(self.long_counts[point], np.uint8)
+        if not len(own):
+            return found
+        stays = np.ones(len(found), bool)
+        for place, other in enumerate(found):
+            if theirs := self.long_counts[other]:
+                bound = int(np.minimum(own, np.frombuffer(theirs, np.uint8)).sum())
+                stays[place] = (100 + self.percent) * bound >= self.percent * (size + self.sizes[other])
+        return found[stays]
+
+
+def link_family(sizes: np.ndarray, counts: np.ndarray, long_counts: list[bytes], differences: list[np.ndarray] | None,
+                percent: int) -> np.ndarray:
     """For each set, the first set of its component; every link between the sets counts.
 
     Without ``differences``, all pairs that pass the bound count as linked.
@@ -205,10 +232,11 @@ def link_family(sizes: np.ndarray, counts: np.ndarray, differences: list[np.ndar
     differences = differences if (verify := differences is not None) else [np.zeros(0, np.uint64)] * len(sizes)
     lengths = np.array([len(each) for each in differences])
     tokens, numbers = np.unique(np.concatenate(differences), return_inverse=True)
+    numbers = numbers.astype(np.int32)
     ends = np.cumsum(lengths)
     leaders, is_open, marked = np.arange(len(sizes)), np.ones(len(sizes), bool), np.zeros(len(tokens) + 1, np.int64)
     left = len(sizes)
-    tree = CountTree(np.arange(left), counts, sizes, percent)
+    tree = CountTree(np.arange(left), counts, sizes, percent, long_counts)
     for leader in range(len(sizes)):
         if not is_open[leader]:
             continue
@@ -217,7 +245,7 @@ def link_family(sizes: np.ndarray, counts: np.ndarray, differences: list[np.ndar
         waiting = [leader]
         while waiting and left:
             if 2 * left < len(tree.points):
-                tree = CountTree(np.flatnonzero(is_open), counts, sizes, percent)
+                tree = CountTree(np.flatnonzero(is_open), counts, sizes, percent, long_counts)
             point = waiting.pop()
             near = tree.near(point, is_open)
             if not len(near):
@@ -271,14 +299,15 @@ def _label_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
         sizes, ids = _set_ids(rows, hashes, batch.num_rows)
         return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
                                            "n_shingles": sizes, "set_id": ids,
-                                           "counts": _group_counts(rows, hashes, batch.num_rows)})
+                                           "counts": _group_counts(rows, hashes, batch.num_rows),
+                                           "long_counts": _long_counts(rows, hashes, sizes)})
 
     measured = map_blocks(plain.withColumn("text_hash", F.xxhash64("text")), measure,
-                          "doc_id long, text_hash long, n_shingles long, set_id long, counts binary").checkpoint()
+                          "doc_id long, text_hash long, n_shingles long, set_id long, counts binary, long_counts binary").checkpoint()
     families = _candidate_families(map_blocks(plain, lambda batch: _signatures(batch, size, percent, buckets),
                                               "bucket int, keys binary, sets binary, needs binary", size=BLOCK_BYTES))
     rough = measured.join(families, F.col("set_id") == F.col("node")).select(
-        "set_id", "family", F.col("n_shingles").alias("size"), "counts", F.lit(None).cast("binary").alias("difference"))
+        "set_id", "family", F.col("n_shingles").alias("size"), "counts", "long_counts", F.lit(None).cast("binary").alias("difference"))
     families = _link_families(rough.dropDuplicates(["set_id"]), families, percent).withColumnRenamed("label", "family")
     differences = _differences(plain, measured, families, size)
     verified = _link_families(differences, families, percent)
@@ -313,10 +342,11 @@ def _differences(plain: DataFrame, measured: DataFrame, families: DataFrame, siz
         bounds = np.append(0, np.cumsum(np.bincount(owners[order], minlength=batch.num_rows)))
         table = pa.RecordBatch.from_pydict({"set_id": batch.column("set_id"), "family": batch.column("family"), "size": sizes,
                                             "counts": _group_counts(rows, hashes, batch.num_rows),
+                                            "long_counts": _long_counts(rows, hashes, sizes),
                                             "difference": pack(tokens[order], bounds)})
         return table.filter(pa.array(ids == batch.column("set_id").to_numpy()))
 
-    return map_blocks(texts.join(firsts, "family"), compare, "set_id long, family long, size long, counts binary, difference binary")
+    return map_blocks(texts.join(firsts, "family"), compare, "set_id long, family long, size long, counts binary, long_counts binary, difference binary")
 
 
 def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
@@ -331,7 +361,7 @@ def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFr
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
     dealt = (sets.join(parts, F.col("family") == F.col("of_family"), "left")
              .withColumn("own", F.coalesce(own, F.lit(0))).withColumn("other", F.explode(other))
-             .select("set_id", "size", "counts", "difference", "family", F.least("own", "other").alias("one"),
+             .select("set_id", "size", "counts", "long_counts", "difference", "family", F.least("own", "other").alias("one"),
                      F.greatest("own", "other").alias("two")))
 
     def link(table: pa.Table) -> pa.Table:
@@ -340,6 +370,7 @@ def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFr
         known = table.column("difference").null_count == 0
         leaders = link_family(
             table.column("size").to_numpy(), unpack(table.column("counts"), np.uint16).reshape(-1, TREE_GROUPS),
+            table.column("long_counts").to_pylist(),
             [np.frombuffer(each, np.uint64) for each in table.column("difference").to_pylist()] if known else None, percent)
         linked = leaders != np.arange(len(ids))
         return pa.Table.from_pydict({"a": ids[linked], "b": ids[leaders[linked]]})

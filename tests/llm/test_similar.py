@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from rollwise.llm import similar
 from rollwise.llm.similar import keep_one_of_each, similar_documents
 from tests.llm.tables import by_id, documents, odd_documents, prose
 
@@ -50,6 +53,21 @@ def test_large_families_in_blocks(spark, monkeypatch):
     assert {n: (row["n_shingles"], row["component_id"]) for n, row in found.items()} == components(texts, 4, 85)
 
 
+def test_long_texts_part_by_finer_counts(spark, monkeypatch):
+    monkeypatch.setattr("rollwise.llm.similar.LONG", 60)
+    texts = near_copies()
+    found = by_id(similar_documents(documents(spark, texts), 4, 85))
+    assert {n: (row["n_shingles"], row["component_id"]) for n, row in found.items()} == components(texts, 4, 85)
+    random.seed(1)
+    tokens = [np.array([random.getrandbits(64) for _ in range(5000)], np.uint64) for _ in range(2)]
+    rows, hashes = np.repeat([0, 1], 5000), np.concatenate(tokens)
+    sizes = np.array([5000, 5000])
+    counts = similar.unpack(similar._group_counts(rows, hashes, 2), np.uint16).reshape(2, -1)
+    fine = similar._long_counts(rows, hashes, sizes).to_pylist()
+    assert similar.link_family(sizes, counts, [b"", b""], None, 80).tolist() == [0, 0]
+    assert similar.link_family(sizes, counts, fine, None, 80).tolist() == [0, 1]
+
+
 def test_one_row_of_each_component_stays_when_ids_repeat(spark):
     one, two, three = prose(1, 60), prose(2, 60), prose(3, 60)
     rows = [(1, one), (1, one), (1, f"{one} end"), (2, one), (2, two), (None, three), (None, three), (None, f"{three} end"),
