@@ -55,6 +55,15 @@ def daily_rollup(wagers: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
             .select(*DAILY_COLUMNS))
 
 
+def add_up_days(daily: DataFrame) -> DataFrame:
+    """Daily totals that may have several rows for a day, as rows of ``daily_rollup``."""
+    kinds = dict(daily.dtypes)
+    return (daily.groupBy("aggregated_at", *DAILY_KEYS)
+            .agg(F.max("requested_exchange_rate").alias("requested_exchange_rate"),
+                 *[F.sum(c).cast(kinds[c]).alias(c) for c in ("ggr", "bet", "bet_count")])
+            .select(*DAILY_COLUMNS))
+
+
 def monthly_activity(daily: DataFrame) -> DataFrame:
     """One row per player and active month with the first and the previous active month."""
     months = daily.select("gp_id", month_start("aggregated_at").alias("month")).distinct()

@@ -122,6 +122,16 @@ def new_user_retention(plays: DataFrame, offsets: Sequence[int] = RETENTION_OFFS
     return retention_flags(plays, offsets, fan_out=True)
 
 
+def plays_that_matter(plays: DataFrame, offsets: Sequence[int] = RETENTION_OFFSETS) -> DataFrame:
+    """Plays that retention can still depend on: up to the last offset after a player's first play of a game.
+
+    A play that turns up late can only move a first play earlier, so later plays never matter again.
+    """
+    known = _known(plays).select(*COHORT_COLUMNS)
+    until = known.groupBy(PLAYER, GAME).agg(add_days(F.min(TS), max(offsets)).alias("_until"))
+    return known.join(until, [PLAYER, GAME]).where(F.col(TS) <= F.col("_until")).select(*COHORT_COLUMNS)
+
+
 def retention_flags_per_first_play(plays: DataFrame, offsets: Sequence[int] = RETENTION_OFFSETS) -> DataFrame:
     """Exact-time return flags with one row per first-play row, for rate calculations."""
     return retention_flags(plays, offsets, fan_out=False)

@@ -15,8 +15,8 @@ from rollwise.functions.columns import day_start
 from rollwise.operators import activity, cleaning, epidemic, retention
 from rollwise.session import apply_recommended_conf, new_run_dir
 from rollwise.sources import tables
-from rollwise.streaming.maintained import MaintainedTable
-from rollwise.streaming.refresh import last_load, refresh_loaded_until
+from rollwise.streaming.maintained import KeyState, MaintainedTable
+from rollwise.streaming.refresh import last_load, refresh_loaded_until, take_in_new_files
 
 RETENTION_TABLE = "new_user_retention"
 ACTIVITY_TABLE = "user_activity_daily"
@@ -25,23 +25,24 @@ VACCINATION_TABLE = "running_vaccinations"
 CLEAN_SALES_TABLE = "parcel_sales_clean"
 
 
-def retention_table(spark: SparkSession, root: str | None = None) -> MaintainedTable:
-    """Retention of new players, keyed by (player, game): a player's rows only affect that player."""
-    return MaintainedTable(spark, RETENTION_TABLE, retention.new_user_retention, ["gp_id", "game_type"],
-                           root or new_run_dir(spark, RETENTION_TABLE))
+def retention_table(spark: SparkSession, root: str | None = None, **options) -> MaintainedTable:
+    """Retention of new players, keyed by (player, game): only the plays of the first weeks are kept of each."""
+    state = KeyState(retention.plays_that_matter, retention.plays_that_matter, retention.new_user_retention)
+    return MaintainedTable(spark, RETENTION_TABLE, state, ["gp_id", "game_type"], root or new_run_dir(spark, RETENTION_TABLE), **options)
 
 
-def activity_table(spark: SparkSession, root: str | None = None, since: str = activity.DEFAULT_SINCE
-                   ) -> MaintainedTable:
-    """Daily player totals with lifecycle labels, keyed by player (labels use the whole history)."""
-    return MaintainedTable(spark, ACTIVITY_TABLE, lambda rows: activity.user_activity(rows, since), ["gp_id"],
-                           root or new_run_dir(spark, ACTIVITY_TABLE))
+def activity_table(spark: SparkSession, root: str | None = None, since: str = activity.DEFAULT_SINCE,
+                   **options) -> MaintainedTable:
+    """Daily player totals with lifecycle labels, keyed by player, whose daily totals are kept in place of wagers."""
+    state = KeyState(lambda rows: activity.daily_rollup(rows, since), activity.add_up_days, activity.label_daily)
+    return MaintainedTable(spark, ACTIVITY_TABLE, state, ["gp_id"], root or new_run_dir(spark, ACTIVITY_TABLE), **options)
 
 
 def daily_rollup_table(spark: SparkSession, root: str | None = None, since: str = activity.DEFAULT_SINCE
                        ) -> MaintainedTable:
     """Daily wager totals keyed by (player, day): a late row only re-adds its own day."""
-    return MaintainedTable(spark, DAILY_ROLLUP_TABLE, lambda rows: activity.daily_rollup(rows, since),
+    state = KeyState(lambda rows: activity.daily_rollup(rows, since), activity.add_up_days, lambda rows: rows)
+    return MaintainedTable(spark, DAILY_ROLLUP_TABLE, state,
                            {"gp_id": F.col("gp_id"), "aggregated_at": day_start("aggregated_at")},
                            root or new_run_dir(spark, DAILY_ROLLUP_TABLE))
 
@@ -95,6 +96,25 @@ def activity_incremental_refresh(spark: SparkSession, folder: str, root: str | N
     return _catch_up(activity_table(spark, root), tables.wager_stats(spark, folder), until)
 
 
+def player_tables_catch_up(spark: SparkSession, folder: str, root: str | None = None, buckets: int = 16) -> DataFrame:
+    """Hourly job: bring the retention and the activity table stored at ``root`` up to date, and report their state.
+
+    A run takes in the source files that came since the last successful one, so rows that arrive late or
+    twice count as they do in a full run. Each table is published on its own when it's done; if a
+    run fails, the next one goes on from there. Returns each table's source rows, latest loaded time and stored rows.
+    """
+    apply_recommended_conf(spark)
+    root = (root or new_run_dir(spark, "player_tables")).rstrip("/")
+    jobs = [(retention_table, RETENTION_TABLE, "game_sessions"), (activity_table, ACTIVITY_TABLE, "wager_stats")]
+    reports = []
+    for make, name, source in jobs:
+        table = make(spark, f"{root}/{name}", buckets=buckets, keep_batches=False)
+        take_in_new_files(table, folder, source)
+        reports.append((name, table.manifest().source_rows, table.watermark(), table.publish().count()))
+    return (spark.createDataFrame(reports, "table_name string, source_rows long, loaded_through string, stored_rows long")
+            .withColumn("loaded_through", F.col("loaded_through").cast("timestamp_ntz")))
+
+
 def _consume(table: MaintainedTable, stream: DataFrame) -> DataFrame:
     # The stream's position is kept beside the table, so a later run on the same root goes on from there.
     query = table.keep_fresh(stream, f"{table.root}/checkpoint", trigger={"availableNow": True})

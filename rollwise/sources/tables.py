@@ -2,8 +2,8 @@
 
 Each input table is one Parquet dataset named after the table inside a folder. Reading
 with a declared schema means a file with a drifted schema fails at the scan instead of
-producing silently different types further down. Stray spaces around a file's column
-names are dropped.
+producing silently different types further down. Sale files may have stray spaces around
+column names, which are dropped.
 """
 
 from __future__ import annotations
@@ -45,12 +45,27 @@ WAGER_STATS = _schema(
     ("ggr", T.DecimalType(18, 2)), ("bet", T.DecimalType(18, 2)), ("bet_count", _L),
     ("loaded_at", _TS))
 
+SALE_IMPORTS = _schema(
+    ("line_no", _L), *((name, _S) for name in (
+        "UniqueID", "ParcelID", "LandUse", "PropertyAddress", "SaleDate", "SalePrice", "LegalReference", "SoldAsVacant",
+        "OwnerName", "OwnerAddress", "Acreage", "TaxDistrict", "TotalValue", "YearBuilt", "Bedrooms")))
+
+PERMITS = _schema(("permit_id", _L), ("address", _S), ("issued_at", _TS), ("work", _S), ("declared_cost", T.DecimalType(18, 2)))
+
+PLAYER_LOGINS = _schema(("gp_id", _L), ("device_id", _S), ("logged_in_at", _TS))
+
+#: Tables whose column names may have spaces around them.
+SPACED_NAMES = ("parcel_sales", "sale_imports")
+
 SCHEMAS: dict[str, T.StructType] = {
     "case_reports": CASE_REPORTS,
     "vaccination_reports": VACCINATION_REPORTS,
     "parcel_sales": PARCEL_SALES,
     "game_sessions": GAME_SESSIONS,
     "wager_stats": WAGER_STATS,
+    "sale_imports": SALE_IMPORTS,
+    "permits": PERMITS,
+    "player_logins": PLAYER_LOGINS,
 }
 
 
@@ -61,6 +76,8 @@ def table_path(folder: str, name: str) -> str:
 
 def _stored_schema(spark: SparkSession, folder: str, name: str) -> T.StructType:
     """The declared schema of table ``name`` under the column names in its files, stray spaces included."""
+    if name not in SPACED_NAMES:
+        return SCHEMAS[name]
     try:
         columns = spark.read.parquet(table_path(folder, name)).columns
     except AnalysisException:  # no file yet
@@ -75,6 +92,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(stored).parquet(table_path(folder, name)).toDF(*SCHEMAS[name].names)
 
 
+def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Read some files of input table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read input table ``name`` as a file stream, oldest files first.
 
@@ -106,5 +128,17 @@ def game_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "game_sessions")
 
 
+def sale_imports(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sale_imports")
+
+
+def permits(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "permits")
+
+
+def player_logins(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "player_logins")
+
+
 def wager_stats(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "wager_stats")

@@ -4,20 +4,27 @@ A ``MaintainedTable`` pairs a *definition* (a DataFrame -> DataFrame function ov
 source rows) with a *key*: source rows that share a key value only ever affect result
 rows with that key value. Player-level reports are keyed by player, the cleaned sales
 by parcel, running vaccination totals by location. That property lets a refresh
-recompute only the keys a batch touches, from their full history, and replace exactly
-their stored rows, however late the rows arrive.
+recompute only the keys a batch touches and replace exactly their stored rows, however
+late the rows arrive.
+
+What a key's earlier rows still matter for is its *state*. A ``KeyState`` says how rows are
+reduced to it, how old state and new rows combine, and how the result follows from it; a
+player's daily totals, for example, take the place of all wagers. Without one, the state is all
+source rows. A refresh reads its batch and the state of the buckets it touches, never the
+batches before.
 
 Storage layout under ``root`` (a folder on the cluster's shared storage):
 
-* ``history/bucket=<b>/batch=<id>/`` holds every source row received, bucketed by a
-  hash of the key. A batch is written with dynamic partition overwrite, so delivering
-  the same batch id twice replaces its rows instead of adding them again.
-* ``data/bucket=<b>/version=<n>/`` holds the result rows of bucket ``b`` as written by
-  refresh ``n``. A refresh writes new versions of the buckets it touches only.
-* ``manifest/refresh=<n>/`` is a one-file table of (bucket, version) pairs and the id of the
-  batch taken in. Writing it is the commit point: readers use the highest complete manifest,
-  so each refresh is published at once, and a failed refresh leaves the previous one in
-  place. History of a batch that no manifest names is ignored.
+* ``state/bucket=<b>/version=<v>/`` and ``data/bucket=<b>/version=<v>/`` hold the state and the
+  result rows of bucket ``b``, by a hash of the key. Each attempt to refresh has a version of its own and
+  writes the buckets it touches only.
+* ``batches/<v>/`` holds the rows of a refresh as they were delivered. They are read only
+  when a batch is delivered again, to work out the keys of both deliveries anew without the first.
+  A table whose source keeps its own files can do without (``keep_batches=False``).
+* ``files/<v>/`` lists the source files that a refresh took in, for tables that follow files.
+* ``manifest/refresh=<n>/`` is a one-file table of all that is valid after refresh ``n``. Writing it is
+  the commit point: readers use the newest one, so each refresh is published at once, and a failed
+  refresh leaves the previous one in place. Nothing that no manifest names is ever read.
 
 A catalog view named after the table is repointed after each commit, so every session that
 shares the catalog reads the latest refresh by that name.
@@ -25,9 +32,11 @@ shares the catalog reads the latest refresh by that name.
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,62 +48,72 @@ from rollwise.sources.staging import define_view
 
 Definition = Callable[[DataFrame], DataFrame]
 
-_BUCKET_IN_PATH = re.compile(r"/bucket=(\d+)/")
+_REFRESH_IN_PATH = re.compile(r"/refresh=(\d+)/")
+_MANIFEST = "bucket int, batch string, version string, about string"
+
+
+@dataclass(frozen=True)
+class KeyState:
+    """What is kept of a key's rows. For any rows a and b, ``combine(reduce(a) + reduce(b))`` must equal ``reduce(a + b)``."""
+
+    reduce: Definition
+    combine: Definition
+    result: Definition
+
 
+@dataclass(frozen=True)
+class Manifest:
+    """A committed refresh.
 
-class Manifest(NamedTuple):
-    """A committed refresh: its number, each bucket's version, the source position, the batches taken in."""
+    ``versions`` has the version of each bucket, ``batches`` that of each batch taken in, and
+    ``source_rows`` the number of rows in them.
+    """
 
     refresh: int = 0
-    versions: dict[int, int] = {}
+    versions: dict[int, str] = field(default_factory=dict)
+    batches: dict[str, str] = field(default_factory=dict)
     watermark: str | None = None
-    batches: frozenset[str] = frozenset()
+    source_rows: int = 0
+    columns: str | None = None
 
 
 class MaintainedTable:
     """A stored, keyed query result with full, keyed and streaming refresh.
 
     Creating the object reads and writes nothing: the first refresh does the load. With
-    ``recompute_all`` a refresh recomputes every key from the stored history, for definitions
-    that also read other tables, whose rows may have changed for any key.
+    ``recompute_all`` a refresh recomputes every key from the stored state, for definitions
+    that also read other tables, whose rows may have changed for any key. More ``buckets`` let a
+    small batch read and rewrite less of a large table; a table keeps the number it began with.
     """
 
-    def __init__(self, spark: SparkSession, name: str, definition: Definition,
+    def __init__(self, spark: SparkSession, name: str, definition: Definition | KeyState,
                  key: Mapping[str, Column] | list[str], root: str, buckets: int = 16,
-                 recompute_all: bool = False):
+                 recompute_all: bool = False, keep_batches: bool = True):
         self.spark = spark
         self.name = name
-        self.definition = definition
-        if isinstance(key, Mapping):
-            self.key = dict(key)
-        else:
-            self.key = {k: F.col(k) for k in key}
+        self.state = (definition if isinstance(definition, KeyState)
+                      else KeyState(lambda rows: rows, lambda rows: rows, definition))
+        self.key = dict(key) if isinstance(key, Mapping) else {k: F.col(k) for k in key}
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.recompute_all = recompute_all
-        self._state: Manifest | None = None
-        self._source_schema: T.StructType | None = None
-        self._result_schema: T.StructType | None = None
-
-    # -- locations -------------------------------------------------------------------
-    @property
-    def _history_root(self) -> str:
-        return f"{self.root}/history"
-
-    @property
-    def _data_root(self) -> str:
-        return f"{self.root}/data"
-
-    @property
-    def _manifest_root(self) -> str:
-        return f"{self.root}/manifest"
+        self.keep_batches = keep_batches
+        self._known: Manifest | None = None
 
+    # -- keys and buckets --------------------------------------------------------------
     def _bucket_of(self, cols: list[Column]) -> Column:
         return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
 
-    def _keyed_source(self, rows: DataFrame) -> DataFrame:
-        """Source rows with the bucket of their key."""
-        return rows.withColumn("bucket", self._bucket_of(list(self.key.values())))
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        """The distinct key values of source or state rows, under the names of the key, with their bucket."""
+        keys = rows.select(*[c.alias(k) for k, c in self.key.items()]).distinct()
+        return keys.withColumn("bucket", self._bucket_of([F.col(k) for k in self.key]))
+
+    def _of_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """State rows that have one of these keys (``left_semi``), or that don't (``left_anti``)."""
+        named = rows.withColumns({f"_k_{k}": c for k, c in self.key.items()})
+        wanted = keys.select(*[F.col(k).alias(f"_k_{k}") for k in self.key])
+        return null_safe_join(named, wanted, [f"_k_{k}" for k in self.key], how).drop(*[f"_k_{k}" for k in self.key])
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows grouped by bucket before a partitioned write, so a write makes few files.
@@ -110,110 +129,75 @@ class MaintainedTable:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(spread))
         return rows.repartition(parts, F.col("bucket"), salt)
 
-    def _source_keys(self, rows: DataFrame) -> DataFrame:
-        """Source rows with their key values as ``_k_<name>`` columns."""
-        return rows.withColumns({f"_k_{k}": c for k, c in self.key.items()})
-
-    def _keyed_result(self, rows: DataFrame) -> DataFrame:
-        """Result rows with the bucket of their key (the key columns carry the same names)."""
-        return rows.withColumn("bucket", self._bucket_of([F.col(k) for k in self.key]))
-
-    # -- manifest --------------------------------------------------------------------
-    def _manifest(self) -> Manifest:
+    # -- manifest ----------------------------------------------------------------------
+    def manifest(self) -> Manifest:
         """The latest committed refresh, as this object last knew it."""
-        if self._state is None:
-            self._state = self._read_manifest()
-        return self._state
+        if self._known is None:
+            self._known = self._read_manifest()
+        return self._known
 
     def _read_manifest(self) -> Manifest:
+        place = f"{self.root}/manifest"
         try:
-            manifests = self.spark.read.parquet(self._manifest_root)
+            files = self.spark.read.schema(_MANIFEST).parquet(place).inputFiles()
         except AnalysisException:
             return Manifest()
-        latest = manifests.agg(F.max("refresh"), F.collect_set("batch")).first()
-        if latest[0] is None:
+        latest = max((int(found[1]) for found in map(_REFRESH_IN_PATH.search, files) if found), default=0)
+        if not latest:
             return Manifest()
-        rows = manifests.where(F.col("refresh") == latest[0]).select("bucket", "version", "watermark").collect()
-        versions = {int(r["bucket"]): int(r["version"]) for r in rows if r["bucket"] >= 0}
-        return Manifest(int(latest[0]), versions, rows[0]["watermark"], frozenset(latest[1]))
+        rows = self.spark.read.schema(_MANIFEST).parquet(f"{place}/refresh={latest}").collect()
+        about = json.loads(next(row.about for row in rows if row.about))
+        return Manifest(latest, {row.bucket: row.version for row in rows if row.bucket is not None},
+                        {row.batch: row.version for row in rows if row.batch is not None}, **about)
 
     def watermark(self) -> str | None:
         """The source position recorded by the latest refresh (for loaded-time refreshes)."""
-        return self._manifest().watermark
-
-    def _commit(self, versions: dict[int, int], batch_id: str, watermark: str | None) -> DataFrame:
-        before = self._manifest()
-        refresh = before.refresh + 1
-        # A placeholder row (bucket -1) keeps an empty table's manifest non-empty.
-        rows = [(b, v, watermark, batch_id) for b, v in sorted(versions.items())] or [(-1, refresh, watermark, batch_id)]
-        (self.spark.createDataFrame(rows, "bucket int, version int, watermark string, batch string").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self._manifest_root}/refresh={refresh}"))
-        self._state = Manifest(refresh, dict(versions), watermark, before.batches | {batch_id})
+        return self.manifest().watermark
+
+    def _commit(self, new: Manifest) -> DataFrame:
+        about = {name: getattr(new, name) for name in ("watermark", "source_rows", "columns")}
+        rows = [(None, None, None, json.dumps(about)), *((bucket, None, version, None) for bucket, version in new.versions.items()),
+                *((None, batch, version, None) for batch, version in new.batches.items())]
+        (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.root}/manifest/refresh={new.refresh}"))
+        self._known = new
         return self.publish()
 
-    def _buckets_written(self, version: int) -> set[int]:
+    # -- stored rows -------------------------------------------------------------------
+    def _write(self, rows: DataFrame, kind: str, version: str) -> None:
+        (self._clustered(rows.withColumn("version", F.lit(version)))
+         .write.mode("append").partitionBy("bucket", "version").parquet(f"{self.root}/{kind}"))
+
+    def _stored(self, kind: str, versions: Mapping[int, str], schema: T.StructType) -> DataFrame:
+        """Rows of these versions of buckets, with their bucket. Buckets without rows have no folder and are left out."""
+        whole = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("version", T.StringType())])
+        if not versions:
+            return self.spark.createDataFrame([], whole).drop("version")
+        folders = ",".join(f"bucket={b}/version={v}" for b, v in sorted(versions.items()))
         try:
-            files = (self.spark.read.schema(self._data_schema()).option("basePath", self._data_root)
-                     .parquet(f"{self._data_root}/bucket=*/version={version}").inputFiles())
+            return (self.spark.read.schema(whole).option("basePath", f"{self.root}/{kind}")
+                    .parquet(f"{self.root}/{kind}/{{{folders}}}").drop("version"))
         except AnalysisException:
-            return set()
-        return {int(m.group(1)) for m in (_BUCKET_IN_PATH.search(f) for f in files) if m}
-
-    # -- schemas ---------------------------------------------------------------------
-    def _history_schema(self) -> T.StructType:
-        if self._source_schema is None:
-            self._source_schema = T.StructType(
-                [f for f in self.spark.read.parquet(self._history_root).schema.fields
-                 if f.name not in ("bucket", "batch")])
-        return T.StructType([*self._source_schema.fields, T.StructField("bucket", T.IntegerType()),
-                             T.StructField("batch", T.StringType())])
-
-    def _data_schema(self) -> T.StructType:
-        if self._result_schema is None:
-            empty = self.spark.createDataFrame([], self._history_schema()).drop("bucket", "batch")
-            self._result_schema = self.definition(empty).schema
-        return T.StructType([*self._result_schema.fields, T.StructField("bucket", T.IntegerType()),
-                             T.StructField("version", T.IntegerType())])
-
-    def _history(self, batch_id: str, buckets=None) -> DataFrame:
-        """Source rows of this batch and of those committed, of the given buckets only when named.
-
-        Naming the buckets (or reading one batch) lists only those folders, not every
-        batch folder of the whole history.
-        """
-        reader = self.spark.read.schema(self._history_schema()).option("basePath", self._history_root)
-        paths = [self._history_root] if buckets is None else [f"{self._history_root}/bucket={b}" for b in sorted(buckets)]
-        return reader.parquet(*paths).where(F.col("batch").isin(sorted(self._manifest().batches | {batch_id})))
-
-    def _history_batch(self, batch_id: str) -> DataFrame:
-        return (self.spark.read.schema(self._history_schema()).option("basePath", self._history_root)
-                .parquet(f"{self._history_root}/bucket=*/batch={batch_id}"))
-
-    # -- reading ---------------------------------------------------------------------
-    def _read_buckets(self, mapping: dict[int, int], buckets=None) -> DataFrame | None:
-        chosen = sorted(b for b in mapping if buckets is None or b in buckets)
-        if not chosen:
-            return None
-        paths = [f"{self._data_root}/bucket={b}/version={mapping[b]}" for b in chosen]
-        return (self.spark.read.schema(self._data_schema()).option("basePath", self._data_root)
-                .parquet(*paths).drop("version"))
+            return self.spark.createDataFrame([], whole).drop("version")
+
+    def _columns(self) -> T.StructType:
+        if self.manifest().columns is None:
+            raise ValueError(f"{self.name} has had no refresh yet")
+        return T.StructType.fromJson(json.loads(self.manifest().columns))
 
     def read(self) -> DataFrame:
         """The rows of the latest committed refresh, also one that another session ran."""
-        self._state = self._read_manifest()
-        stored = self._read_buckets(self._state.versions)
-        if stored is None:
-            return self.spark.createDataFrame([], self._data_schema()).drop("bucket", "version")
-        return stored.drop("bucket")
+        self._known = self._read_manifest()
+        return self._stored("data", self._known.versions, self._columns()).drop("bucket")
 
     def publish(self) -> DataFrame:
         """Point the catalog view at the stored files of the latest refresh."""
-        versions = self._manifest().versions
-        columns = self._data_schema().fields[:-2]
-        if versions:
-            folders = ",".join(f"bucket={b}/version={v}" for b, v in sorted(versions.items()))
+        columns = self._columns()
+        files = self._stored("data", self.manifest().versions, columns).inputFiles()
+        if files:
+            folders = ",".join(sorted({re.search(r"bucket=\d+/version=[^/]+", file)[0] for file in files}))
             names = ", ".join(f"`{c.name}`" for c in columns)
-            define_view(self.spark, self.name, f"SELECT {names} FROM parquet.`{self._data_root}/{{{folders}}}`")
+            define_view(self.spark, self.name, f"SELECT {names} FROM parquet.`{self.root}/data/{{{folders}}}`")
         else:
             nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns)
             define_view(self.spark, self.name, f"SELECT {nulls} WHERE false")
@@ -223,63 +207,68 @@ class MaintainedTable:
         """The published view: the table as of the latest committed refresh."""
         return self.spark.table(self.name)
 
-    # -- refreshing ------------------------------------------------------------------
-    def _append_history(self, rows: DataFrame, batch_id: str) -> None:
-        if self._source_schema is None and self._manifest().refresh == 0:
-            self._source_schema = rows.schema
-        (self._clustered(self._keyed_source(rows).withColumn("batch", F.lit(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch").parquet(self._history_root))
+    # -- refreshing --------------------------------------------------------------------
+    def _delivered(self, versions: list[str], schema: T.StructType) -> DataFrame:
+        """The rows of these refreshes as they were delivered."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/batches/{{{','.join(versions)}}}")
 
-    def refresh(self, rows: DataFrame, batch_id: str, watermark: str | None = None) -> DataFrame:
+    def files_taken(self) -> DataFrame | None:
+        """The source files that all batches so far came from, if the table follows files."""
+        versions = ",".join(self.manifest().batches.values())
+        return self.spark.read.parquet(f"{self.root}/files/{{{versions}}}") if versions else None
+
+    def refresh(self, rows: DataFrame, batch_id: str, watermark: str | None = None, files: DataFrame | None = None,
+                start_over: bool = False) -> DataFrame:
         """Take in a batch of source rows and bring the stored result up to date.
 
-        The batch is added to the history (replacing an earlier delivery of the same
-        ``batch_id``). The keys it touches are recomputed from their whole history and
-        replace their stored rows; every other key's rows stay as they are. The first
-        refresh computes everything.
+        A batch that was delivered before is replaced: its earlier rows no longer count. The
+        keys that the batch touches, now or then, are worked out anew and replace their stored rows;
+        every other key's rows stay as they are. ``files`` are recorded as taken in. With ``start_over``,
+        the batch is the whole source and nothing stored before counts.
         """
-        batch_id = str(batch_id)
-        refresh_no, mapping = self._manifest()[:2]
-        self._append_history(rows, batch_id)
-        version = refresh_no + 1
-        if refresh_no == 0 or self.recompute_all:
-            result = self._keyed_result(self.definition(self._history(batch_id).drop("bucket", "batch")))
-            touched = None
+        batch_id, old = str(batch_id), self.manifest()
+        if start_over:
+            old = Manifest(old.refresh)
+        version, first = f"{old.refresh + 1}-{uuid.uuid4().hex[:8]}", not old.versions
+        replaced, schema = old.batches.get(batch_id), rows.schema
+        if self.keep_batches:
+            rows.write.parquet(f"{self.root}/batches/{version}")
+            rows = self._delivered([version], schema)
+        elif replaced:
+            raise ValueError(f"{self.name} keeps no batches, so batch {batch_id} can't be taken back")
+        if files is not None:
+            files.write.parquet(f"{self.root}/files/{version}")
+
+        added = self.state.reduce(rows)
+        keys = self._keys_of(self.state.reduce(self._delivered([version, replaced], schema)) if replaced else added)
+        touched = (range(self.buckets) if first or self.recompute_all
+                   else [row.bucket for row in keys.select("bucket").distinct().collect()])
+        stored = {bucket: old.versions[bucket] for bucket in touched if bucket in old.versions}
+        before = self._stored("state", stored, added.schema).drop("bucket")
+        if first:
+            state = added
+        elif replaced:
+            valid = [other for batch, other in old.batches.items() if batch != batch_id]
+            every = self.state.reduce(self._delivered([*valid, version], schema))
+            state = self._of_keys(before, keys, "left_anti").unionByName(self._of_keys(every, keys, "left_semi"))
         else:
-            touched = self._touched_buckets(batch_id)
-            if not touched:
-                return self._commit(mapping, batch_id, watermark)
-            src_keys = [f"_k_{k}" for k in self.key]
-            keys = self._source_keys(self._history_batch(batch_id)).select(*src_keys).distinct()
-            scope = self._source_keys(self._history(batch_id, touched))
-            changed_history = null_safe_join(scope, keys, src_keys, "left_semi").drop(*src_keys)
-            recomputed = self._keyed_result(self.definition(changed_history.drop("bucket", "batch")))
-            kept = self._read_buckets(mapping, touched)
-            result = recomputed
-            if kept is not None:
-                stale = keys.toDF(*self.key)
-                result = null_safe_join(kept, stale, list(self.key), "left_anti").unionByName(recomputed)
-        (self._clustered(result.withColumn("version", F.lit(version)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "version").parquet(self._data_root))
-        written = self._buckets_written(version)
-        if touched is None:
-            new_mapping = {b: version for b in written}
+            changed = self.state.combine(self._of_keys(before, keys, "left_semi").unionByName(added))
+            state = self._of_keys(before, keys, "left_anti").unionByName(changed)
+        self._write(state.withColumn("bucket", self._bucket_of(list(self.key.values()))), "state", version)
+
+        now = self._stored("state", dict.fromkeys(touched, version), added.schema).drop("bucket")
+        if first or self.recompute_all:
+            result = self.state.result(now)
+            columns = result.schema
         else:
-            # Only buckets this refresh rewrote; a failed earlier attempt at the same
-            # version may have left files for other buckets.
-            new_mapping = {b: v for b, v in mapping.items() if b not in touched}
-            new_mapping.update({b: version for b in written & touched})
-        return self._commit(new_mapping, batch_id, watermark)
-
-    def _touched_buckets(self, batch_id: str) -> set[int]:
-        try:
-            files = (self.spark.read.schema(self._history_schema()).option("basePath", self._history_root)
-                     .parquet(f"{self._history_root}/bucket=*/batch={batch_id}").inputFiles())
-        except AnalysisException:
-            return set()
-        return {int(m.group(1)) for m in (_BUCKET_IN_PATH.search(f) for f in files) if m}
+            result = self.state.result(self._of_keys(now, keys, "left_semi"))
+            columns = result.schema
+            kept = self._stored("data", stored, columns).drop("bucket")
+            result = null_safe_join(kept, keys.drop("bucket"), list(self.key), "left_anti").unionByName(result)
+        self._write(result.withColumn("bucket", self._bucket_of([F.col(k) for k in self.key])), "data", version)
+        gone = self._delivered([replaced], schema).count() if replaced else 0
+        return self._commit(Manifest(old.refresh + 1, old.versions | dict.fromkeys(touched, version), old.batches | {batch_id: version},
+                                     watermark, old.source_rows + rows.count() - gone, columns.json()))
 
     def refresh_full(self, source: DataFrame, batch_id: str = "full") -> DataFrame:
         """Load the whole source as one batch (the first refresh of a new table)."""

@@ -168,3 +168,73 @@ def test_case_reports_that_arrive_later_reach_views_and_the_vaccination_stream(s
     assert rows_of(maintained.running_vaccinations_stream(spark, folder, root)) == expected
     assert rows_of(spark.table(epidemic_plans.VACCINATION_VIEW)) == expected
     assert rows_of(spark.table(epidemic_plans.GLOBAL_DAILY_VIEW)) == rows_of(epidemic.global_daily_totals(cases))
+
+
+def test_a_corrected_batch_replaces_its_old_rows(spark, scratch_dir):
+    rows = {r["gp_id"]: r for r in wager_rows()}
+    for number, make in enumerate((maintained.activity_table, maintained.daily_rollup_table)):
+        table = make(spark, os.path.join(scratch_dir, f"t{number}"))
+        table.refresh(frame(spark, "wager_stats", [rows[1], rows[2]]), "b1")
+        table.refresh(frame(spark, "wager_stats", [rows[1], rows[3]]), "b2")
+        out = table.refresh(frame(spark, "wager_stats", [rows[4]]), "b1")
+        left = frame(spark, "wager_stats", [rows[1], rows[3], rows[4]])
+        assert rows_of(out) == rows_of(table.state.result(activity.daily_rollup(left)))
+        assert table.manifest().source_rows == 3
+        assert rows_of(make(spark, table.root).read()) == rows_of(out)
+
+
+def test_state_holds_only_what_can_still_matter(spark, scratch_dir):
+    first = [r for r in play_rows() if r["gp_id"] == 1]
+    table = maintained.retention_table(spark, os.path.join(scratch_dir, "ret"))
+    table.refresh(frame(spark, "game_sessions", first), "b0")
+    for month in range(3, 13):  # months of play that no first play can reach
+        rows = [dict(first[0], aggregated_at=dt.datetime(2024, month, day)) for day in range(1, 29)]
+        table.refresh(frame(spark, "game_sessions", rows), f"m{month}")
+    versions = table.manifest().versions
+    state = table._stored("state", versions, retention.plays_that_matter(frame(spark, "game_sessions", [])).schema)
+    assert state.count() == len(first)
+    assert rows_of(table.read()) == rows_of(retention.new_user_retention(frame(spark, "game_sessions", first)))
+
+
+def add_files(spark, folder, name, rows):
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def player_tables_match(spark, folder, report):
+    plays, wagers = tables.game_sessions(spark, folder), tables.wager_stats(spark, folder)
+    expected = {maintained.RETENTION_TABLE: (plays, retention.new_user_retention(plays)),
+                maintained.ACTIVITY_TABLE: (wagers, activity.user_activity(wagers))}
+    for row in report.collect():
+        source, rows = expected.pop(row.table_name)
+        assert rows_of(spark.newSession().table(row.table_name)) == rows_of(rows)
+        assert (row.source_rows, row.stored_rows) == (source.count(), rows.count())
+        assert row.loaded_through == source.agg(F.max("loaded_at")).first()[0]
+    assert not expected
+
+
+def test_catch_up_takes_in_new_files_whatever_time_they_carry(spark, scratch_dir, monkeypatch):
+    folder, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "tables")
+    plays, wagers = (tables.read_table(spark, data_dir("odd"), name) for name in ("game_sessions", "wager_stats"))
+    # The newest loads come first, so later files carry older times.
+    late = F.col("loaded_at") < F.lit("2023-09-01").cast("timestamp_ntz")
+    add_files(spark, folder, "game_sessions", plays.where(~late))
+    add_files(spark, folder, "wager_stats", wagers.where(~late))
+    player_tables_match(spark, folder, maintained.player_tables_catch_up(spark, folder, root))
+    add_files(spark, folder, "game_sessions", plays.where(late))
+    add_files(spark, folder, "wager_stats", wagers.where(late))
+    with monkeypatch.context() as broken:
+        broken.setattr(activity, "label_daily", lambda rows: 1 / 0)  # the run fails midway, with one table done
+        with pytest.raises(ZeroDivisionError):
+            maintained.player_tables_catch_up(spark, folder, root)
+    assert spark.table(maintained.ACTIVITY_TABLE).count() == activity.user_activity(wagers.where(~late)).count()
+    player_tables_match(spark, folder, maintained.player_tables_catch_up(spark, folder, root))
+    before = {path for path, _, names in os.walk(root) for _ in names}
+    player_tables_match(spark, folder, maintained.player_tables_catch_up(spark, folder, root))
+    assert {path for path, _, names in os.walk(root) for _ in names} == before
+    plays.where("gp_id % 2 = 0").coalesce(1).write.mode("overwrite").parquet(f"{folder}/game_sessions.parquet")
+    player_tables_match(spark, folder, maintained.player_tables_catch_up(spark, folder, root))
+
+
+def test_catch_up_of_empty_sources(spark, scratch_dir):
+    report = maintained.player_tables_catch_up(spark, scratch_dir, os.path.join(scratch_dir, "tables"))
+    assert [tuple(row)[1:] for row in report.collect()] == [(0, None, 0)] * 2
