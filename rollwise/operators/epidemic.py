@@ -381,3 +381,39 @@ def case_reporting_gaps(cases: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("report_days"),
                  F.coalesce(F.sum("_gap"), F.lit(0)).cast("bigint").alias("missing_days"),
                  F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days")))
+
+
+def epidemic_waves(cases: DataFrame, vaccinations: DataFrame, threshold: float = 50.0, gap: int = 14) -> DataFrame:
+    """Waves of each country: report days with an incidence of ``threshold`` or more, at most ``gap`` days apart.
+
+    A day's incidence is its last 7 calendar days' new cases per 100,000 people. Cases and deaths are all those from
+    the first to the last day, and doses those given before the first one. Copies of a report count once. All windows
+    are over one location's report days.
+    """
+    place = Window.partitionBy("location").orderBy("day")
+    so_far = place.rowsBetween(Window.unboundedPreceding, 0)
+    week = Window.partitionBy("location").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    days = (countries(cases).dropDuplicates(["location", "date"])
+            .select("location", F.to_date("date").alias("day"), "population", F.coalesce("new_cases", F.lit(0.0)).alias("new_cases"),
+                    F.coalesce(whole_number("new_deaths"), F.lit(0)).alias("new_deaths"))
+            .withColumns({"incidence": F.when(F.col("population") > 0, F.sum("new_cases").over(week) / F.col("population") * 100_000),
+                          "cases": F.sum("new_cases").over(so_far), "deaths": F.sum("new_deaths").over(so_far)}))
+    begins = F.coalesce(F.datediff("day", F.lag("day").over(place)) > gap, F.lit(True))
+    waves = (days.where(F.col("incidence") >= threshold).withColumn("begins", begins.cast("int"))
+             .withColumn("wave", F.sum("begins").over(so_far)).groupBy("location", "wave")
+             .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.max("incidence").alias("peak_incidence"),
+                  F.max_by("day", F.struct("incidence", -F.unix_date("day"))).alias("peak_day"),
+                  F.min_by(F.struct((F.col("cases") - F.col("new_cases")).alias("cases"), (F.col("deaths") - F.col("new_deaths")).alias("deaths"),
+                                    "population"), "day").alias("before"),
+                  F.max_by(F.struct("cases", "deaths"), "day").alias("after")))
+    doses = (vaccinations.dropDuplicates(["location", "date"])
+             .select(F.col("location").alias("of"), F.to_date("date").alias("given_on"), whole_number("new_vaccinations").alias("doses")))
+    given = (waves.select("location", "start_day").join(doses, (F.col("location") == F.col("of")) & (F.col("given_on") < F.col("start_day")), "left")
+             .groupBy("location", "start_day").agg(F.coalesce(F.sum("doses"), F.lit(0)).alias("doses")))
+    return (waves.join(given, ["location", "start_day"])
+            .select("location", "start_day", "end_day", "peak_day", "peak_incidence",
+                    (F.col("after.cases") - F.col("before.cases")).alias("cases"), (F.col("after.deaths") - F.col("before.deaths")).alias("deaths"),
+                    "before.population", "doses")
+            .select("location", "start_day", "end_day", "peak_day", "peak_incidence", "cases", "deaths",
+                    F.when(F.col("cases") > 0, percent("deaths", "cases")).alias("fatality_percent"),
+                    percent("doses", "population").alias("doses_per_100")))

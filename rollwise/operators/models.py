@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollwise.functions.columns import month_number, month_start
 from rollwise.operators import activity, cleaning
+from rollwise.session import checkpoint_dir
 
 # One in HOLDOUT_EVERY entities is held out from training to measure accuracy.
 HOLDOUT_EVERY = 5
@@ -82,11 +83,15 @@ def sale_price_model(sales: DataFrame) -> DataFrame:
     """Learn log sale price from parcel attributes and score every recorded sale.
 
     Training uses one row per distinct sale (repeated recordings removed) from
-    non-held-out parcels with a positive price. Every input row is scored.
+    non-held-out parcels with a positive price. Every input row is scored, with NULL if there is no such parcel.
     """
+    checkpoint_dir(sales.sparkSession)
     features, numeric = _with_missing_indicators(sale_features(sales), PRICE_NUMERIC)
+    features = features.checkpoint()  # read by every step of fitting, and by scoring
     distinct_sales = cleaning.deduplicate(features)
     train = distinct_sales.where((F.col("split") == "train") & F.col("log_price").isNotNull())
+    if train.isEmpty():
+        return features.select("UniqueID", "ParcelID", "LandUse", "SalePrice", F.lit(None).cast("double").alias("predicted_price"), "split")
     model = _price_pipeline(numeric).fit(train)
     scored = model.transform(features)
     return scored.select("UniqueID", "ParcelID", "LandUse", "SalePrice",
@@ -135,17 +140,24 @@ def player_months(wagers: DataFrame, plays: DataFrame, since: str = activity.DEF
 
 
 def churn_risk_model(wagers: DataFrame, plays: DataFrame, since: str = activity.DEFAULT_SINCE) -> DataFrame:
-    """Learn the chance of no wagering next month and score every active player-month."""
+    """Learn the chance of no wagering next month and score every active player-month.
+
+    Scores are NULL if the past months hold players of one kind only.
+    """
+    checkpoint_dir(wagers.sparkSession)
     rows = player_months(wagers, plays, since)
     logged = (rows.na.fill(0.0, list(CHURN_FEATURES))
               .withColumns({c: F.log1p(F.greatest(F.col(c), F.lit(0.0)))
-                            for c in ("bet", "bet_count", "rounds", "play_rows")}))
+                            for c in ("bet", "bet_count", "rounds", "play_rows")}).checkpoint())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="churned", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(logged.where((F.col("split") == "train") & F.col("churned").isNotNull()))
+    train = logged.where((F.col("split") == "train") & F.col("churned").isNotNull())
+    if train.select("churned").distinct().count() < 2:  # nothing to tell apart
+        return logged.select("gp_id", "month", F.lit(None).cast("double").alias("churn_probability"), F.col("churned").cast("int").alias("churned"), "split")
+    model = pipeline.fit(train)
     return (model.transform(logged)
             .select("gp_id", "month", vector_to_array("probability")[1].alias("churn_probability"),
                     F.col("churned").cast("int").alias("churned"), "split"))

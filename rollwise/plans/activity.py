@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollwise.operators import activity as ops
+from rollwise.operators import revenue
 from rollwise.sources import tables
 
 # Last calendar month the transition report covers.
@@ -184,3 +185,18 @@ c AS (SELECT gp_id, MIN(month) AS cohort_month FROM m GROUP BY gp_id)
 SELECT c.cohort_month, m.month, m.user_classification, COUNT(DISTINCT m.gp_id) AS players,
        CAST(SUM(m.ggr) AS DECIMAL(38,2)) AS ggr, CAST(SUM(m.bet) AS DECIMAL(38,2)) AS bet
 FROM m JOIN c ON m.gp_id = c.gp_id GROUP BY 1, 2, 3"""
+
+
+def revenue_in_reporting_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly stakes and revenue per brand in one currency."""
+    return revenue.revenue_in_reporting_currency(_wagers(spark, folder))
+
+
+REVENUE_IN_REPORTING_CURRENCY_SQL = """
+WITH rates AS (SELECT currency AS c, aggregated_at AS t, max(requested_exchange_rate) AS r FROM wager_stats
+               WHERE requested_exchange_rate IS NOT NULL GROUP BY 1, 2),
+rows AS (SELECT date_trunc('month', aggregated_at) AS month, brand_id, bet, ggr, coalesce(requested_exchange_rate, r) AS rate
+         FROM wager_stats ASOF LEFT JOIN rates ON currency = c AND aggregated_at >= t WHERE aggregated_at >= TIMESTAMP '2023-01-01')
+SELECT month, brand_id, CAST(round(sum(bet * rate), 2) AS DECIMAL(38,2)) AS bet, CAST(round(sum(ggr * rate), 2) AS DECIMAL(38,2)) AS ggr,
+       count(*) FILTER (WHERE rate IS NULL) AS unconverted_rows
+FROM rows GROUP BY 1, 2"""

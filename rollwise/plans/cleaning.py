@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwise.operators import cleaning as ops
+from rollwise.operators import prices
+from rollwise.operators.imports import import_sales
+from rollwise.operators.matching import match_addresses
+from rollwise.session import checkpoint_dir
 from rollwise.sources import tables
 from rollwise.sources.staging import save_table
 
 CLEAN_TABLE = "parcel_sales_clean"
+IMPORTED_TABLE, REJECTED_TABLE = "parcel_sales_imported", "sale_imports_rejected"
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +77,38 @@ def clean_property_sales(spark: SparkSession, folder: str, table: str = CLEAN_TA
     return save_table(ops.clean_sales(_sales(spark, folder)), table)
 
 
+def sales_import_load(spark: SparkSession, folder: str, table: str = IMPORTED_TABLE, rejected: str = REJECTED_TABLE) -> DataFrame:
+    """Turn raw sale files into typed sales, stored as ``table``; unreadable lines go to ``rejected`` as they are.
+
+    Loaded lines, those that a later line with the same id replaces, and rejected ones add up to the input.
+    """
+    sales, failing = import_sales(tables.sale_imports(spark, folder))
+    save_table(failing, rejected)
+    return save_table(sales, table)
+
+
+def match_permits_to_parcels(spark: SparkSession, folder: str, edits: int = 3) -> DataFrame:
+    """The parcel that each building permit belongs to, by its hand-typed address."""
+    sales, _ = import_sales(tables.sale_imports(spark, folder))
+    return match_addresses(tables.permits(spark, folder), sales, edits)
+
+
+def _cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned sales, stored for jobs that read them several times."""
+    checkpoint_dir(spark)
+    return ops.clean_sales(_sales(spark, folder)).checkpoint()
+
+
+def suspect_sale_prices(spark: SparkSession, folder: str, factor: int = 100) -> DataFrame:
+    """Sales priced far from comparable ones, which are mostly entry errors."""
+    return prices.suspect_sale_prices(_cleaned_once(spark, folder), factor)
+
+
+def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly house price index from parcels sold more than once."""
+    return prices.repeat_sales_index(_cleaned_once(spark, folder))
+
+
 def sales_by_city_year(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sales_by_city_year(ops.clean_sales(_sales(spark, folder)))
 
@@ -200,3 +237,50 @@ g AS (
 SELECT city, sale_year, n_sales, n_with_owner_address, n_owner_occupied,
        CAST(n_owner_occupied AS DOUBLE) / NULLIF(n_with_owner_address, 0) AS owner_occupied_share
 FROM g"""
+
+_IMPORT_DAY = r"""CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d')
+  WHEN regexp_full_match({c}, '\d{{1,2}}/\d{{1,2}}/\d{{4}}') THEN try_strptime({c}, '%m/%d/%Y')
+  WHEN regexp_full_match({c}, '[A-Za-z]+ \d{{1,2}}, \d{{4}}') THEN try_strptime({c}, '%B %d, %Y') END"""
+_IMPORT_NUMBER = "CASE WHEN regexp_full_match({c}, '{form}') THEN TRY_CAST(replace(replace({c}, ',', ''), '$', '') AS {kind}) END"
+
+SALES_IMPORT_LOAD_SQL = rf"""
+WITH trimmed AS (SELECT line_no, nullif(trim(COLUMNS(* EXCLUDE line_no)), '') FROM sale_imports),
+typed AS (
+  SELECT line_no, {_IMPORT_NUMBER.format(c='UniqueID', form='[0-9]+', kind='BIGINT')} AS UniqueID, ParcelID, LandUse, PropertyAddress,
+         {_IMPORT_DAY.format(c='SaleDate')} AS SaleDate,
+         {_IMPORT_NUMBER.format(c='SalePrice', form=r'\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?', kind='DECIMAL(18,2)')} AS SalePrice,
+         LegalReference, SoldAsVacant, OwnerName, OwnerAddress,
+         {_IMPORT_NUMBER.format(c='Acreage', form=r'[0-9]+(\.[0-9]+)?', kind='DOUBLE')} AS Acreage, TaxDistrict,
+         {_IMPORT_NUMBER.format(c='TotalValue', form='[0-9]+|[0-9]{1,3}(,[0-9]{3})+', kind='BIGINT')} AS TotalValue,
+         {_IMPORT_NUMBER.format(c='YearBuilt', form='[0-9]+', kind='INTEGER')} AS YearBuilt,
+         {_IMPORT_NUMBER.format(c='Bedrooms', form='[0-9]+', kind='INTEGER')} AS Bedrooms,
+         SalePrice AS p, Acreage AS a, TotalValue AS v, YearBuilt AS y, Bedrooms AS b
+  FROM trimmed)
+SELECT * EXCLUDE (line_no, p, a, v, y, b) FROM typed
+WHERE UniqueID IS NOT NULL AND LandUse IS NOT NULL AND SaleDate IS NOT NULL AND LegalReference IS NOT NULL
+  AND (p IS NULL OR SalePrice IS NOT NULL) AND (a IS NULL OR Acreage IS NOT NULL) AND (v IS NULL OR TotalValue IS NOT NULL)
+  AND (y IS NULL OR YearBuilt IS NOT NULL) AND (b IS NULL OR Bedrooms IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY UniqueID ORDER BY line_no DESC) = 1"""
+
+_PLAIN_ADDRESS = r"trim(regexp_replace(upper({c}), '[^\p{{L}}\p{{Nd}}]+', ' ', 'g'))"
+
+MATCH_PERMITS_TO_PARCELS_SQL = f"""
+WITH sales AS ({SALES_IMPORT_LOAD_SQL}),
+parcels AS (SELECT DISTINCT ParcelID, {_PLAIN_ADDRESS.format(c='PropertyAddress')} AS p FROM sales
+            WHERE ParcelID IS NOT NULL AND PropertyAddress IS NOT NULL),
+near AS (SELECT permit_id, ParcelID, min(levenshtein(a, p)) AS distance
+         FROM (SELECT permit_id, {_PLAIN_ADDRESS.format(c='address')} AS a FROM permits) JOIN parcels
+           ON split_part(a, ' ', 1) = split_part(p, ' ', 1) AND levenshtein(a, p) <= 3 WHERE a <> '' GROUP BY 1, 2),
+best AS (SELECT permit_id, count(*) AS candidates, min(distance) AS least FROM near GROUP BY 1),
+alone AS (SELECT permit_id, min(ParcelID) AS ParcelID, least FROM near JOIN best USING (permit_id)
+          WHERE distance = least GROUP BY 1, 3 HAVING count(*) = 1)
+SELECT permit_id, ParcelID, CAST(alone.least AS INTEGER) AS distance, coalesce(candidates, 0) AS candidates
+FROM permits LEFT JOIN best USING (permit_id) LEFT JOIN alone USING (permit_id)"""
+
+SUSPECT_SALE_PRICES_SQL = f"""
+WITH c AS (SELECT UniqueID, trim(PropertySplitCity) AS city, LandUse, CAST(year(SaleDateConverted) AS INTEGER) AS sale_year, SalePrice
+           FROM ({CLEAN_PROPERTY_SALES_SQL}) WHERE SalePrice IS NOT NULL),
+m AS (SELECT *, count(*) OVER g AS comparable_sales, median(CAST(SalePrice AS DOUBLE)) OVER g AS typical_price
+      FROM c WINDOW g AS (PARTITION BY city, LandUse, sale_year))
+SELECT *, CAST(SalePrice AS DOUBLE) / typical_price AS price_ratio FROM m
+WHERE typical_price > 0 AND (SalePrice >= 100 * typical_price OR 100 * SalePrice <= typical_price)"""

@@ -319,3 +319,26 @@ g AS (SELECT location, day, day - LAG(day) OVER (PARTITION BY location ORDER BY
 SELECT location, MIN(day) AS first_report, MAX(day) AS last_report, COUNT(*) AS report_days,
        CAST(COALESCE(SUM(gap), 0) AS BIGINT) AS missing_days, CAST(COALESCE(MAX(gap), 0) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY location"""
+
+
+def epidemic_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's waves with their peak, cases and deaths, and how far vaccination had come when they began."""
+    return ops.epidemic_waves(_cases(spark, folder), _vaccinations(spark, folder))
+
+
+EPIDEMIC_WAVES_SQL = """
+WITH c AS (SELECT DISTINCT ON (location, date) location, CAST(date AS DATE) AS day, population, coalesce(new_cases, 0) AS n,
+                  coalesce(CAST(nullif(new_deaths, '') AS BIGINT), 0) AS d FROM case_reports WHERE continent IS NOT NULL),
+i AS (SELECT location, day, population, CASE WHEN population > 0 THEN sum(n) OVER (
+        PARTITION BY location ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / population * 100000 END AS incidence FROM c),
+h AS (SELECT *, coalesce(day - lag(day) OVER (PARTITION BY location ORDER BY day) > 14, true) AS b FROM i WHERE incidence >= 50),
+w AS (SELECT *, count(*) FILTER (WHERE b) OVER (PARTITION BY location ORDER BY day) AS wave FROM h),
+g AS (SELECT location, min(day) AS start_day, max(day) AS end_day, max(incidence) AS peak_incidence, arg_min(population, day) AS population, wave
+      FROM w GROUP BY location, wave),
+s AS (SELECT g.*, (SELECT min(day) FROM w WHERE w.location = g.location AND w.wave = g.wave AND incidence = peak_incidence) AS peak_day,
+             (SELECT sum(n) FROM c WHERE c.location = g.location AND day BETWEEN start_day AND end_day) AS cases,
+             (SELECT CAST(sum(d) AS BIGINT) FROM c WHERE c.location = g.location AND day BETWEEN start_day AND end_day) AS deaths,
+             (SELECT coalesce(sum(CAST(nullif(new_vaccinations, '') AS BIGINT)), 0) FROM (SELECT DISTINCT ON (location, date) * FROM vaccination_reports) v
+              WHERE v.location = g.location AND v.date < start_day) AS doses FROM g)
+SELECT location, start_day, end_day, peak_day, peak_incidence, cases, deaths,
+       CASE WHEN cases > 0 THEN deaths / cases * 100 END AS fatality_percent, doses / population * 100 AS doses_per_100 FROM s"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollwise.operators import components
 from rollwise.operators import retention as ops
 from rollwise.sources import tables
 
@@ -12,6 +13,11 @@ def _plays(spark: SparkSession, folder: str) -> DataFrame:
     return tables.game_sessions(spark, folder)
 
 
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Player accounts grouped by shared devices, so that further accounts of one person aren't taken for new players."""
+    return components.linked_accounts(tables.player_logins(spark, folder))
+
+
 def first_activity(spark: SparkSession, folder: str) -> DataFrame:
     return ops.first_activity(_plays(spark, folder))
 

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["case_reports", "vaccination_reports", "parcel_sales", "game_sessions", "wager_stats"]
+TABLES = ["case_reports", "vaccination_reports", "parcel_sales", "game_sessions", "wager_stats",
+          "sale_imports", "permits", "player_logins"]
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

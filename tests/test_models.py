@@ -53,3 +53,10 @@ def test_churn_model_ranks_quiet_players_higher(spark):
     hold = scored.where("split = 'holdout' AND churned IS NOT NULL").withColumn("label", F.col("churned").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label").evaluate(hold)
     assert auc > 0.7
+
+
+def test_tables_without_anything_to_learn_from(spark):
+    sale = dict(UniqueID=1, ParcelID="P", LandUse="A", SaleDate=dt.datetime(2015, 1, 1), LegalReference="L")
+    assert models.sale_price_model(frame(spark, "parcel_sales", [])).count() == 0
+    assert [row.predicted_price for row in models.sale_price_model(frame(spark, "parcel_sales", [sale])).collect()] == [None]
+    assert models.churn_risk_model(frame(spark, "wager_stats", []), frame(spark, "game_sessions", [])).count() == 0
