@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.llm.components import connected_components
+from rollwise.operators.components import connected_components
 from rollwise.llm.words import map_blocks, mix, ngram_hashes, pack, repeats_in_rows, span_hashes, split_words, unpack
 from rollwise.session import checkpoint_dir
 
