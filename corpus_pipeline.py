@@ -2,6 +2,10 @@
 
 Low-quality texts go, one document of each group of near duplicates stays, personal data is
 generalised, sources are mixed to their weights, and the result is encoded.
+
+Texts that are null, empty or shorter than 50 words go in the first stage. Repeated rows count as
+copies, so one stays. Null ids and sources are kept as they are; other columns pass through to the
+last stage. An empty table gives an empty result.
 """
 
 from __future__ import annotations
