@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwise.functions.columns import add_days, day_start, month_start
@@ -226,3 +226,24 @@ def first_play_funnel(flags: DataFrame, wagers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_players"),
                  F.sum("_r7").cast("bigint").alias("retained_d7"),
                  F.coalesce(F.sum("_bet"), F.lit(0)).cast("decimal(38,2)").alias("first_month_bet")))
+
+
+def player_survival(plays: DataFrame, lapse_days: int = 60) -> DataFrame:
+    """How long new players stay, per game they began with: the share still there after each number of days.
+
+    Observation ends ``lapse_days`` before the latest play. Who plays after that is still active and counts
+    up to the end only; everyone else has lapsed with their last play of any game. Plays are reduced to one row
+    for each player, and players to one for each game and number of days, before anything is put in order.
+    """
+    known = plays.where(F.col(PLAYER).isNotNull() & F.col(GAME).isNotNull())
+    latest = known.agg(F.max(TS)).first()[0]
+    end = add_days(F.lit(latest).cast("timestamp_ntz"), -lapse_days)
+    players = (known.groupBy(PLAYER).agg(F.min(F.struct(TS, GAME)).alias("first"), F.max(TS).alias("last"))
+               .where(F.col(f"first.{TS}") <= end))
+    days = F.timestamp_diff("DAY", F.col(f"first.{TS}"), F.least("last", end)).cast("int")
+    counted = (players.groupBy(F.col(f"first.{GAME}").alias("first_game"), days.alias("days"))
+               .agg(F.count("*").alias("players"), F.count_if(F.col("last") <= end).alias("lapsed")))
+    game = Window.partitionBy("first_game")
+    return (counted.withColumn("at_risk", F.sum("players").over(game.orderBy(F.desc("days")))).where("lapsed > 0")
+            .select("first_game", "days", "at_risk", "lapsed",
+                    F.product(1 - F.col("lapsed") / F.col("at_risk")).over(game.orderBy("days")).alias("surviving_share")))

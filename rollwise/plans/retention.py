@@ -13,6 +13,11 @@ def _plays(spark: SparkSession, folder: str) -> DataFrame:
     return tables.game_sessions(spark, folder)
 
 
+def player_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long new players stay, by the game they began with."""
+    return ops.player_survival(_plays(spark, folder))
+
+
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Player accounts grouped by shared devices, so that further accounts of one person aren't taken for new players."""
     return components.linked_accounts(tables.player_logins(spark, folder))
@@ -164,3 +169,13 @@ c AS (SELECT f.first_play_day, f.game_type, CAST(a.d - f.first_play_day AS INTEG
 SELECT c.first_play_day, c.game_type, c.day_offset, n.new_players, c.active_players,
        CAST(c.active_players AS DOUBLE) / n.new_players AS active_share
 FROM c JOIN n ON c.first_play_day = n.first_play_day AND c.game_type = n.game_type"""
+
+PLAYER_SURVIVAL_SQL = """
+WITH k AS (SELECT * FROM game_sessions WHERE gp_id IS NOT NULL AND game_type IS NOT NULL),
+e AS (SELECT max(aggregated_at) - INTERVAL 60 DAY AS over FROM k),
+p AS (SELECT min({'t': aggregated_at, 'g': game_type}) AS f, max(aggregated_at) AS l FROM k GROUP BY gp_id),
+d AS (SELECT f.g AS first_game, CAST(floor(epoch(least(l, over) - f.t) / 86400) AS INTEGER) AS days, l <= over AS gone
+      FROM p, e WHERE f.t <= over),
+c AS (SELECT first_game, days, count(*) AS n, count(*) FILTER (WHERE gone) AS lapsed FROM d GROUP BY 1, 2),
+r AS (SELECT first_game, days, CAST(sum(n) OVER (PARTITION BY first_game ORDER BY days DESC) AS BIGINT) AS at_risk, lapsed FROM c)
+SELECT *, product(1 - lapsed / at_risk) OVER (PARTITION BY first_game ORDER BY days) AS surviving_share FROM r WHERE lapsed > 0"""

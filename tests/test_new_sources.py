@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwise.operators import components, epidemic, imports, matching, prices, revenue
+from rollwise.operators import retention as ops
 from rollwise.plans import activity, cleaning, retention
 from rollwise.plans import epidemic as epidemic_plans
 from rollwise.sources import tables
@@ -21,6 +22,7 @@ CASES = [
     (cleaning.suspect_sale_prices, cleaning.SUSPECT_SALE_PRICES_SQL),
     (activity.revenue_in_reporting_currency, activity.REVENUE_IN_REPORTING_CURRENCY_SQL),
     (epidemic_plans.epidemic_waves, epidemic_plans.EPIDEMIC_WAVES_SQL),
+    (retention.player_survival, retention.PLAYER_SURVIVAL_SQL),
 ]
 
 
@@ -177,6 +179,17 @@ def test_linked_accounts_of_whole_tables(spark):
         assert {row.gp_id: tuple(row)[1:] for row in found} == plain_groups([(*key, time) for key, time in first.items()])
 
 
+def test_active_players_are_not_taken_for_lost_ones(spark):
+    def play(player, day, game="slots"):
+        return dict(gp_id=player, game_type=game, aggregated_at=dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=day))
+
+    rows = [play(1, 0), play(1, 10.9), play(2, 0), play(2, 40), play(3, 5), play(3, 100), play(4, 0, "poker"), play(4, 0), play(5, 90), play(None, 500)]
+    found = [tuple(row) for row in ops.player_survival(frame(spark, "game_sessions", rows * 2)).orderBy("first_game", "days").collect()]
+    # Observation ends on day 40: player 3 is still active then, and player 5 came later.
+    assert found == [("poker", 0, 1, 1, 0.0), ("slots", 10, 3, 1, pytest.approx(2 / 3)), ("slots", 40, 1, 1, 0.0)]
+    assert ops.player_survival(frame(spark, "game_sessions", [])).count() == 0
+
+
 # -- waves -----------------------------------------------------------------------------------
 def test_gaps_of_14_and_15_days(spark):
     def report(day, new_cases):
