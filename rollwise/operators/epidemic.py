@@ -13,10 +13,10 @@ location is bounded by the number of report days, however many rows one location
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollwise.functions.columns import contains_ignore_case, percent, whole_number
+from rollwise.functions.columns import WHOLE_NUMBER_PATTERN, contains_ignore_case, percent, whole_number
 
 
 def _is_country():
@@ -417,3 +417,46 @@ def epidemic_waves(cases: DataFrame, vaccinations: DataFrame, threshold: float =
             .select("location", "start_day", "end_day", "peak_day", "peak_incidence", "cases", "deaths",
                     F.when(F.col("cases") > 0, percent("deaths", "cases")).alias("fatality_percent"),
                     percent("doses", "population").alias("doses_per_100")))
+
+
+def known_total(text: str) -> Column:
+    """A cumulative count stored as text; NULL unless that is a whole number."""
+    return F.when(F.col(text).rlike(WHOLE_NUMBER_PATTERN), F.trim(text).try_cast("double"))
+
+
+def clean_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Cases, deaths and doses of every country and calendar day, from its first to its last case report.
+
+    An unknown total lies on the straight line between the nearest known ones, which may be days outside this
+    range; it stays at the last known one, and is 0 before the first. ``estimated`` marks days on which a total follows
+    a known one without being known itself. Windows are over one row for each location and day.
+    """
+    totals = ["total_cases", "total_deaths", "total_doses"]
+    reports = countries(cases).select(
+        "location", F.to_date("date").alias("day"), "continent", "population",
+        F.when(~F.isnan("total_cases"), F.col("total_cases")).alias("total_cases"), known_total("total_deaths").alias("total_deaths"))
+    calendar = (reports.groupBy("location").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+                .select("location", F.explode(F.sequence("first", "last")).alias("day"), F.lit(True).alias("wanted")))
+    doses = vaccinations.select("location", F.to_date("date").alias("day"), known_total("total_vaccinations").alias("total_doses"))
+    days = (reports.unionByName(doses, allowMissingColumns=True).unionByName(calendar, allowMissingColumns=True)
+            .groupBy("location", "day").agg(*(F.max(name).alias(name) for name in ("wanted", "continent", "population", *totals))))
+
+    place = Window.partitionBy("location").orderBy("day")
+    so_far, later = place.rowsBetween(Window.unboundedPreceding, 0), place.rowsBetween(0, Window.unboundedFollowing)
+
+    def filled(total: str) -> Column:
+        known = F.when(F.col(total).isNotNull(), F.struct("day", F.col(total).alias("total")))
+        before, after = F.last(known, ignorenulls=True).over(so_far), F.first(known, ignorenulls=True).over(later)
+        share = F.datediff("day", before["day"]) / F.datediff(after["day"], before["day"])
+        between = before["total"] + (after["total"] - before["total"]) * share
+        return F.struct(F.coalesce(F.col(total), between, before["total"], F.lit(0.0)).alias("total"),
+                        (F.col(total).isNull() & before.isNotNull()).alias("estimated"))
+
+    whole = days.select("location", "day", "wanted", F.last("continent", ignorenulls=True).over(so_far).alias("continent"),
+                        F.coalesce(F.last("population", ignorenulls=True).over(so_far),
+                                   F.first("population", ignorenulls=True).over(later)).alias("population"),
+                        *(filled(total).alias(total) for total in totals)).where("wanted")
+    new = [(F.col(f"{total}.total") - F.coalesce(F.lag(f"{total}.total").over(place), F.lit(0.0))).alias(total.replace("total", "new"))
+           for total in totals]
+    return whole.select("location", "day", "continent", "population", *(F.col(f"{total}.total").alias(total) for total in totals), *new,
+                        F.greatest(*(F.col(f"{total}.estimated") for total in totals)).alias("estimated"))

@@ -98,3 +98,66 @@ def repeat_sales_index(clean: DataFrame) -> DataFrame:
     levels = fit_levels([tuple(row) for row in pairs.select("earlier", "later", "pairs", "growth").collect()])
     rows = [(year, pairs, None if level is None else 100 * float(np.exp(level))) for year, (pairs, level) in levels.items()]
     return clean.sparkSession.createDataFrame(rows, "sale_year int, n_pairs long, price_index double")
+
+
+def sales_around_works(sales: DataFrame, works: DataFrame) -> DataFrame:
+    """Each sale of a parcel and the next on a later day: ``days`` and log price ``growth`` between, and ``works`` done.
+
+    ``works`` (ParcelID, issued_at, work) belong to the pair whose earlier sale was before them and whose later one
+    wasn't; the pair has a map from each kind to its number. Of a parcel's day, only the first and the last sale form pairs.
+    """
+    price = F.log(F.col("SalePrice").cast("double"))
+    sold = (sales.where("ParcelID is not null and SalePrice > 0").groupBy("ParcelID", F.to_date("SaleDate").alias("day"))
+            .agg(F.min_by(price, F.struct("SaleDate", "UniqueID")).alias("first"), F.max_by(price, F.struct("SaleDate", "UniqueID")).alias("last")))
+    parcel = Window.partitionBy("ParcelID").orderBy("day")
+    pairs = (sold.select("ParcelID", "day", F.datediff("day", F.lag("day").over(parcel)).alias("days"),
+                         (F.col("first") - F.lag("last").over(parcel)).alias("growth")).where("days is not null"))
+    # Sales are dated at midnight, so work from later on a day counts from the next one.
+    from_day = F.to_date(F.timestamp_add("MICROSECOND", F.lit(86_400_000_000 - 1), F.col("issued_at")))
+    done = (works.where("ParcelID is not null and issued_at is not null and work is not null")
+            .groupBy("ParcelID", from_day.alias("day"), "work").agg(F.count("*").alias("number")))
+    upcoming = F.min("sold_on").over(parcel.rowsBetween(0, Window.unboundedFollowing))
+    next_sale = (done.select("ParcelID", "day", F.lit(None).cast("date").alias("sold_on")).unionByName(pairs.select("ParcelID", "day", F.col("day").alias("sold_on")))
+                 .groupBy("ParcelID", "day").agg(F.max("sold_on").alias("sold_on")).select("ParcelID", "day", upcoming.alias("sold_on")))
+    # The first sale of a parcel ends no pair; work before it is told by the pair's length.
+    by_pair = (done.join(next_sale, ["ParcelID", "day"]).join(pairs.select("ParcelID", F.col("day").alias("sold_on"), "days"), ["ParcelID", "sold_on"])
+               .where(F.datediff("sold_on", "day") < F.col("days")).groupBy("ParcelID", F.col("sold_on").alias("day"), "work")
+               .agg(F.sum("number").alias("number")).groupBy("ParcelID", "day")
+               .agg(F.map_from_entries(F.collect_list(F.struct("work", "number"))).alias("works")))
+    return pairs.join(by_pair, ["ParcelID", "day"], "left")
+
+
+def fit_effects(products: dict[tuple[str | None, str | None], float], growth: dict[str | None, float]) -> dict[str, float | None]:
+    """Least-squares effect of each kind of work, from sums of products of the pairs' columns; None if it isn't determined.
+
+    The column None has the days between sales.
+    """
+    names = sorted(growth, key=lambda name: (name is not None, name or ""))
+    squares = np.array([[products.get((a, b), products.get((b, a), 0.0)) for b in names] for a in names], float)
+    scale = np.sqrt(np.diag(squares))
+    values, vectors = np.linalg.eigh(squares / np.outer(scale, scale))
+    held = values > 1e-11 * len(names)
+    effects = vectors[:, held] @ ((vectors[:, held].T @ (np.array([growth[name] for name in names]) / scale)) / values[held]) / scale
+    free = np.abs(vectors[:, ~held]).max(axis=1, initial=0) > 1e-5
+    return {name: None if free[place] else float(effects[place]) for place, name in enumerate(names) if name is not None}
+
+
+def renovation_value(sales: DataFrame, works: DataFrame) -> DataFrame:
+    """How much each kind of work adds to a parcel's price in percent, apart from the yearly growth of all prices.
+
+    Spark adds up the products of the pairs' columns; the driver solves one equation for each kind of work.
+    """
+    spark = sales.sparkSession
+    column = F.struct(F.lit(None).cast("string").alias("work"), F.col("days").cast("double").alias("number"))
+    others = F.transform(F.map_entries(F.coalesce("works", F.create_map().cast("map<string,bigint>"))),
+                         lambda entry: F.struct(entry["key"].alias("work"), entry["value"].cast("double").alias("number")))
+    rows = sales_around_works(sales, works).select("growth", F.sort_array(F.concat(F.array(column), others)).alias("columns"))
+    sums = (rows.select("growth", F.posexplode("columns").alias("place", "a"), "columns")
+            .select("growth", "a", F.explode(F.expr("slice(columns, place + 1, size(columns))")).alias("b"))
+            .groupBy(F.col("a.work").alias("one"), F.col("b.work").alias("other"))
+            .agg(F.sum(F.col("a.number") * F.col("b.number")).alias("product"), F.sum(F.col("a.number") * F.col("growth")).alias("growth"),
+                 F.sum("a.number").cast("long").alias("number")).collect())
+    own = {row.one: row for row in sums if row.one == row.other}
+    effects = fit_effects({(row.one, row.other): row.product for row in sums}, {name: row.growth for name, row in own.items()}) if own else {}
+    found = [(name, own[name].number, None if effect is None else 100 * float(np.expm1(effect))) for name, effect in effects.items()]
+    return spark.createDataFrame(found, "work string, permits long, premium_percent double")

@@ -7,7 +7,7 @@ on; between days, a window over one row for each currency and day does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwise.functions.columns import month_start
@@ -41,3 +41,25 @@ def revenue_in_reporting_currency(wagers: DataFrame, since: str = DEFAULT_SINCE)
             .groupBy(month_start(TS).alias("month"), "brand_id")
             .agg(*(F.round(F.sum(F.col(amount) * F.col("rate")), 2).cast("decimal(38,2)").alias(amount) for amount in ("bet", "ggr")),
                  F.count_if(F.col("rate").isNull()).alias("unconverted_rows")))
+
+
+def first_open_month(at: str | Column, close_day: int) -> Column:
+    """The earliest month that closes after a time."""
+    return month_start(F.timestamp_add("DAY", F.lit(1 - close_day), F.col(at) if isinstance(at, str) else at))
+
+
+def booked_revenue(wagers: DataFrame, close_day: int = 6) -> DataFrame:
+    """Stakes and revenue per month, brand and currency, each row booked in a month that was open when it came.
+
+    That is its own month or, if this had closed by ``loaded_at``, the earliest one that hadn't; there it counts as late.
+    """
+    own, late = month_start(TS), F.col("month") > F.col("own")
+    rows = wagers.select(own.alias("own"), F.greatest(own, first_open_month("loaded_at", close_day)).alias("month"),
+                         "brand_id", "currency", "bet", "ggr")
+
+    def total(amount: str, counted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counted, F.col(amount))), F.lit(0)).cast("decimal(38,2)")
+
+    return rows.groupBy("month", "brand_id", "currency").agg(
+        total("bet", ~late).alias("bet"), total("ggr", ~late).alias("ggr"), total("bet", late).alias("late_bet"),
+        total("ggr", late).alias("late_ggr"), F.count_if(late).alias("late_rows"))

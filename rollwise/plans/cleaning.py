@@ -93,6 +93,14 @@ def match_permits_to_parcels(spark: SparkSession, folder: str, edits: int = 3) -
     return match_addresses(tables.permits(spark, folder), sales, edits)
 
 
+def renovation_value(spark: SparkSession, folder: str) -> DataFrame:
+    """What each kind of building work adds to a price, from parcels sold before and after a permit."""
+    checkpoint_dir(spark)
+    sales = import_sales(tables.sale_imports(spark, folder))[0].checkpoint()
+    permits = tables.permits(spark, folder)
+    return prices.renovation_value(sales, permits.join(match_addresses(permits, sales), "permit_id"))
+
+
 def _cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned sales, stored for jobs that read them several times."""
     checkpoint_dir(spark)

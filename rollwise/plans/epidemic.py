@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 
 from rollwise.operators import epidemic as ops
 from rollwise.sources import tables
-from rollwise.sources.staging import define_view, stage
+from rollwise.sources.staging import define_view, save_table, stage
 
 GLOBAL_DAILY_VIEW = "death_percentage_by_date"
 VACCINATION_VIEW = "percent_population_vaccinated"
 VACCINATION_STAGE = "percent_population_vaccinated_stage"
+CLEAN_REPORTS = "epidemic_reports_clean"
 
 
 def _cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,6 +322,11 @@ SELECT location, MIN(day) AS first_report, MAX(day) AS last_report, COUNT(*) AS
 FROM g GROUP BY location"""
 
 
+def clean_epidemic_reports(spark: SparkSession, folder: str, table: str = CLEAN_REPORTS) -> DataFrame:
+    """Fill the gaps in both report tables, and store cases, deaths and doses of every country and day as ``table``."""
+    return save_table(ops.clean_reports(_cases(spark, folder), _vaccinations(spark, folder)), table)
+
+
 def epidemic_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's waves with their peak, cases and deaths, and how far vaccination had come when they began."""
     return ops.epidemic_waves(_cases(spark, folder), _vaccinations(spark, folder))
@@ -342,3 +348,33 @@ s AS (SELECT g.*, (SELECT min(day) FROM w WHERE w.location = g.location AND w.wa
               WHERE v.location = g.location AND v.date < start_day) AS doses FROM g)
 SELECT location, start_day, end_day, peak_day, peak_incidence, cases, deaths,
        CASE WHEN cases > 0 THEN deaths / cases * 100 END AS fatality_percent, doses / population * 100 AS doses_per_100 FROM s"""
+
+# Known totals are looked up by as-of joins, once from each side of a day.
+_KNOWN_TOTAL = r"CASE WHEN regexp_full_match({c}, '\s*[+-]?[0-9]+\s*') THEN CAST(trim({c}) AS DOUBLE) END"
+_TOTAL_SIDES = """{t}_known AS (SELECT DISTINCT location, day, {t} AS v FROM {source} WHERE {t} IS NOT NULL),
+{t} AS (SELECT c.location, c.day, b.v AS known,
+          CASE WHEN b.v IS NULL THEN 0 WHEN a.v IS NULL OR a.day = b.day THEN b.v
+               ELSE b.v + (a.v - b.v) * ((c.day - b.day) / (a.day - b.day)) END AS total, b.day < c.day AS estimated
+        FROM calendar c ASOF LEFT JOIN {t}_known b ON c.location = b.location AND c.day >= b.day
+                        ASOF LEFT JOIN {t}_known a ON c.location = a.location AND c.day <= a.day)"""
+
+CLEAN_EPIDEMIC_REPORTS_SQL = f"""
+WITH reports AS (SELECT DISTINCT location, CAST(date AS DATE) AS day, continent, population, total_cases AS cases,
+                        {_KNOWN_TOTAL.format(c='total_deaths')} AS deaths FROM case_reports WHERE continent IS NOT NULL),
+given AS (SELECT location, CAST(date AS DATE) AS day, {_KNOWN_TOTAL.format(c='total_vaccinations')} AS doses FROM vaccination_reports),
+calendar AS (SELECT location, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM reports GROUP BY location),
+{", ".join(_TOTAL_SIDES.format(t=t, source=source) for t, source in (("cases", "reports"), ("deaths", "reports"), ("doses", "given")))},
+places AS (SELECT location, day, continent FROM reports),
+people AS (SELECT location, day, population FROM reports WHERE population IS NOT NULL),
+filled AS (
+  SELECT c.location, c.day, places.continent, coalesce(p.population, l.population) AS population, cases.total AS total_cases,
+         deaths.total AS total_deaths, doses.total AS total_doses,
+         coalesce(cases.estimated, false) OR coalesce(deaths.estimated, false) OR coalesce(doses.estimated, false) AS estimated
+  FROM calendar c JOIN cases USING (location, day) JOIN deaths USING (location, day) JOIN doses USING (location, day)
+    ASOF LEFT JOIN places ON c.location = places.location AND c.day >= places.day
+    ASOF LEFT JOIN people p ON c.location = p.location AND c.day >= p.day
+    ASOF LEFT JOIN people l ON c.location = l.location AND c.day <= l.day)
+SELECT location, day, continent, population, total_cases, total_deaths, total_doses,
+       total_cases - lag(total_cases, 1, 0) OVER w AS new_cases, total_deaths - lag(total_deaths, 1, 0) OVER w AS new_deaths,
+       total_doses - lag(total_doses, 1, 0) OVER w AS new_doses, estimated
+FROM filled WINDOW w AS (PARTITION BY location ORDER BY day)"""

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.functions.columns import day_start
-from rollwise.operators import activity, cleaning, epidemic, retention
+from rollwise.operators import activity, cleaning, epidemic, losses, retention
 from rollwise.session import apply_recommended_conf, new_run_dir
 from rollwise.sources import tables
+from rollwise.streaming.closes import close_months
 from rollwise.streaming.maintained import KeyState, MaintainedTable
 from rollwise.streaming.refresh import last_load, refresh_loaded_until, take_in_new_files
 
@@ -23,6 +24,8 @@ ACTIVITY_TABLE = "user_activity_daily"
 DAILY_ROLLUP_TABLE = "wager_daily_rollup"
 VACCINATION_TABLE = "running_vaccinations"
 CLEAN_SALES_TABLE = "parcel_sales_clean"
+CLOSED_MONTHS = "monthly_revenue_closed"
+LOSS_ALERTS = "loss_limit_alerts"
 
 
 def retention_table(spark: SparkSession, root: str | None = None, **options) -> MaintainedTable:
@@ -144,3 +147,48 @@ def running_vaccinations_stream(spark: SparkSession, folder: str, root: str | No
     """Maintain running vaccination totals from the vaccination report stream."""
     apply_recommended_conf(spark)
     return _consume(vaccination_table(spark, folder, root), tables.read_stream(spark, folder, "vaccination_reports"))
+
+
+def monthly_revenue_close(spark: SparkSession, folder: str, root: str | None = None, close_day: int = 6) -> DataFrame:
+    """Close the months whose time has come, and return revenue per month, brand and currency.
+
+    Rows that arrive after their month's close are booked in the next open month, so closed figures never change.
+    """
+    apply_recommended_conf(spark)
+    root = (root or new_run_dir(spark, CLOSED_MONTHS)).rstrip("/")
+    return close_months(spark, tables.wager_stats(spark, folder), root, CLOSED_MONTHS, close_day)
+
+
+def loss_alerts_table(spark: SparkSession, root: str | None = None, limit: int = 200, **options) -> MaintainedTable:
+    """Loss alerts keyed by player. Repeated rows count once, so a player's different wagers are kept."""
+    state = KeyState(losses.counted_wagers, lambda rows: rows.distinct(), lambda rows: losses.loss_alerts(rows, limit))
+    return MaintainedTable(spark, LOSS_ALERTS, state, ["gp_id"], root or new_run_dir(spark, LOSS_ALERTS), **options)
+
+
+def loss_limit_alerts(spark: SparkSession, folder: str, root: str | None = None, limit: int = 200) -> DataFrame:
+    """Alerts for players who lose ``limit`` or more within 24 hours, kept current from the wager stream."""
+    apply_recommended_conf(spark)
+    return _consume(loss_alerts_table(spark, root, limit), tables.read_stream(spark, folder, "wager_stats"))
+
+
+# Reference SQL over a table named wager_stats.
+
+MONTHLY_REVENUE_CLOSE_SQL = """
+WITH months AS (SELECT DISTINCT date_trunc('month', t) AS month FROM (SELECT aggregated_at AS t FROM wager_stats
+                                                                   UNION ALL SELECT loaded_at FROM wager_stats
+                                                                   UNION ALL SELECT loaded_at - INTERVAL 5 DAY FROM wager_stats)),
+booked AS (SELECT w.*, date_trunc('month', aggregated_at) AS own,
+             (SELECT min(month) FROM months WHERE month >= date_trunc('month', aggregated_at)
+                AND month + INTERVAL 1 MONTH + INTERVAL 5 DAY > loaded_at) AS month FROM wager_stats w)
+SELECT CAST(month AS TIMESTAMP) AS month, brand_id, currency, coalesce(sum(bet) FILTER (own = month), 0) AS bet,
+       coalesce(sum(ggr) FILTER (own = month), 0) AS ggr, coalesce(sum(bet) FILTER (own < month), 0) AS late_bet,
+       coalesce(sum(ggr) FILTER (own < month), 0) AS late_ggr, count(*) FILTER (own < month) AS late_rows
+FROM booked GROUP BY ALL"""
+
+LOSS_LIMIT_ALERTS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM wager_stats WHERE gp_id IS NOT NULL AND ggr IS NOT NULL AND requested_exchange_rate IS NOT NULL),
+sums AS (SELECT gp_id, aggregated_at AS t, sum(ggr * requested_exchange_rate) OVER (
+           PARTITION BY gp_id ORDER BY aggregated_at RANGE BETWEEN INTERVAL '86399.999999' SECOND PRECEDING AND CURRENT ROW) AS loss FROM rows),
+over_limit AS (SELECT DISTINCT gp_id, t, loss FROM sums WHERE loss >= 200)
+SELECT gp_id, t AS alert_at, CAST(round(loss, 2) AS DECIMAL(38,2)) AS loss FROM over_limit
+QUALIFY coalesce(t - lag(t) OVER (PARTITION BY gp_id ORDER BY t) >= INTERVAL 24 HOUR, true)"""

@@ -22,6 +22,7 @@ CASES = [
     (cleaning.suspect_sale_prices, cleaning.SUSPECT_SALE_PRICES_SQL),
     (activity.revenue_in_reporting_currency, activity.REVENUE_IN_REPORTING_CURRENCY_SQL),
     (epidemic_plans.epidemic_waves, epidemic_plans.EPIDEMIC_WAVES_SQL),
+    (epidemic_plans.clean_epidemic_reports, epidemic_plans.CLEAN_EPIDEMIC_REPORTS_SQL),
     (retention.player_survival, retention.PLAYER_SURVIVAL_SQL),
 ]
 
@@ -203,3 +204,19 @@ def test_gaps_of_14_and_15_days(spark):
         assert len(found) == waves
         assert found[0].peak_day == dt.date(2021, 1, 1) and sum(row.cases for row in found) == 120
         assert found[0].deaths == (7 if waves == 2 else 13 + gap)
+
+
+def test_unknown_totals_lie_between_known_ones(spark):
+    def on(day, **values):
+        return dict(location="A", date=dt.datetime(2021, 1, day), continent="X") | values
+
+    cases = [on(2, total_deaths="n/a", population=None), on(3, total_cases=10.0, total_deaths="5"), on(7, total_cases=30.0, population=9.0, total_deaths=""),
+             on(8, continent="Y"), on(1, continent=None, total_cases=1.0)]
+    doses = [on(1, total_vaccinations="100"), on(5, total_vaccinations=" 500 "), on(9, total_vaccinations="1.5"), on(10, total_vaccinations="1000")]
+    found = epidemic.clean_reports(frame(spark, "case_reports", cases * 2), frame(spark, "vaccination_reports", doses * 2)).orderBy("day").collect()
+    assert [row.day.day for row in found] == [2, 3, 4, 5, 6, 7, 8]
+    assert [row.total_cases for row in found] == [0, 10, 15, 20, 25, 30, 30] and [row.new_cases for row in found] == [0, 10, 5, 5, 5, 5, 0]
+    assert [row.total_deaths for row in found] == [0, 5, 5, 5, 5, 5, 5]
+    assert [row.total_doses for row in found] == [200, 300, 400, 500, 600, 700, 800] and found[0].new_doses == 200
+    assert [row.estimated for row in found] == [True] * 7  # doses of the first two days are, too
+    assert {row.population for row in found} == {9.0} and [row.continent for row in found] == ["X"] * 6 + ["Y"]
