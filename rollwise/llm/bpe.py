@@ -1,11 +1,10 @@
 """Byte-pair encoding and decoding of whole texts with a given vocabulary.
 
-The distinct pieces (words with their leading space) of many texts are encoded together, as
-one row of symbols. An index holds every place where a pair of neighbours can be merged, and
-its rank. In each piece the pair that ranks first is merged at all its places, which changes
-only the entries of the pairs around them; then comes the next rank, until none is left.
-Numpy does this for all pieces at once. Encoded pieces are kept for later texts of the same task,
-up to ``KEPT_PIECES`` of them.
+The distinct pieces (words with their leading space) of many texts are encoded together, as one row of
+symbols. An index maps each pair of neighbours that can be merged to all its places in the row. Pairs
+are taken from it in ascending order of rank and merged wherever they still stand; each merge
+enters the pairs that it makes with its neighbours. Places whose pair is gone are passed over when their turn
+comes. Encoded pieces are kept for later texts of the same task, up to ``KEPT_PIECES`` of them.
 
 The vocabulary file is in the format of the ``tokenizers`` library, with a byte-level split.
 """
@@ -16,6 +15,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
 
@@ -32,39 +32,10 @@ _LETTER, _DIGIT, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r"\t-
 LATIN_PIECES = re.compile(f" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_DIGIT}]+| ?[^{_SPACE}{_LETTER}{_DIGIT}]+"
                           f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 KEPT_PIECES = 200_000
-#: The rank of places where nothing can be merged.
-NEVER = np.iinfo(np.int32).max
-
-
-class PairTable:
-    """Looks up rank and result of many pairs at once, in a few tables that share no slot."""
-
-    def __init__(self, pairs: np.ndarray, ranks: np.ndarray, results: np.ndarray):
-        self.layers, self.shift = [], 64 - max(4, (8 * len(pairs)).bit_length())
-        factor = 0x9E3779B97F4A7C15
-        while len(pairs):
-            slots = (pairs.astype(np.uint64) * np.uint64(factor)) >> np.uint64(self.shift)
-            _, first = np.unique(slots, return_index=True)
-            keys = np.full(1 << (64 - self.shift), -1)
-            values = np.zeros((len(keys), 2), np.int32)
-            keys[slots[first]] = pairs[first]
-            values[slots[first]] = np.stack([ranks[first], results[first]], axis=1)
-            self.layers.append((factor, keys, values))
-            left = np.ones(len(pairs), bool)
-            left[first] = False
-            pairs, ranks, results = pairs[left], ranks[left], results[left]
-            factor = (factor * 0xD1342543DE82EF95 + 2) % 2**64 | 1
-
-    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank (``NEVER`` if the pair can't be merged) and merged symbol."""
-        pairs = left.astype(np.int64) << 32 | right
-        ranks, results = np.full(len(pairs), NEVER, np.int32), np.zeros(len(pairs), np.int32)
-        for factor, keys, values in self.layers:
-            slots = (pairs.astype(np.uint64) * np.uint64(factor)) >> np.uint64(self.shift)
-            hits = np.flatnonzero(keys.take(slots.astype(np.int64)) == pairs)
-            found = values[slots[hits]]
-            ranks[hits], results[hits] = found[:, 0], found[:, 1]
-        return ranks, results
+#: Takes the place of a byte between two pieces.
+EDGE = 256
+#: Takes the place of a symbol that was merged into the one before.
+GONE = -1
 
 
 def byte_characters() -> dict[str, int]:
@@ -81,18 +52,15 @@ class BytePairCoder:
         told = json.loads(vocabulary)
         ids, of_character = told["model"]["vocab"], byte_characters()
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in told["model"]["merges"]]
-        left, right, result = (np.array([ids[name] for name in names], np.int64)
-                               for names in (*zip(*pairs, strict=True), map("".join, pairs)))
-        ranks = np.arange(len(pairs))
-        self.merges = PairTable(left << 32 | right, ranks, result)
-        # Merges whose result can pair at a better rank than their own; that pair comes first.
-        best = np.full(max(ids.values()) + 1, len(pairs))
-        np.minimum.at(best, left, ranks)
-        np.minimum.at(best, right, ranks)
-        self.one_by_one = best[result] < ranks
-        self.of_byte = np.zeros(256, np.int32)
+        #: By rank: both symbols of a pair, and the one that takes their place.
+        self.merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self.rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(self.merges)}
+        symbols = [0] * EDGE + [GONE - 1]
         for character, byte in of_character.items():
-            self.of_byte[byte] = ids[character]
+            symbols[byte] = ids[character]
+        self.of_byte = np.array(symbols)
+        #: Rank of each pair of bytes; pairs that can't be merged have that of no pair.
+        self.byte_ranks = np.array([[self.rank_of.get((left, right), len(pairs)) for right in symbols] for left in symbols])
         self.special = {token["content"]: token["id"] for token in told["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         #: By token id: its bytes, and the id as text.
@@ -131,60 +99,58 @@ class BytePairCoder:
         known.update(self._merge(list(new)))
         return [list(chain.from_iterable(map(known.__getitem__, pieces))) for pieces in cut]
 
+    def _index(self, row: np.ndarray) -> dict[int, list[int]]:
+        """All places of each pair of bytes that can be merged, by the pair's rank."""
+        ranks = self.byte_ranks[row[:-1], row[1:]]
+        places = np.flatnonzero(ranks < len(self.merges))
+        places = places[np.argsort(ranks[places], kind="stable")]
+        found, first = np.unique(ranks[places], return_index=True)
+        return {rank: part.tolist() for rank, part in zip(found.tolist(), np.split(places, first[1:]), strict=False)}
+
     def _merge(self, pieces: list[str]) -> dict[str, tuple[int, ...]]:
         """Encode distinct pieces at once by the index of pairs."""
         done = {piece: (self.special[piece],) for piece in pieces if piece in self.special}
         pieces = [piece for piece in pieces if piece not in done]
         coded = [piece.encode() for piece in pieces]
-        lengths = np.array([len(piece) for piece in coded], np.int64)
-        symbols = self.of_byte[np.frombuffer(b"".join(coded), np.uint8)]
-        owners = np.arange(len(pieces))  # whose symbols are still in the row
-        ranks, results = self._index(symbols, lengths)
-        while len(owners):
-            starts = np.cumsum(lengths) - lengths
-            best = np.minimum.reduceat(ranks, starts)
-            if (best == NEVER).any():
-                ended = best == NEVER
-                for owner, begin, size in zip(owners[ended].tolist(), starts[ended].tolist(), lengths[ended].tolist(),
-                                              strict=True):
-                    done[pieces[owner]] = tuple(symbols[begin:begin + size].tolist())
-                stay = np.repeat(~ended, lengths)
-                symbols, ranks, results = symbols[stay], ranks[stay], results[stay]
-                owners, lengths, best = owners[~ended], lengths[~ended], best[~ended]
-                if not len(owners):
-                    break
-            of_piece = np.repeat(np.arange(len(owners)), lengths)
-            places = np.flatnonzero(ranks == best[of_piece])
-            # Where a pair overlaps itself, as in "aaa", every other place counts from the left.
-            run = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) != 1, np.arange(len(places)), 0))
-            places = places[(np.arange(len(places)) - run) % 2 == 0]
-            later = np.diff(of_piece[places], prepend=-1) == 0
-            places = places[~(later & self.one_by_one[ranks[places]])]
-            symbols[places] = results[places]
-            lengths = lengths - np.bincount(of_piece[places], minlength=len(owners))
-            stay = np.ones(len(symbols), bool)
-            stay[places + 1] = False
-            places = places - np.arange(len(places))
-            symbols, ranks, results, of_piece = symbols[stay], ranks[stay], results[stay], of_piece[stay]
-            changed = np.zeros(len(symbols), bool)
-            changed[places] = changed[places[places > 0] - 1] = True
-            self._update(symbols, of_piece, ranks, results, np.flatnonzero(changed))
+        edges = np.cumsum([0, *(len(piece) + 1 for piece in coded)])
+        row = np.frombuffer(b"\0".join([b"", *coded, b""]), np.uint8).astype(np.int64)
+        row[edges] = EDGE
+        places, symbols, rank_of = self._index(row), self.of_byte[row].tolist(), self.rank_of
+        sizes = [1] * len(symbols)  # bytes of each symbol, at its first and its last one
+        active = list(places)
+        heapify(active)
+        while active:
+            rank = heappop(active)
+            left, right, merged = self.merges[rank]
+            waiting, put_off = 0, []
+            for place in sorted(places.pop(rank)):
+                if place < waiting:
+                    put_off.append(place)
+                    continue
+                middle = place + sizes[place]
+                if symbols[place] != left or symbols[middle] != right:
+                    continue
+                end, before = middle + sizes[middle], place - sizes[place - 1]
+                symbols[place], symbols[middle] = merged, GONE
+                sizes[place] = sizes[end - 1] = end - place
+                for start, pair in ((before, (symbols[before], merged)), (place, (merged, symbols[end]))):
+                    new = rank_of.get(pair)
+                    if new is None:
+                        continue
+                    if new in places:
+                        places[new].append(start)
+                    else:
+                        places[new] = [start]
+                        heappush(active, new)
+                    if new < rank:  # comes before the rest of this piece
+                        waiting = symbols.index(symbols[0], end)
+            if put_off:
+                places[rank] = put_off
+                heappush(active, rank)
+        for piece, begin, end in zip(pieces, edges.tolist(), edges[1:].tolist(), strict=False):
+            done[piece] = tuple([symbol for symbol in symbols[begin + 1:end] if symbol != GONE])
         return done
 
-    def _index(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and result of the pair that begins at each place."""
-        ranks, results = np.full(len(symbols), NEVER, np.int32), np.zeros(len(symbols), np.int32)
-        self._update(symbols, np.repeat(np.arange(len(lengths)), lengths), ranks, results, np.arange(len(symbols)))
-        return ranks, results
-
-    def _update(self, symbols: np.ndarray, of_piece: np.ndarray, ranks: np.ndarray, results: np.ndarray,
-                changed: np.ndarray) -> None:
-        """Look up anew the pairs that begin at these places."""
-        ranks[changed] = NEVER
-        changed = changed[changed < len(symbols) - 1]
-        changed = changed[of_piece[changed] == of_piece[changed + 1]]
-        ranks[changed], results[changed] = self.merges.find(symbols[changed], symbols[changed + 1])
-
     def forget(self) -> None:
         """Free the encoded pieces, as a worker that goes on to other work would keep them."""
         self._known.clear()
