@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.session import checkpoint_dir
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Checkpointed ``rows`` with their true size.
+
+    A checkpoint keeps the size that Spark expects of its rows, and for a join this is the product of both sides. Step
+    by step that number would double its digits, until it fills the memory that plans are made in. Persisted rows
+    have been measured.
+    """
+    measured = rows.persist(StorageLevel.DISK_ONLY)
+    stored = measured.select("*").checkpoint()
+    measured.unpersist()
+    return stored
+
+
 def _least(edges: DataFrame) -> DataFrame:
     """The smallest neighbour of each node.
 
@@ -24,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node in a number of steps that grows with the logarithm of their size.
     """
     checkpoint_dir(edges.sparkSession)
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = _stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -32,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().checkpoint())
         least = _least(larger)
         smaller = larger.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        edges = _stored(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("label"))

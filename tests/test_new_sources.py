@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -170,6 +171,15 @@ def test_chains_and_a_device_with_very_many_players(spark):
     assert found == plain_groups(logins)
 
 
+def test_expected_size_of_components_does_not_grow_with_the_steps(spark, capsys):
+    edges = spark.range(100).select(F.xxhash64("id").alias("a"), F.xxhash64(F.col("id") + 1).alias("b"))
+    found = components.connected_components(edges)
+    found.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([^,)]*)", capsys.readouterr().out)
+    assert sizes and all(re.fullmatch(r"[0-9.]+ (B|KiB)", size) for size in sizes)
+    assert found.count() == 101 and found.select("label").distinct().count() == 1
+
+
 def test_linked_accounts_of_whole_tables(spark):
     for folder in ("sf0.001", "odd"):
         logins = [tuple(row) for row in tables.player_logins(spark, data_dir(folder)).distinct().collect()]
