@@ -17,39 +17,33 @@ def plain_address(text: str | Column) -> Column:
     return F.trim(F.regexp_replace(F.upper(text), r"[^\p{L}\p{Nd}]+", " "))
 
 
-def _piece_bounds(length: Column, number: int, pieces: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of a piece of a text cut into even pieces."""
-    start, end = F.floor(length * number / pieces), F.floor(length * (number + 1) / pieces)
+def _piece_bounds(pieces: int) -> tuple[Column, Column]:
+    """Start (from 0) and size of piece ``number`` of a text of ``length`` characters cut into even pieces."""
+    start, end = (F.floor(F.col("length") * number / pieces).cast("int") for number in (F.col("number"), F.col("number") + 1))
     return start, end - start
 
 
-def address_pieces(length: Column, edits: int) -> Column:
-    """The pieces of column ``rest``: its own length, the piece's number and the piece."""
-    found = []
-    for number in range(edits + 1):
-        start, size = _piece_bounds(length, number, edits + 1)
-        found.append(F.struct(length.alias("length"), F.lit(number).alias("number"),
-                              F.substring("rest", start.cast("int") + 1, size.cast("int")).alias("piece")))
-    return F.array(*found)
+def address_pieces(rows: DataFrame, edits: int) -> DataFrame:
+    """A row for each piece of column ``rest``, with the whole text's ``length``, the piece's ``number`` and the ``piece``."""
+    start, size = _piece_bounds(edits + 1)
+    return (rows.select("*", F.length("rest").alias("length"), F.explode(F.array(*map(F.lit, range(edits + 1)))).alias("number"))
+            .withColumn("piece", F.substring("rest", start + 1, size)))
 
 
-def possible_pieces(length: Column, edits: int) -> Column:
-    """Parts of column ``rest`` that can be a piece of a text within ``edits`` of it, in the form of ``address_pieces``.
+def possible_pieces(rows: DataFrame, edits: int) -> DataFrame:
+    """A row for each part of column ``rest`` that can be a piece of a text within ``edits`` of it, as in ``address_pieces``.
 
     Up to ``number`` edits lie before a piece that is the first to stand unchanged, and the rest after it,
     so it can't have moved further than that from its place as counted from either end.
     """
-    found = []
-    for longer in range(-edits, edits + 1):  # by how much this text is longer than the other
-        other = length - longer
-        for number in range(edits + 1):
-            start, size = _piece_bounds(other, number, edits + 1)
-            for moved in range(max(-number, longer - (edits - number)), min(number, longer + (edits - number)) + 1):
-                place = start + moved
-                found.append(F.when((other >= 0) & (place >= 0) & (place + size <= length), F.struct(
-                    other.alias("length"), F.lit(number).alias("number"),
-                    F.substring("rest", place.cast("int") + 1, size.cast("int")).alias("piece"))))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    places = [F.struct(F.lit(longer).alias("longer"), F.lit(number).alias("number"), F.lit(moved).alias("moved"))
+              for longer in range(-edits, edits + 1)  # by how much this text is longer than the other
+              for number in range(edits + 1)
+              for moved in range(max(-number, longer - (edits - number)), min(number, longer + (edits - number)) + 1)]
+    start, size = _piece_bounds(edits + 1)
+    return (rows.select("*", F.inline(F.array(*places))).withColumn("length", F.length("rest") - F.col("longer")).where("length >= 0")
+            .withColumn("start", start + F.col("moved")).withColumn("size", size).where("start >= 0 and start + size <= length + longer")
+            .withColumn("piece", F.substring("rest", F.col("start") + 1, F.col("size"))).drop("longer", "moved", "start", "size"))
 
 
 def match_addresses(permits: DataFrame, sales: DataFrame, edits: int = 3) -> DataFrame:
@@ -64,12 +58,11 @@ def match_addresses(permits: DataFrame, sales: DataFrame, edits: int = 3) -> Dat
         return plain.select("*", first.alias("house"), F.substring(F.col("plain"), F.length(first) + 1, F.length("plain")).alias("rest"))
 
     parcels = named(sales.where("ParcelID is not null").select("ParcelID", "PropertyAddress").distinct(), "PropertyAddress")
-    parcels = (parcels.select("ParcelID", "house", "rest").distinct()
-               .select("ParcelID", "house", F.col("rest").alias("parcel_rest"), F.explode(address_pieces(F.length("rest"), edits)).alias("key")))
-    asked = named(permits.select("permit_id", "address"), "address").select(
-        "permit_id", "house", "rest", F.explode(possible_pieces(F.length("rest"), edits)).alias("key"))
+    parcels = address_pieces(parcels.select("ParcelID", "house", "rest").distinct(), edits).withColumnRenamed("rest", "parcel_rest")
+    asked = possible_pieces(named(permits.select("permit_id", "address"), "address").select("permit_id", "house", "rest"), edits)
     distance = F.levenshtein("rest", "parcel_rest", edits)
-    near = (asked.join(parcels, ["house", "key"]).withColumn("distance", distance).where("distance >= 0")
+    # Either side has many times the rows of its table. Spark goes by the table's size, and would broadcast them.
+    near = (asked.join(parcels.hint("merge"), ["house", "length", "number", "piece"]).withColumn("distance", distance).where("distance >= 0")
             .groupBy("permit_id", "ParcelID").agg(F.min("distance").alias("distance")))
     best = (near.groupBy("permit_id", "distance").agg(F.count("*").alias("parcels"), F.min("ParcelID").alias("ParcelID"))
             .groupBy("permit_id").agg(F.sum("parcels").alias("candidates"), F.min(F.struct("distance", "parcels", "ParcelID")).alias("best")))

@@ -102,6 +102,14 @@ def test_pieces_find_all_addresses_within_the_edits(spark, edits):
         assert (row.distance, row.ParcelID) == (alone[0] if len(alone) == 1 else (None, None))
 
 
+def test_pieces_of_addresses_are_not_broadcast(spark, capsys):
+    sales = frame(spark, "parcel_sales", [dict(ParcelID="P", PropertyAddress="1 A ST")])
+    asked = spark.createDataFrame([(1, "1 B St")], "permit_id long, address string")
+    matching.match_addresses(asked, sales).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [house" in plan and "BroadcastHashJoin [house" not in plan
+
+
 # -- prices ----------------------------------------------------------------------------------
 def test_medians_of_any_group(spark):
     rng = random.Random(1)
