@@ -98,7 +98,8 @@ def renovation_value(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     sales = import_sales(tables.sale_imports(spark, folder))[0].checkpoint()
     permits = tables.permits(spark, folder)
-    return prices.renovation_value(sales, permits.join(match_addresses(permits, sales), "permit_id"))
+    works = permits.join(match_addresses(permits, sales), "permit_id").checkpoint()  # read twice, and matching is most of the work
+    return prices.renovation_value(sales, works)
 
 
 def _cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
