@@ -13,7 +13,7 @@ location is bounded by the number of report days, however many rows one location
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollwise.functions.columns import WHOLE_NUMBER_PATTERN, contains_ignore_case, percent, whole_number
@@ -442,20 +442,26 @@ def clean_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
             .groupBy("location", "day").agg(*(F.max(name).alias(name) for name in ("wanted", "continent", "population", *totals))))
 
     place = Window.partitionBy("location").orderBy("day")
-    so_far, later = place.rowsBetween(Window.unboundedPreceding, 0), place.rowsBetween(0, Window.unboundedFollowing)
+    so_far = place.rowsBetween(Window.unboundedPreceding, 0)
+    # Later days are taken from the last one backwards: Spark would go over a frame that ends with the partition anew for every row.
+    from_last = Window.partitionBy("location").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+
+    def nearest_known(total: str, side: WindowSpec) -> Column:
+        return F.last(F.when(F.col(total).isNotNull(), F.struct("day", F.col(total).alias("total"))), ignorenulls=True).over(side)
 
     def filled(total: str) -> Column:
-        known = F.when(F.col(total).isNotNull(), F.struct("day", F.col(total).alias("total")))
-        before, after = F.last(known, ignorenulls=True).over(so_far), F.first(known, ignorenulls=True).over(later)
+        before, after = F.col(f"{total}_before"), F.col(f"{total}_after")
         share = F.datediff("day", before["day"]) / F.datediff(after["day"], before["day"])
         between = before["total"] + (after["total"] - before["total"]) * share
         return F.struct(F.coalesce(F.col(total), between, before["total"], F.lit(0.0)).alias("total"),
                         (F.col(total).isNull() & before.isNotNull()).alias("estimated"))
 
-    whole = days.select("location", "day", "wanted", F.last("continent", ignorenulls=True).over(so_far).alias("continent"),
-                        F.coalesce(F.last("population", ignorenulls=True).over(so_far),
-                                   F.first("population", ignorenulls=True).over(later)).alias("population"),
-                        *(filled(total).alias(total) for total in totals)).where("wanted")
+    whole = (days.withColumns({"population_after": F.last("population", ignorenulls=True).over(from_last),
+                               **{f"{total}_after": nearest_known(total, from_last) for total in totals}})
+             .withColumns({"continent": F.last("continent", ignorenulls=True).over(so_far),
+                           "population": F.coalesce(F.last("population", ignorenulls=True).over(so_far), "population_after"),
+                           **{f"{total}_before": nearest_known(total, so_far) for total in totals}})
+             .where("wanted").select("location", "day", "continent", "population", *(filled(total).alias(total) for total in totals)))
     new = [(F.col(f"{total}.total") - F.coalesce(F.lag(f"{total}.total").over(place), F.lit(0.0))).alias(total.replace("total", "new"))
            for total in totals]
     return whole.select("location", "day", "continent", "population", *(F.col(f"{total}.total").alias(total) for total in totals), *new,

@@ -238,3 +238,21 @@ def test_unknown_totals_lie_between_known_ones(spark):
     assert [row.total_doses for row in found] == [200, 300, 400, 500, 600, 700, 800] and found[0].new_doses == 200
     assert [row.estimated for row in found] == [True] * 7  # doses of the first two days are, too
     assert {row.population for row in found} == {9.0} and [row.continent for row in found] == ["X"] * 6 + ["Y"]
+
+
+def test_places_of_reports_without_known_totals_or_names(spark):
+    def on(day, location, **values):
+        return dict(location=location, date=dt.datetime(2021, 1, day), continent="X") | values
+
+    cases = [on(1, None, total_cases=4.0), on(3, None, total_cases=8.0, population=5.0), on(1, "B"), on(2, "B", total_deaths="n/a")]
+    found = epidemic.clean_reports(frame(spark, "case_reports", cases * 2), frame(spark, "vaccination_reports", [])).orderBy("location", "day").collect()
+    assert [(row.location, row.day.day, row.population, row.total_cases, row.total_deaths, row.new_cases, row.estimated) for row in found] == [
+        (None, 1, 5.0, 4, 0, 4, False), (None, 2, 5.0, 6, 0, 2, True), (None, 3, 5.0, 8, 0, 2, False), ("B", 1, None, 0, 0, 0, False), ("B", 2, None, 0, 0, 0, False)]
+    assert epidemic.clean_reports(frame(spark, "case_reports", []), frame(spark, "vaccination_reports", [])).isEmpty()
+
+
+def test_filling_reports_takes_one_pass_over_a_place(spark):
+    whole = epidemic.clean_reports(frame(spark, "case_reports", []), frame(spark, "vaccination_reports", []))
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    # Spark goes over a frame that ends with the partition once for each row.
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
