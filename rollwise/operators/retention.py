@@ -5,13 +5,12 @@ first-play rows are every row at that time (ties and repeats kept). A return at
 is a row of the same player, game and (non-NULL, exact) network exactly n calendar days
 later at the same time of day.
 
-Plan shape: nothing here partitions a window by player. The plays are reduced once to
-a per-(player, game, network, timestamp) count table (partially aggregated in every
-task); first plays are a grouped ``min`` over it, and returns are looked up in it on the
-shifted timestamp. The raw rows are read a second time only to pick the first-play
-rows, by an equi-join on (player, game, timestamp). Every shuffle key includes a
-timestamp or is pre-aggregated, so a house account holding a third of all rows is
-spread over many tasks instead of landing in one.
+Plan shape: nothing here partitions a window by player. First plays are a grouped ``min``
+(partially aggregated in every task), one row for each player and game. The plays meet
+them in two equi-joins: on (player, game, timestamp) to pick the first-play rows, and on
+(player, game, time of day) to find the returns, of which only the counts move on. Every
+shuffle key includes a time or is pre-aggregated, so a house account holding a third of
+all rows is spread over tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -47,8 +46,7 @@ def _known(plays: DataFrame) -> DataFrame:
 def play_slots(plays: DataFrame) -> DataFrame:
     """Rows per (player, game, network, time) among rows with a known player, game and time.
 
-    This partially aggregated table is the only full pass over the plays besides the
-    final pick of first-play rows: first plays and return lookups are read from it.
+    First plays are read from this partially aggregated table.
     """
     return _known(plays).groupBy(PLAYER, GAME, NETWORK, TS).agg(F.count(F.lit(1)).alias("_m"))
 
@@ -67,28 +65,24 @@ def new_user_cohort(plays: DataFrame) -> DataFrame:
     return _cohort_rows(plays, _first_plays(play_slots(plays)))
 
 
-def _return_counts(plays: DataFrame, slots: DataFrame, firsts: DataFrame, offsets: Sequence[int],
-                   grain: str) -> DataFrame:
-    """Per (player, game, network, first time) with a known network: returns at each offset.
+def _return_counts(plays: DataFrame, firsts: DataFrame, offsets: Sequence[int], grain: str) -> DataFrame:
+    """Per (player, game, known network, first time): returns at each offset.
 
-    ``grain="exact"`` matches the same time of day, looked up in ``slots``;
+    ``grain="exact"`` matches the same time of day;
     ``grain="day"`` accepts any time on the day, counted per calendar day.
     """
-    keys = (slots.where(F.col(NETWORK).isNotNull()).join(firsts, [PLAYER, GAME, TS], "left_semi")
-            .select(PLAYER, GAME, NETWORK, TS))
+    visits = _known(plays).where(F.col(NETWORK).isNotNull())
     if grain == "exact":
-        visits = slots.where(F.col(NETWORK).isNotNull()).withColumnRenamed(TS, "_at")
+        visits = visits.select(PLAYER, GAME, NETWORK, F.col(TS).alias("_at"), F.lit(1).alias("_m"))
         base = F.col(TS)
     else:
-        visits = (_known(plays).where(F.col(NETWORK).isNotNull())
-                  .groupBy(PLAYER, GAME, NETWORK, day_start(TS).alias("_at")).agg(F.count(F.lit(1)).alias("_m")))
+        visits = visits.groupBy(PLAYER, GAME, NETWORK, day_start(TS).alias("_at")).agg(F.count(F.lit(1)).alias("_m"))
         base = day_start(TS)
-    targets = keys.select(
-        PLAYER, GAME, NETWORK, TS,
-        F.explode(F.array(*[F.struct(F.lit(n).alias("_n"), add_days(base, n).alias("_at"))
-                            for n in offsets])).alias("_t"))
-    targets = targets.select(PLAYER, GAME, NETWORK, TS, "_t._n", "_t._at")
-    found = targets.join(visits, [PLAYER, GAME, NETWORK, "_at"], "inner")
+    # A return has the time of day of the first play; as a join key it spreads a player's plays over tasks.
+    found = (visits.withColumn("_time", F.col("_at") - day_start("_at"))
+             .join(firsts.withColumn("_time", base - day_start(TS)), [PLAYER, GAME, "_time"])
+             .withColumn("_n", F.datediff("_at", TS))
+             .where(F.col("_n").isin(*offsets) & (F.col("_at") == add_days(base, F.col("_n")))))
     return (found.groupBy(PLAYER, GAME, NETWORK, TS)
             .agg(*[F.sum(F.when(F.col("_n") == n, F.col("_m"))).alias(f"_m{n}") for n in offsets]))
 
@@ -102,10 +96,9 @@ def retention_flags(plays: DataFrame, offsets: Sequence[int] = RETENTION_OFFSETS
     which is how a chain of left joins to the returns multiplies rows. Without it there
     is exactly one row per first-play row.
     """
-    slots = play_slots(plays)
-    firsts = _first_plays(slots)
+    firsts = _first_plays(play_slots(plays))
     cohort = _cohort_rows(plays, firsts)
-    counts = _return_counts(plays, slots, firsts, offsets, grain)
+    counts = _return_counts(plays, firsts, offsets, grain)
     joined = cohort.join(counts, [PLAYER, GAME, NETWORK, TS], "left")
     flags = {flag(n): F.coalesce(F.col(f"_m{n}") > 0, F.lit(False)) for n in offsets}
     out = joined.withColumns(flags)

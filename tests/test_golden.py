@@ -223,6 +223,26 @@ def test_retention_without_fan_out_and_day_grain(plays):
     assert day_grain[2]["day1_retention"] and day_grain[2]["day2_retention"]
 
 
+def test_returns_of_one_network_and_of_unnamed_ones(spark):
+    def play(d, network, hour=23, player=1, game="slots"):
+        return dict(aggregated_at=day(d, hour), network=network, brand_id=1, gp_id=player, game_type=game)
+
+    rows = [play(1, "n1"), play(1, None), play(2, "n1"), play(2, None), play(3, "n2"), play(4, "n1", hour=22), play(1, "n1", player=None), play(1, "n1", game=None)]
+    exact = retention.retention_flags_per_first_play(frame(spark, "game_sessions", rows * 2)).collect()
+    # Day 2 counts for n1 only: n2 has no first play, day 4 has another hour, and a missing network matches nothing.
+    assert Counter((r["network"], tuple(_true_offsets(r))) for r in exact) == {("n1", (1,)): 2, (None, ()): 2}
+    assert Counter(r["network"] for r in retention.new_user_retention(frame(spark, "game_sessions", rows * 2)).collect()) == {"n1": 4, None: 2}
+    by_day = retention.retention_day_grain(frame(spark, "game_sessions", rows * 2)).collect()
+    assert Counter((r["network"], r["day1_retention"], r["day2_retention"], r["day3_retention"]) for r in by_day) == {
+        ("n1", True, False, True): 2, (None, False, False, False): 2}
+    assert retention.new_user_retention(frame(spark, "game_sessions", [])).isEmpty()
+
+
+def test_returns_are_found_without_a_row_for_each_offset(plays):
+    for flags in (retention.retention_flags_per_first_play(plays), retention.retention_day_grain(plays)):
+        assert "Generate" not in flags._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.fixture()
 def wagers(spark):
     return frame(spark, "wager_stats", wager_rows())
