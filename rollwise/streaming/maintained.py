@@ -19,7 +19,7 @@ Storage layout under ``root`` (a folder on the cluster's shared storage):
   result rows of bucket ``b``, by a hash of the key. Each attempt to refresh has a version of its own and
   writes the buckets it touches only.
 * ``batches/<v>/`` holds the rows of a refresh as they were delivered. They are read only
-  when a batch is delivered again, to work out the keys of both deliveries anew without the first.
+  when a batch is delivered again, to work out the buckets of both deliveries anew without the first.
   A table whose source keeps its own files can do without (``keep_batches=False``).
 * ``files/<v>/`` lists the source files that a refresh took in, for tables that follow files.
 * ``manifest/refresh=<n>/`` is a one-file table of all that is valid after refresh ``n``. Writing it is
@@ -38,6 +38,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,10 +55,13 @@ _MANIFEST = "bucket int, batch string, version string, about string"
 
 @dataclass(frozen=True)
 class KeyState:
-    """What is kept of a key's rows. For any rows a and b, ``combine(reduce(a) + reduce(b))`` must equal ``reduce(a + b)``."""
+    """What is kept of a key's rows. For any rows a and b, ``combine(reduce(a) + reduce(b))`` must equal ``reduce(a + b)``.
+
+    Without ``combine``, new rows are only added to those kept.
+    """
 
     reduce: Definition
-    combine: Definition
+    combine: Definition | None
     result: Definition
 
 
@@ -92,7 +96,7 @@ class MaintainedTable:
         self.spark = spark
         self.name = name
         self.state = (definition if isinstance(definition, KeyState)
-                      else KeyState(lambda rows: rows, lambda rows: rows, definition))
+                      else KeyState(lambda rows: rows, None, definition))
         self.key = dict(key) if isinstance(key, Mapping) else {k: F.col(k) for k in key}
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -250,22 +254,28 @@ class MaintainedTable:
         elif replaced:
             valid = [other for batch, other in old.batches.items() if batch != batch_id]
             every = self.state.reduce(self._delivered([*valid, version], schema))
-            state = self._of_keys(before, keys, "left_anti").unionByName(self._of_keys(every, keys, "left_semi"))
+            state = every.where(self._bucket_of(list(self.key.values())).isin(*touched))
+        elif self.state.combine is None:
+            state = before.unionByName(added)
         else:
             changed = self.state.combine(self._of_keys(before, keys, "left_semi").unionByName(added))
             state = self._of_keys(before, keys, "left_anti").unionByName(changed)
         self._write(state.withColumn("bucket", self._bucket_of(list(self.key.values()))), "state", version)
 
         now = self._stored("state", dict.fromkeys(touched, version), added.schema).drop("bucket")
-        if first or self.recompute_all:
+        every_key = first or self.recompute_all
+        if not every_key:
+            # A result may read its rows several times, so those of the touched keys are picked from the state once.
+            now = self._of_keys(now, keys, "left_semi").persist(StorageLevel.DISK_ONLY)
+        try:
             result = self.state.result(now)
             columns = result.schema
-        else:
-            result = self.state.result(self._of_keys(now, keys, "left_semi"))
-            columns = result.schema
-            kept = self._stored("data", stored, columns).drop("bucket")
-            result = null_safe_join(kept, keys.drop("bucket"), list(self.key), "left_anti").unionByName(result)
-        self._write(result.withColumn("bucket", self._bucket_of([F.col(k) for k in self.key])), "data", version)
+            if not every_key:
+                kept = self._stored("data", stored, columns).drop("bucket")
+                result = null_safe_join(kept, keys.drop("bucket"), list(self.key), "left_anti").unionByName(result)
+            self._write(result.withColumn("bucket", self._bucket_of([F.col(k) for k in self.key])), "data", version)
+        finally:
+            now.unpersist()
         gone = self._delivered([replaced], schema).count() if replaced else 0
         return self._commit(Manifest(old.refresh + 1, old.versions | dict.fromkeys(touched, version), old.batches | {batch_id: version},
                                      watermark, old.source_rows + rows.count() - gone, columns.json()))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwise.operators import activity, epidemic, retention
+from rollwise.operators.tables import null_safe_join
 from rollwise.plans import epidemic as epidemic_plans
 from rollwise.plans import maintained
 from rollwise.sources import tables
@@ -183,6 +184,28 @@ def test_a_corrected_batch_replaces_its_old_rows(spark, scratch_dir):
         assert rows_of(make(spark, table.root).read()) == rows_of(out)
 
 
+def test_a_refresh_picks_the_rows_of_its_keys_once(spark, scratch_dir):
+    given = []
+
+    def definition(rows):
+        given.append((rows, rows.storageLevel.useDisk, rows.storageLevel.useMemory))
+        counts = rows.groupBy("id").agg(F.count("*").alias("copies"))
+        return null_safe_join(rows.distinct(), counts, ["id"])
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "id long, value string")
+
+    table = MaintainedTable(spark, "copies_by_id", definition, ["id"], os.path.join(scratch_dir, "copies"), buckets=2)
+    table.refresh(batch((1, "a"), (None, "n"), (2, None)), "b0")
+    found = table.refresh(batch((1, "a"), (None, "n"), (None, None)), "b1")
+    assert rows_of(found) == sorted([(1, "a", 2), (2, None, 1), (None, "n", 3), (None, None, 3)], key=repr)
+    assert rows_of(table.refresh(batch((3, "c"), (1, "b")), "b1")) == sorted([(1, "a", 2), (1, "b", 2), (2, None, 1), (3, "c", 1), (None, "n", 1)], key=repr)
+    assert rows_of(table.refresh(batch(), "b2")) == rows_of(table.refresh(batch(), "b2")) == rows_of(table.table())
+    # The first load reads stored files; later ones keep what they picked on disk until the result is written.
+    assert [(disk, memory) for _, disk, memory in given] == [(False, False)] + [(True, False)] * 4
+    assert not any(rows.storageLevel.useDisk for rows, _, _ in given)
+
+
 def test_state_holds_only_what_can_still_matter(spark, scratch_dir):
     first = [r for r in play_rows() if r["gp_id"] == 1]
     table = maintained.retention_table(spark, os.path.join(scratch_dir, "ret"))
